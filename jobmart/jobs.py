@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.operators import marts
-from jobmart.plans import analytics, captures, ingest, staging
+from jobmart.operators import similarity
+from jobmart.plans import (analytics, captures, dictionary, history, identity, ingest, models,
+                           refresh, staging)
 from jobmart.session import new_work_dir
 from jobmart.sinks.warehouse import Warehouse
 from jobmart.sources.tables import Inputs
@@ -273,3 +275,150 @@ def payload_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.landing_latency(_inputs(spark, tables_dir).raw_postings)
+
+
+# ------------------------------------------------------------ dictionary and quality
+
+def dictionary_lint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dictionary.dictionary_lint(_inputs(spark, tables_dir).skill_terms)
+
+
+def seed_skill_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the dictionary and store it as the dictionary table."""
+    i = _inputs(spark, tables_dir)
+    wh = _warehouse(spark, i)
+    return wh.replace("staging", "skills", dictionary.validated_dictionary(i.skill_terms))
+
+
+def run_quality_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = _inputs(spark, tables_dir)
+    jobs = staging.stage(i.raw_postings)
+    bridge = staging.job_skills(jobs, i.skill_terms)
+    return refresh.quality_report(i.raw_postings, jobs, bridge, marts.jobs_per_day(jobs))
+
+
+# ------------------------------------------------------------ whole runs and storage
+
+def bootstrap_storage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the three layers and an empty raw table where absent."""
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    first = wh.bootstrap().collect()
+    second = wh.bootstrap()
+    return second.unionByName(spark.createDataFrame(first, second.schema).where(F.col("created")))
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = _inputs(spark, tables_dir)
+    return refresh.daily_refresh(_warehouse(spark, i), i.search_discovery, i.result_pages, i.skill_terms)
+
+
+def export_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the marts from the raw store and write them out as CSV folders."""
+    i = _inputs(spark, tables_dir)
+    wh = _warehouse(spark, i)
+    jobs = wh.replace("staging", "stg_jobs", staging.stage(i.raw_postings))
+    bridge = wh.replace("staging", "stg_job_skills", staging.job_skills(jobs, i.skill_terms))
+    wh.replace("analytics", "skill_demand", marts.skill_demand(bridge, i.skill_terms))
+    wh.replace("analytics", "salary_by_location", marts.salary_by_location(jobs))
+    wh.replace("analytics", "jobs_per_day", marts.jobs_per_day(jobs))
+    return refresh.export_marts(wh, new_work_dir(spark, "export"))
+
+
+def _legacy(spark: SparkSession, tables_dir: str) -> tuple[Warehouse, Inputs]:
+    i = _inputs(spark, tables_dir)
+    wh = _warehouse(spark, i)
+    refresh.legacy_staging_append(wh, i.raw_postings)
+    return wh, i
+
+
+def legacy_staging_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _legacy(spark, tables_dir)[0].read("staging", "legacy_jobs")
+
+
+def legacy_job_skills_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh, i = _legacy(spark, tables_dir)
+    return refresh.legacy_job_skills_append(wh, i.skill_terms)
+
+
+def legacy_salary_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refresh.legacy_salary_by_location(_legacy(spark, tables_dir)[0])
+
+
+def legacy_jobs_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refresh.legacy_jobs_per_day(_legacy(spark, tables_dir)[0])
+
+
+def legacy_skill_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh, i = _legacy(spark, tables_dir)
+    refresh.legacy_job_skills_append(wh, i.skill_terms)
+    return refresh.legacy_skill_demand(wh, i.skill_terms)
+
+
+def legacy_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = _inputs(spark, tables_dir)
+    return refresh.legacy_refresh(_warehouse(spark, i), i.raw_postings, i.skill_terms)
+
+
+# ------------------------------------------------------------ history
+
+def posting_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = _inputs(spark, tables_dir)
+    observations = history.raw_observations(i.raw_postings).unionByName(
+        history.listing_observations(captures.page_explode(i.search_discovery, i.result_pages)))
+    return history.change_log(observations)
+
+
+def posting_history_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = _inputs(spark, tables_dir)
+    wh = _warehouse(spark, i)
+    return wh.replace("staging", "posting_history",
+                      history.history_versions(history.raw_observations(i.raw_postings)))
+
+
+def staging_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the newest captured version of each posting into staged postings."""
+    i = _inputs(spark, tables_dir)
+    wh = _warehouse(spark, i)
+    existing = wh.replace("staging", "stg_jobs", staging.stage(i.raw_postings))
+    incoming = history.newest_listing_per_posting(captures.page_explode(i.search_discovery, i.result_pages))
+    return wh.replace("staging", "stg_jobs", history.upsert_staged(existing, incoming))
+
+
+# ------------------------------------------------------------ graphs, similarity, models
+
+def employer_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.employer_groups(_inputs(spark, tables_dir).raw_postings)
+
+
+def skill_graph_components(spark: SparkSession, tables_dir: str, min_jobs: int = 20) -> DataFrame:
+    jobs, bridge, terms = _bridge(spark, tables_dir)
+    return identity.skill_components(jobs, bridge, terms, min_jobs)
+
+
+def skill_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    jobs, bridge, terms = _bridge(spark, tables_dir)
+    return identity.skill_rank(jobs, bridge, terms)
+
+
+def near_duplicate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    jobs = _staged(spark, tables_dir)
+    docs = jobs.where(F.col("job_id").isNotNull()).select(F.col("job_id").alias("id"),
+                                                          F.col("description").alias("text"))
+    return (similarity.near_duplicate_pairs(docs)
+            .select(F.col("id_a").alias("job_a"), F.col("id_b").alias("job_b"), "similarity"))
+
+
+def salary_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train, report held-out error beside the baseline, store the model, fill gaps."""
+    i = _inputs(spark, tables_dir)
+    wh = _warehouse(spark, i)
+    jobs = wh.replace("staging", "stg_jobs", staging.stage(i.raw_postings))
+    bridge = wh.replace("staging", "stg_job_skills", staging.job_skills(jobs, i.skill_terms))
+    model, metrics, predictions = models.salary_model(jobs, bridge, i.skill_terms)
+    model.write().save(f"{wh.root}/models/salary_model")
+    wh.replace("analytics", "salary_model_metrics", metrics)
+    return wh.replace("analytics", "predicted_salaries", predictions)
+
+
+def posting_skill_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.skill_clusters(*_bridge(spark, tables_dir))
