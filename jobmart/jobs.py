@@ -18,6 +18,8 @@ from jobmart.operators import similarity
 from jobmart.plans import (analytics, captures, dictionary, history, identity, ingest, models,
                            refresh, staging)
 from jobmart.session import new_work_dir
+from jobmart.streaming import captures as stream_captures
+from jobmart.streaming import latest
 from jobmart.sinks.warehouse import Warehouse
 from jobmart.sources.tables import Inputs
 
@@ -422,3 +424,28 @@ def salary_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def posting_skill_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.skill_clusters(*_bridge(spark, tables_dir))
+
+
+# ------------------------------------------------------------ streaming
+
+def stream_jobs_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = _inputs(spark, tables_dir)
+    return latest.stream_jobs_per_day(spark, i.raw_postings_path, new_work_dir(spark, "stream-jobs-per-day"))
+
+
+def stream_skill_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = _inputs(spark, tables_dir)
+    return latest.stream_skill_demand(spark, i.raw_postings_path, i.skill_terms,
+                                      new_work_dir(spark, "stream-skill-demand"))
+
+
+def stream_request_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = _inputs(spark, tables_dir)
+    return stream_captures.stream_request_failures(spark, i.result_pages_path,
+                                                   new_work_dir(spark, "stream-request-failures"))
+
+
+def stream_land_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = _inputs(spark, tables_dir)
+    return stream_captures.stream_land_pages(spark, i.result_pages_path, i.search_discovery,
+                                             i.raw_postings_path, new_work_dir(spark, "stream-land-pages"))

@@ -28,7 +28,7 @@ def eligible_terms(terms: DataFrame, min_length: int = MIN_TERM_LENGTH) -> DataF
     return terms.where(F.length("skill_name") >= min_length)
 
 
-def _term_matches(text: Column, name: Column) -> Column:
+def term_matches(text: Column, name: Column) -> Column:
     wildcard = name.contains("_") | name.contains("%")
     like = F.expr("__text LIKE concat('%', skill_name, '%')")
     return F.when(wildcard, like).otherwise(F.instr(text, name) > 0)
@@ -45,7 +45,7 @@ def match_skills(postings: DataFrame, terms: DataFrame, *,
     texts = postings.select("job_id", F.col("search_text").alias("__text"))
     eligible = eligible_terms(terms).select("skill_id", "skill_name")
     n_terms = eligible.count()
-    cond = _term_matches(F.col("__text"), F.col("skill_name"))
+    cond = term_matches(F.col("__text"), F.col("skill_name"))
     if n_terms <= max_broadcast_terms:
         return (texts.join(F.broadcast(eligible), cond, "inner")
                      .select("job_id", "skill_id"))

@@ -93,3 +93,23 @@ LEGACY_SKILL_DEMAND = T.StructType([
     T.StructField("skill_name", T.StringType()),
     T.StructField("job_count", T.IntegerType()),
 ])
+
+# Captured requests.
+SEARCH_DISCOVERY = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("keyword_ord", T.LongType()),
+    T.StructField("keyword", T.StringType()),
+    T.StructField("requested_at", T.TimestampNTZType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+RESULT_PAGES = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("keyword_ord", T.LongType()),
+    T.StructField("page", T.IntegerType()),
+    T.StructField("requested_at", T.TimestampNTZType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobmart.schemas import RAW_POSTINGS
+from jobmart.sinks import fs
 
 LAYERS = ("raw", "staging", "analytics")
 COMMIT_MARKER = "_COMMITTED"
@@ -38,28 +39,17 @@ class Warehouse:
         self.raw_seed = raw_seed
 
     # -- file system helpers (Hadoop FileSystem, works on any cluster store)
-    def _path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
     def _exists(self, path: str) -> bool:
-        p, fs = self._path(path)
-        return bool(fs.exists(p))
+        return fs.exists(self.spark, path)
 
     def _mkdirs(self, path: str) -> None:
-        p, fs = self._path(path)
-        fs.mkdirs(p)
+        fs.mkdirs(self.spark, path)
 
     def _touch(self, path: str) -> None:
-        p, fs = self._path(path)
-        fs.create(p, True).close()
+        fs.touch(self.spark, path)
 
     def _children(self, path: str) -> list[str]:
-        p, fs = self._path(path)
-        if not fs.exists(p):
-            return []
-        return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+        return fs.children(self.spark, path)
 
     # -- layout
     def table_dir(self, layer: str, name: str) -> str:
