@@ -81,18 +81,24 @@ def run_date(run_id: Column | str) -> Column:
     return F.to_date(F.substring(_col(run_id).cast("string"), 1, 8), "yyyyMMdd")
 
 
-def page_body(body: Column | str) -> Column:
-    """Parse a result page body; a malformed body fails the job."""
-    return F.from_json(_col(body), PAGE_BODY, {"mode": "FAILFAST"})
+def page_body(body: Column | str, status: Column | str = "status") -> Column:
+    """Parse a successful result page body; a malformed 200 body fails the job.
+
+    The parse is guarded by the row's own status, so failed pages (HTML or
+    plain-text bodies) are never parsed, even when Catalyst evaluates a
+    predicate derived from this expression early, below a join.
+    """
+    return F.when(_col(status) == 200, F.from_json(_col(body), PAGE_BODY, {"mode": "FAILFAST"}))
 
 
-def discovery_total(body: Column | str) -> Column:
-    """The announced total of a discovery body; not JSON with an integer fails."""
+def discovery_total(body: Column | str, status: Column | str = "status") -> Column:
+    """The announced total of a 200 discovery body; not JSON with an integer fails."""
     parsed = F.from_json(_col(body), DISCOVERY_BODY, {"mode": "FAILFAST"})
     total = parsed.getField("totalResults")
-    return F.when(total.isNull(), F.raise_error(
+    checked = F.when(total.isNull(), F.raise_error(
         F.concat(F.lit("discovery body without an integer totalResults: "),
                  F.coalesce(_col(body), F.lit("NULL"))))).otherwise(total)
+    return F.when(_col(status) == 200, checked)
 
 
 def monday_of(day: Column | str) -> Column:

@@ -29,7 +29,7 @@ def page_plan(discovery: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     body without an integer ``totalResults`` fails the job.
     """
     ok = (discovery.where(F.col("status") == 200)
-                   .select(*ATTEMPT, "keyword", discovery_total("body").alias("total")))
+                   .select(*ATTEMPT, "keyword", discovery_total("body", "status").alias("total")))
     return (ok.where(F.col("total") > 0)
               .select(*ATTEMPT, "keyword",
                       F.explode(F.sequence(F.lit(1), F.ceil(F.col("total") / F.lit(page_size)).cast("int")))
@@ -68,7 +68,7 @@ def used_page_bodies(used: DataFrame, pages: DataFrame, *, dedupe: bool = True)
     With ``dedupe=False`` repeated capture rows are kept; callers that keep
     one posting per id anyway (landing) skip the extra shuffle of bodies.
     """
-    bodies = pages.select("request_id", "body")
+    bodies = pages.select("request_id", F.col("status").alias("__status"), "body")
     joined = used.join(bodies, "request_id")
     return joined.dropDuplicates(["request_id"]) if dedupe else joined
 
@@ -81,7 +81,7 @@ def explode_bodies(bodies: DataFrame) -> DataFrame:
     one fails the job); ``job_data`` the element's JSON text.
     """
     parsed = bodies.select("request_id", *ATTEMPT, "page", "requested_at",
-                           page_body("body").getField("results").alias("__results"))
+                           page_body("body", "__status").getField("results").alias("__results"))
     exploded = parsed.select("request_id", *ATTEMPT, "page", "requested_at",
                              F.posexplode("__results").alias("pos", "job_data"))
     return exploded.withColumn(
@@ -107,7 +107,7 @@ def page_coverage(discovery: DataFrame, pages: DataFrame, page_size: int = PAGE_
     used = page_cutoff(plan, pages)
     used_counts = used.groupBy(*ATTEMPT).agg(F.count(F.lit(1)).cast("int").alias("used"))
     sizes = (used_page_bodies(used, pages)
-             .select(*ATTEMPT, F.coalesce(F.size(page_body("body").getField("results")), F.lit(0))
+             .select(*ATTEMPT, F.coalesce(F.size(page_body("body", "__status").getField("results")), F.lit(0))
                      .cast("long").alias("n")))
     sizes = sizes.select(*ATTEMPT, F.when(F.col("n") < 0, 0).otherwise(F.col("n")).alias("n"))
     postings = sizes.groupBy(*ATTEMPT).agg(F.sum("n").alias("postings"))
@@ -132,14 +132,14 @@ def page_coverage(discovery: DataFrame, pages: DataFrame, page_size: int = PAGE_
 def search_total_drift(discovery: DataFrame, pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Attempts fully captured with status 200 whose postings differ from the total."""
     ok = (discovery.where(F.col("status") == 200)
-                   .select(*ATTEMPT, discovery_total("body").alias("total")))
+                   .select(*ATTEMPT, discovery_total("body", "status").alias("total")))
     plan = page_plan(discovery, page_size)
     planned = plan.groupBy(*ATTEMPT).agg(F.count(F.lit(1)).alias("__planned"))
     good_pages = page_index(pages).where(F.col("status") == 200)
     covered = (good_pages.join(plan.select(*ATTEMPT, "page"), [*ATTEMPT, "page"], "left_semi")
                          .groupBy(*ATTEMPT).agg(F.countDistinct("page").alias("__covered")))
     delivered = (used_page_bodies(good_pages, pages)
-                 .select(*ATTEMPT, F.coalesce(F.size(page_body("body").getField("results")), F.lit(0)).alias("n"))
+                 .select(*ATTEMPT, F.coalesce(F.size(page_body("body", "__status").getField("results")), F.lit(0)).alias("n"))
                  .select(*ATTEMPT, F.when(F.col("n") < 0, 0).otherwise(F.col("n")).alias("n"))
                  .groupBy(*ATTEMPT).agg(F.sum("n").cast("long").alias("delivered")))
     out = (ok.join(planned, ATTEMPT, "left")

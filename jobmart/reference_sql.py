@@ -111,7 +111,7 @@ WHERE ff.first_failed IS NULL OR p.page < ff.first_failed"""
 # Postings on used pages without their JSON text: (run_id, keyword_ord, page, pos, job_id).
 PAGE_POSTINGS = f"""
 WITH cut AS ({PAGE_CUTOFF}),
-bodies AS (SELECT DISTINCT ON (request_id) request_id, body FROM result_pages),
+bodies AS (SELECT DISTINCT ON (request_id) request_id, CASE WHEN status = 200 THEN body END AS body FROM result_pages),
 arr AS (
   SELECT c.run_id, c.keyword_ord, c.page, CAST(json_extract(b.body, '$.results') AS JSON[]) AS a
   FROM cut c JOIN bodies b USING (request_id))

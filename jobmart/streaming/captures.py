@@ -110,7 +110,8 @@ class PageLander:
         handled = _read_dir(self.spark, self.handled, self.HANDLED, batch_id)
         todo = (self._usable(pages, complete=complete)
                 .join(handled, "request_id", "left_anti"))
-        bodies = todo.join(pages.select("request_id", "body").dropDuplicates(["request_id"]), "request_id")
+        bodies = todo.join(pages.select("request_id", F.col("status").alias("__status"), "body")
+                                .dropDuplicates(["request_id"]), "request_id")
         postings = explode_bodies(bodies)
         rows = landed_rows(postings, self._store_ids(batch_id))
         rows.write.mode("overwrite").parquet(f"{self.landed}/b={batch_id:012d}")

@@ -9,7 +9,7 @@ from jobmart.reference_sql import BY_JOB
 from tests.conftest import assert_same_rows, data_dir, duck
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("name", sorted(BY_JOB))
 def test_job_matches_reference_sql(spark, name, folder):
     tables = data_dir(folder)
