@@ -63,6 +63,10 @@ def _read_dir(spark: SparkSession, path: str, schema, exclude_batch: int | None
     return spark.read.schema(schema).parquet(*[f"{path}/{b}" for b in batches])
 
 
+# Flushes are numbered from here, above any micro-batch id.
+FLUSH_BATCH_BASE = 10**11
+
+
 class PageLander:
     """Lands captured pages into a raw store folder, batch by batch."""
 
@@ -121,22 +125,27 @@ class PageLander:
         batch.write.mode("overwrite").parquet(f"{self.captured}/b={batch_id:012d}")
         self.land(_read_dir(self.spark, self.captured, RESULT_PAGES), batch_id)
 
-    def flush_pending_pages(self, batch_id: int) -> None:
-        """Land pages still waiting on lower pages that never arrived."""
-        self.land(_read_dir(self.spark, self.captured, RESULT_PAGES), batch_id, complete=True)
+    def flush_pending_pages(self) -> None:
+        """Land pages still waiting on lower pages that never arrived.
+
+        Each flush writes under a new id above every micro-batch id; pages
+        already handled and postings already stored are skipped, so a
+        repeated flush lands nothing.
+        """
+        done = [int(b[2:]) for b in fs.children(self.spark, self.handled)
+                if b.startswith("b=") and int(b[2:]) >= FLUSH_BATCH_BASE]
+        flush_id = max(done) + 1 if done else FLUSH_BATCH_BASE
+        self.land(_read_dir(self.spark, self.captured, RESULT_PAGES), flush_id, complete=True)
 
     def landed_rows(self) -> DataFrame:
         return _read_dir(self.spark, self.landed, RAW_POSTINGS)
 
 
-FLUSH_BATCH_ID = 10**11
-
-
 def stream_land_pages(spark: SparkSession, pages_path: str, discovery: DataFrame,
                       store_seed: str | None, work_dir: str) -> DataFrame:
     """Land every captured page as it arrives; returns all rows landed so far."""
     lander = PageLander(spark, discovery, store_seed, work_dir)
     run_to_end(pages_stream(spark, pages_path).writeStream.foreachBatch(lander.on_batch),
                f"{work_dir}/checkpoint")
-    lander.flush_pending_pages(FLUSH_BATCH_ID)
+    lander.flush_pending_pages()
     return lander.landed_rows()
