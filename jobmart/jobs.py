@@ -189,6 +189,12 @@ def skill_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.skill_demand(bridge, terms)
 
 
+def skill_demand_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skill demand with the position a reader sees it at (most demanded first)."""
+    jobs, bridge, terms = _bridge(spark, tables_dir)
+    return marts.ranked_skill_demand(marts.skill_demand(bridge, terms))
+
+
 def salary_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.salary_by_location(_staged(spark, tables_dir))
 

@@ -60,6 +60,11 @@ SELECT t.skill_name, count(*)::BIGINT AS job_count
 FROM bridge b JOIN skill_terms t USING (skill_id) JOIN stg s ON s.job_id = b.job_id
 GROUP BY t.skill_name"""
 
+SKILL_DEMAND_RANKED = f"""
+WITH d AS ({SKILL_DEMAND})
+SELECT CAST(row_number() OVER (ORDER BY job_count DESC, skill_name) AS INTEGER) AS position, skill_name, job_count
+FROM d"""
+
 SALARY_BY_LOCATION = f"""
 WITH stg AS ({STAGED_POSTINGS})
 SELECT location, CAST(round_even(avg(salary_max), 0) AS INTEGER) AS avg_salary
@@ -272,6 +277,7 @@ BY_JOB = {
     "lenient_staging": LENIENT_STAGED_POSTINGS,
     "build_job_skills": JOB_SKILLS,
     "skill_demand": SKILL_DEMAND,
+    "skill_demand_ranked": SKILL_DEMAND_RANKED,
     "salary_by_location": SALARY_BY_LOCATION,
     "salary_by_location_first_wins": SALARY_BY_LOCATION_FIRST_WINS,
     "jobs_per_day": JOBS_PER_DAY,

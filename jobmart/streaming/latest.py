@@ -15,9 +15,11 @@ time counts as latest, and remaining ties go to the smaller payload text.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -28,6 +30,11 @@ from jobmart.plans.staging import payload_rows, typed_fields
 from jobmart.schemas import RAW_POSTINGS
 from jobmart.streaming.common import file_stream, merge_counts, read_latest, run_to_end
 
+# The per-posting state functions below run in Python workers. Shipping this
+# module's functions by value lets them run where the package itself is not
+# installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 VERSION_STATE = "ts string, job_data string, value string"
 DAY_DELTAS = "posted_date string, d_rows long, d_count long"
 SKILL_DELTAS = "skill_name string, delta long"
