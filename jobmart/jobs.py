@@ -42,9 +42,17 @@ def _staged(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
 
 
 def _bridge(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Staged postings, their skill bridge and the dictionary.
+
+    Staging and the bridge are stored once and read back, so reports that
+    use them on several branches scan stored tables instead of re-parsing
+    the raw store and re-running the match on every branch.
+    """
     inputs = _inputs(spark, tables_dir)
-    jobs = staging.stage(inputs.raw_postings)
-    return jobs, staging.job_skills(jobs, inputs.skill_terms), inputs.skill_terms
+    wh = _warehouse(spark, inputs)
+    jobs = wh.replace("staging", "stg_jobs", staging.stage(inputs.raw_postings))
+    bridge = wh.replace("staging", "stg_job_skills", staging.job_skills(jobs, inputs.skill_terms))
+    return jobs, bridge, inputs.skill_terms
 
 
 # ------------------------------------------------------------ captures
@@ -409,7 +417,9 @@ def skill_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    jobs = _staged(spark, tables_dir)
+    """Near-copy descriptions; staging is stored once and both passes scan it."""
+    i = _inputs(spark, tables_dir)
+    jobs = _warehouse(spark, i).replace("staging", "stg_jobs", staging.stage(i.raw_postings))
     docs = jobs.where(F.col("job_id").isNotNull()).select(F.col("job_id").alias("id"),
                                                           F.col("description").alias("text"))
     return (similarity.near_duplicate_pairs(docs)

@@ -1,60 +1,78 @@
 """Near-duplicate text detection with MinHash and banded LSH.
 
-Documents become sets of hashed word shingles; a MinHash signature is
-computed with built-in array functions; documents that agree on every
-value of at least one band become candidate pairs through an equi-join on
-(band, band hash); candidates are then scored with the exact Jaccard index
-of their shingle-hash sets. The banding (``bands`` x ``rows``) sets the
-candidate probability 1 - (1 - s^rows)^bands for a pair with similarity s.
+Documents become sets of hashed word shingles; each document's MinHash
+signature and shingle set come from one partial-then-final aggregation over
+its exploded shingles (all in generated code, one row per document and map
+task crosses the shuffle). Documents that agree on every value of at least
+one band become candidate pairs through an equi-join on (band, band hash);
+candidates are then scored with the exact Jaccard index of their
+shingle-hash sets. The banding (``bands`` x ``rows``) sets the candidate
+probability 1 - (1 - s^rows)^bands for a pair with similarity s.
 """
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD_SPLIT = r"[^\p{L}\p{N}]+"
 
+# MinHash functions h(x) = (a * x + b) mod p over 31-bit shingle ids; with
+# p = 2^31 - 1 and a, b < p every product fits in a signed 64-bit integer.
+PRIME = (1 << 31) - 1
+
 
 def words(text: Column) -> Column:
     """Lower-cased words: runs of letters and digits."""
-    return F.filter(F.split(F.lower(text), WORD_SPLIT), lambda w: w != F.lit(""))
+    return F.array_remove(F.split(F.lower(text), WORD_SPLIT), "")
 
 
-def shingle_set(word_list: Column, k: int) -> Column:
-    """Distinct 64-bit hashes of the runs of ``k`` consecutive words."""
-    starts = F.sequence(F.lit(1), F.size(word_list) - F.lit(k - 1))
-    return F.array_distinct(F.transform(
-        starts, lambda i: F.xxhash64(F.concat_ws(" ", F.slice(word_list, i, k)))))
+def shingle_hashes(docs: DataFrame, *, k: int = 5, min_words: int = 50) -> DataFrame:
+    """(id, h): one row per run of ``k`` consecutive words (64-bit hash).
 
-
-def _seeded(seed: int):
-    return lambda h: F.xxhash64(h, F.lit(seed))
+    The runs come from zipping the word list with its shifted copies and
+    exploding, so no per-element lambda is evaluated.
+    """
+    w = docs.select("id", words(F.col("text")).alias("__w")).where(F.size("__w") >= min_words)
+    shifted = [F.slice("__w", j + 1, F.size("__w")).alias(f"w{j}") for j in range(k)]
+    zipped = w.select("id", F.explode(F.arrays_zip(*shifted)).alias("__z"))
+    parts = [F.col("__z").getField(f"w{j}") for j in range(k)]
+    return (zipped.where(parts[-1].isNotNull())
+                  .select("id", F.xxhash64(F.concat_ws(" ", *parts)).alias("h")))
 
 
-def signature(shingles: Column, n_hashes: int) -> Column:
-    """MinHash signature: the minimum of each seeded hash over the set."""
-    return F.array(*[F.array_min(F.transform(shingles, _seeded(j))) for j in range(n_hashes)])
+def signatures(shingles: DataFrame, n_hashes: int, seed: int = 17) -> DataFrame:
+    """(id, sig): the MinHash signature of each document's shingle set."""
+    rng = random.Random(seed)
+    coeffs = [(rng.randrange(1, PRIME), rng.randrange(0, PRIME)) for _ in range(n_hashes)]
+    x = F.col("h").bitwiseAND(F.lit(PRIME))
+    mins = [F.min((x * F.lit(a) + F.lit(b)) % F.lit(PRIME)).alias(f"__m{j}")
+            for j, (a, b) in enumerate(coeffs)]
+    agg = shingles.groupBy("id").agg(*mins)
+    return agg.select("id", F.array(*[f"__m{j}" for j in range(n_hashes)]).alias("sig"))
 
 
 def near_duplicate_pairs(docs: DataFrame, *, k: int = 5, min_words: int = 50,
-                         bands: int = 12, rows: int = 5, threshold: float = 0.8) -> DataFrame:
+                         bands: int = 8, rows: int = 4, threshold: float = 0.8) -> DataFrame:
     """(id_a, id_b, similarity) for id_a < id_b with Jaccard >= threshold.
 
     ``docs`` has ``id`` and ``text``. Only texts with at least ``min_words``
     words take part.
     """
-    w = docs.select("id", words(F.col("text")).alias("__words"))
-    sets = (w.where(F.size("__words") >= min_words)
-             .select("id", shingle_set(F.col("__words"), k).alias("shingles")))
-    sig = sets.select("id", signature(F.col("shingles"), bands * rows).alias("__sig"))
-    banded = sig.select("id", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(F.slice("__sig", b * rows + 1, rows)))).alias("band", "bucket"))
+    shingles = shingle_hashes(docs, k=k, min_words=min_words)
+    sig = signatures(shingles, bands * rows)
+    banded = sig.select("id", F.posexplode(F.array(*[
+        F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)])).alias("band", "bucket"))
     a = banded.select(F.col("id").alias("id_a"), "band", "bucket")
     b = banded.select(F.col("id").alias("id_b"), "band", "bucket")
     candidates = (a.join(b, ["band", "bucket"]).where(F.col("id_a") < F.col("id_b"))
                    .select("id_a", "id_b").distinct())
+    # exact shingle sets, only for documents that are in some candidate pair
+    in_pairs = candidates.select(F.col("id_a").alias("id")).union(candidates.select("id_b"))
+    sets = (shingles.join(in_pairs, "id", "left_semi")
+                    .groupBy("id").agg(F.collect_set("h").alias("shingles")))
     sa = sets.select(F.col("id").alias("id_a"), F.col("shingles").alias("__sa"))
     sb = sets.select(F.col("id").alias("id_b"), F.col("shingles").alias("__sb"))
     scored = (candidates.join(sa, "id_a").join(sb, "id_b")

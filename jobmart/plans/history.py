@@ -47,7 +47,7 @@ def change_log(observations: DataFrame) -> DataFrame:
         F.lag("observed_at").over(w).alias("__prev"),
         F.array_compact(F.array(*_changed(w))).alias("changed_fields"))
     return (marked.where(F.col("__prev").isNotNull() & (F.size("changed_fields") > 0))
-                  .select(F.col("job_id").cast("bigint").alias("job_id"), "observed_at", "changed_fields"))
+                  .select(F.col("job_id").try_cast("bigint").alias("job_id"), "observed_at", "changed_fields"))
 
 
 def history_versions(observations: DataFrame) -> DataFrame:
