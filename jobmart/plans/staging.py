@@ -1,10 +1,12 @@
 """Typed posting tables built from the raw posting store.
 
-``stage`` reads every raw row's payload once, types it, and keeps one row per
-payload ``jobId``: the latest landed version (``keep='latest'``) or the first
-(``keep='first'``). Fields are typed before the pick so that an unreadable
-salary or date anywhere in the store fails a strict build, as a database
-would when evaluating the select list over every row.
+``stage`` keeps one row per payload ``jobId``: the latest landed version
+(``keep='latest'``) or the first (``keep='first'``), then types the kept
+row. A strict build still checks the salaries and date of every raw row, as
+a database evaluating the select list over every row would, so an
+unreadable value anywhere in the store fails it; the check is made before
+the shuffle on a small parse of those fields, and only the key, landing
+time and payload text are shuffled.
 """
 
 from __future__ import annotations
@@ -41,24 +43,55 @@ def typed_fields(p: str = "p", *, strict: bool = True) -> list:
     ]
 
 
+CHECKED_FIELDS = "jobId string, minimumSalary string, maximumSalary string, date string"
+
+
+def keyed_rows(raw: DataFrame, *, strict: bool = True) -> DataFrame:
+    """Raw rows keyed by payload ``jobId`` as text, checked when ``strict``.
+
+    Only the key and the checked fields are parsed here, before rows are
+    shuffled to pick one per posting. A strict check fails the job on any
+    unreadable salary or date; it rides on the key so every raw row is
+    validated without carrying typed fields through the shuffle. The small
+    parse is projected on its own so each payload is parsed once.
+    """
+    small = raw.select("source", "job_id", "job_data", "ingested_at",
+                       F.from_json("job_data", CHECKED_FIELDS).alias("__k"))
+    k = F.col("__k")
+    key = job_key_text(k.getField("jobId"))
+    if strict:
+        def unreadable_salary(field):
+            text = k.getField(field)
+            return text.isNotNull() & (text != "") & text.try_cast("double").isNull()
+
+        date_text = k.getField("date")
+        bad = (unreadable_salary("minimumSalary") | unreadable_salary("maximumSalary")
+               | (date_text.isNotNull() & parse_day_first(date_text, strict=False).isNull()))
+        message = F.concat(F.lit("unreadable salary or date in posting: "), F.col("job_data"))
+        key = F.when(bad, F.raise_error(message)).otherwise(key)
+    return small.select(key.alias("job_id"), "source", F.col("job_id").alias("raw_job_id"),
+                        "job_data", "ingested_at")
+
+
 def stage_with_extras(raw: DataFrame, *, keep: str = "latest", strict: bool = True) -> DataFrame:
     """Staged rows plus the kept row's raw columns and extra payload fields.
 
     Extra columns: ``raw_job_id``, ``job_data``, ``ingested_at``,
-    ``expiration_date`` (lenient), ``employer_id`` (bigint or NULL) and
-    ``employer_name_raw``.
+    ``expiration_date`` (lenient) and ``employer_id`` (bigint or NULL).
+    One row per key is picked on (key, landing time, payload) alone; the
+    kept rows are then parsed in full.
     """
-    rows = payload_rows(raw).select(
-        *typed_fields(strict=strict),
-        "source",
-        F.col("job_id").alias("raw_job_id"),
-        "job_data",
-        "ingested_at",
+    keyed = keyed_rows(raw, strict=strict)
+    pick = latest_per_key if keep == "latest" else first_per_key
+    kept = pick(keyed, ["job_id"], "ingested_at", "job_data")
+    parsed = kept.select("job_id", "source", "raw_job_id", "job_data", "ingested_at",
+                         payload("job_data").alias("p"))
+    return parsed.select(
+        "job_id", *typed_fields(strict=strict)[1:],
+        "source", "raw_job_id", "job_data", "ingested_at",
         parse_day_first(F.col("p").getField("expirationDate"), strict=False).alias("expiration_date"),
         F.col("p").getField("employerId").try_cast("bigint").alias("employer_id"),
     )
-    pick = latest_per_key if keep == "latest" else first_per_key
-    return pick(rows, ["job_id"], "ingested_at", "job_data")
 
 
 def stage(raw: DataFrame, *, keep: str = "latest", strict: bool = True) -> DataFrame:
