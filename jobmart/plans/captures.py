@@ -65,11 +65,15 @@ def page_cutoff(plan: DataFrame, pages: DataFrame) -> DataFrame:
 def used_page_bodies(used: DataFrame, pages: DataFrame, *, dedupe: bool = True) -> DataFrame:
     """Bodies of the used pages, joined by request id.
 
-    With ``dedupe=False`` repeated capture rows are kept; callers that keep
-    one posting per id anyway (landing) skip the extra shuffle of bodies.
+    ``used`` carries each page's ``status``; parsing is guarded by that
+    status, which comes from the narrow side of the join, so the filters
+    Catalyst derives from the parse stay above the join and every body is
+    parsed once. With ``dedupe=False`` repeated capture rows are kept;
+    callers that keep one posting per id anyway (landing) skip the extra
+    shuffle of bodies.
     """
-    bodies = pages.select("request_id", F.col("status").alias("__status"), "body")
-    joined = used.join(bodies, "request_id")
+    bodies = pages.select("request_id", "body")
+    joined = used.join(bodies, "request_id").withColumn("__status", F.col("status"))
     return joined.dropDuplicates(["request_id"]) if dedupe else joined
 
 

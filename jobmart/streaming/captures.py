@@ -108,14 +108,14 @@ class PageLander:
             # every lower page present with status 200: count of ok pages below p is p - 1
             below = F.size(F.filter("__ok_pages", lambda q: q < F.col("page")))
             usable = usable.where(below == F.col("page") - 1)
-        return usable.select("request_id", *ATTEMPT, "page", "requested_at")
+        return usable.select("request_id", *ATTEMPT, "page", "status", "requested_at")
 
     def land(self, pages: DataFrame, batch_id: int, *, complete: bool = False) -> None:
         handled = _read_dir(self.spark, self.handled, self.HANDLED, batch_id)
         todo = (self._usable(pages, complete=complete)
                 .join(handled, "request_id", "left_anti"))
-        bodies = todo.join(pages.select("request_id", F.col("status").alias("__status"), "body")
-                                .dropDuplicates(["request_id"]), "request_id")
+        bodies = (todo.join(pages.select("request_id", "body").dropDuplicates(["request_id"]), "request_id")
+                      .withColumn("__status", F.col("status")))
         postings = explode_bodies(bodies)
         rows = landed_rows(postings, self._store_ids(batch_id))
         rows.write.mode("overwrite").parquet(f"{self.landed}/b={batch_id:012d}")
