@@ -43,32 +43,44 @@ def typed_fields(p: str = "p", *, strict: bool = True) -> list:
     ]
 
 
-CHECKED_FIELDS = "jobId string, minimumSalary string, maximumSalary string, date string"
+CHECKED_FIELDS = ("jobId string, minimumSalary string, maximumSalary string, date string, "
+                  "expirationDate string")
 
 
-def keyed_rows(raw: DataFrame, *, strict: bool = True) -> DataFrame:
+def keyed_rows(raw: DataFrame, *, strict: bool = True, require_key: bool = False,
+               check_expiration: bool = False) -> DataFrame:
     """Raw rows keyed by payload ``jobId`` as text, checked when ``strict``.
 
     Only the key and the checked fields are parsed here, before rows are
     shuffled to pick one per posting. A strict check fails the job on any
-    unreadable salary or date; it rides on the key so every raw row is
-    validated without carrying typed fields through the shuffle. The small
-    parse is projected on its own so each payload is parsed once.
+    unreadable salary or date (and expiry date when ``check_expiration``);
+    ``require_key`` fails it on a posting without ``jobId``. The checks ride
+    on the key so every raw row is validated without carrying typed fields
+    through the shuffle. The small parse is projected on its own so each
+    payload is parsed once.
     """
     small = raw.select("source", "job_id", "job_data", "ingested_at",
                        F.from_json("job_data", CHECKED_FIELDS).alias("__k"))
     k = F.col("__k")
     key = job_key_text(k.getField("jobId"))
-    if strict:
-        def unreadable_salary(field):
-            text = k.getField(field)
-            return text.isNotNull() & (text != "") & text.try_cast("double").isNull()
 
-        date_text = k.getField("date")
-        bad = (unreadable_salary("minimumSalary") | unreadable_salary("maximumSalary")
-               | (date_text.isNotNull() & parse_day_first(date_text, strict=False).isNull()))
+    def unreadable_salary(field):
+        text = k.getField(field)
+        return text.isNotNull() & (text != "") & text.try_cast("double").isNull()
+
+    def unreadable_date(field):
+        text = k.getField(field)
+        return text.isNotNull() & parse_day_first(text, strict=False).isNull()
+
+    if strict:
+        bad = unreadable_salary("minimumSalary") | unreadable_salary("maximumSalary") | unreadable_date("date")
+        if check_expiration:
+            bad = bad | unreadable_date("expirationDate")
         message = F.concat(F.lit("unreadable salary or date in posting: "), F.col("job_data"))
         key = F.when(bad, F.raise_error(message)).otherwise(key)
+    if require_key:
+        key = F.when(k.getField("jobId").isNull(), F.raise_error(
+            F.concat(F.lit("posting without jobId: "), F.col("job_data")))).otherwise(key)
     return small.select(key.alias("job_id"), "source", F.col("job_id").alias("raw_job_id"),
                         "job_data", "ingested_at")
 
@@ -115,20 +127,18 @@ def legacy_stage(raw: DataFrame) -> DataFrame:
     Whole-number salaries (halves to even), an expiry date, no source. A
     posting without ``jobId`` fails, as does an unreadable salary or date.
     """
-    rows = payload_rows(raw).select(
-        F.when(F.col("p").getField("jobId").isNull(),
-               F.raise_error(F.lit("posting without jobId")))
-         .otherwise(job_key_text(F.col("p").getField("jobId"))).alias("job_id"),
-        F.col("p").getField("jobTitle").alias("title"),
-        F.col("p").getField("employerName").alias("company_name"),
-        F.col("p").getField("locationName").alias("location"),
-        whole_salary(parse_salary(F.col("p").getField("minimumSalary"))).alias("salary_min"),
-        whole_salary(parse_salary(F.col("p").getField("maximumSalary"))).alias("salary_max"),
-        F.col("p").getField("jobDescription").alias("description"),
-        parse_day_first(F.col("p").getField("date")).alias("posted_date"),
-        parse_day_first(F.col("p").getField("expirationDate")).alias("expiration_date"),
-        F.col("p").getField("jobUrl").alias("job_url"),
-        "job_data", "ingested_at",
+    keyed = keyed_rows(raw, require_key=True, check_expiration=True)
+    kept = latest_per_key(keyed, ["job_id"], "ingested_at", "job_data")
+    p = F.col("p")
+    return kept.select("job_id", payload("job_data").alias("p")).select(
+        "job_id",
+        p.getField("jobTitle").alias("title"),
+        p.getField("employerName").alias("company_name"),
+        p.getField("locationName").alias("location"),
+        whole_salary(parse_salary(p.getField("minimumSalary"))).alias("salary_min"),
+        whole_salary(parse_salary(p.getField("maximumSalary"))).alias("salary_max"),
+        p.getField("jobDescription").alias("description"),
+        parse_day_first(p.getField("date")).alias("posted_date"),
+        parse_day_first(p.getField("expirationDate")).alias("expiration_date"),
+        p.getField("jobUrl").alias("job_url"),
     )
-    picked = latest_per_key(rows, ["job_id"], "ingested_at", "job_data")
-    return picked.drop("job_data", "ingested_at")
