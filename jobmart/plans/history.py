@@ -22,17 +22,23 @@ COMPARED_FIELDS = ["company_name", "description", "job_url", "location",
                    "posted_date", "salary_max", "salary_min", "title"]
 
 
+def _compact(df: DataFrame) -> DataFrame:
+    """Replace the description by its SHA-256 digest: observations are only
+    compared, so the window shuffle carries 32 bytes instead of the text."""
+    return df.withColumn("description", F.unhex(F.sha2("description", 256)))
+
+
 def raw_observations(raw: DataFrame) -> DataFrame:
     """Raw rows with a landing time, typed: job_id (text), fields, observed_at, job_data."""
-    return (payload_rows(raw).where(F.col("ingested_at").isNotNull())
-            .select(*typed_fields(), F.col("ingested_at").alias("observed_at"), "job_data"))
+    return _compact(payload_rows(raw).where(F.col("ingested_at").isNotNull())
+                    .select(*typed_fields(), F.col("ingested_at").alias("observed_at"), "job_data"))
 
 
 def listing_observations(postings: DataFrame) -> DataFrame:
     """Captured listings typed the same way, timed by the page request."""
-    return (postings.select(payload("job_data").alias("p"), "job_data",
-                            F.col("requested_at").alias("observed_at"))
-                    .select(*typed_fields(), "observed_at", "job_data"))
+    return _compact(postings.select(payload("job_data").alias("p"), "job_data",
+                                    F.col("requested_at").alias("observed_at"))
+                            .select(*typed_fields(), "observed_at", "job_data"))
 
 
 def _changed(w: Window) -> list:
