@@ -270,6 +270,109 @@ UNION ALL SELECT 'primary_key_jobs_per_day', strftime(posted_date, '%Y-%m-%d'),
 UNION ALL SELECT 'unique_job_skills', job_id || '/' || CAST(skill_id AS VARCHAR), count(*)::BIGINT FROM bridge
   GROUP BY job_id, skill_id HAVING count(*) > 1"""
 
+def _staged_with_extras(order: str = "ingested_at DESC NULLS FIRST") -> str:
+    return f"""
+WITH {_RAW_FIELDS},
+keyed AS (
+  SELECT *, coalesce(CAST(TRY_CAST(jid AS BIGINT) AS VARCHAR), jid) AS job_id FROM raw_fields),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY {order}, job_data) AS rn FROM keyed)
+SELECT job_id, title, company_name, location,
+  CAST(NULLIF(smax, '') AS DOUBLE) AS salary_max,
+  CAST(strptime(dtext, '%d/%m/%Y') AS DATE) AS posted_date,
+  CAST(try_strptime(etext, '%d/%m/%Y') AS DATE) AS expiration_date,
+  TRY_CAST(json_extract_string(job_data, '$.employerId') AS BIGINT) AS employer_id
+FROM ranked WHERE rn = 1"""
+
+
+OPEN_POSTINGS_ON_DATE = f"""
+WITH k AS ({_staged_with_extras()})
+SELECT location, count(*)::BIGINT AS n_open FROM k
+WHERE posted_date <= DATE '2025-06-29' AND expiration_date >= DATE '2025-06-29'
+GROUP BY location"""
+
+EMPLOYER_POSTING_COUNTS = f"""
+WITH k AS ({_staged_with_extras()})
+SELECT employer_id, count(*)::BIGINT AS n_jobs, count(DISTINCT company_name)::BIGINT AS n_names,
+  avg(salary_max) AS avg_salary_max, min(posted_date) AS first_posted, max(posted_date) AS last_posted
+FROM k GROUP BY employer_id"""
+
+SKILL_DEMAND_BY_SEARCH = f"""
+WITH {_SKILLED},
+listed AS (SELECT DISTINCT keyword_ord, CAST(job_id AS VARCHAR) AS job_id FROM ({PAGE_POSTINGS}))
+SELECT l.keyword_ord, js.skill_name, count(*)::BIGINT AS job_count
+FROM js JOIN listed l USING (job_id) GROUP BY ALL"""
+
+EXPIRED_LISTINGS = f"""
+WITH cut AS ({PAGE_CUTOFF}),
+bodies AS (SELECT DISTINCT ON (request_id) request_id, CASE WHEN status = 200 THEN body END AS body FROM result_pages),
+e AS (
+  SELECT c.run_id, unnest(CAST(json_extract(b.body, '$.results') AS JSON[])) AS el
+  FROM cut c JOIN bodies b USING (request_id)),
+r AS (
+  SELECT TRY_CAST(json_extract_string(el, '$.jobId') AS BIGINT) AS job_id,
+    CAST(strptime(CAST(run_id AS VARCHAR)[1:8], '%Y%m%d') AS DATE) AS run_date,
+    CAST(try_strptime(json_extract_string(el, '$.expirationDate'), '%d/%m/%Y') AS DATE) AS exp
+  FROM e)
+SELECT job_id, run_date, max(CAST(run_date - exp AS INTEGER)) AS days_past
+FROM r WHERE exp IS NOT NULL AND run_date > exp GROUP BY ALL"""
+
+SEARCH_TOTAL_DRIFT = """
+WITH ok AS (
+  SELECT run_id, keyword_ord, CAST(json_extract(body, '$.totalResults') AS BIGINT) AS total
+  FROM search_discovery WHERE status = 200),
+plan AS (SELECT run_id, keyword_ord, unnest(range(1, CAST(ceil(total / 100.0) AS BIGINT) + 1)) AS page
+         FROM ok WHERE total > 0),
+good AS (SELECT DISTINCT ON (request_id) request_id, run_id, keyword_ord, page, body
+         FROM result_pages WHERE status = 200),
+planned AS (SELECT run_id, keyword_ord, count(*) AS n FROM plan GROUP BY ALL),
+covered AS (SELECT run_id, keyword_ord, count(DISTINCT page) AS n FROM good SEMI JOIN plan USING (run_id, keyword_ord, page) GROUP BY ALL),
+delivered AS (SELECT run_id, keyword_ord, sum(coalesce(json_array_length(body, '$.results'), 0)) AS n FROM good GROUP BY ALL)
+SELECT o.run_id, o.keyword_ord, o.total, coalesce(d.n, 0)::BIGINT AS delivered,
+  (coalesce(d.n, 0) - o.total)::BIGINT AS drift
+FROM ok o LEFT JOIN planned p USING (run_id, keyword_ord) LEFT JOIN covered c USING (run_id, keyword_ord)
+  LEFT JOIN delivered d USING (run_id, keyword_ord)
+WHERE coalesce(p.n, 0) = coalesce(c.n, 0) AND coalesce(d.n, 0) <> o.total"""
+
+PAGE_COVERAGE_REPORT = f"""
+WITH plan AS ({PAGE_PLAN}),
+planned AS (SELECT run_id, keyword_ord, count(*) AS n FROM plan GROUP BY ALL),
+idx AS (SELECT DISTINCT request_id, run_id, keyword_ord, page, status FROM result_pages),
+cap AS (SELECT run_id, keyword_ord, page, max(CASE WHEN status <> 200 THEN 1 ELSE 0 END) AS f
+        FROM idx SEMI JOIN plan USING (run_id, keyword_ord, page) GROUP BY ALL),
+capc AS (SELECT run_id, keyword_ord, count(*) AS captured, sum(f) AS failed FROM cap GROUP BY ALL),
+cut AS ({PAGE_CUTOFF}),
+bodies AS (SELECT DISTINCT ON (request_id) request_id, CASE WHEN status = 200 THEN body END AS body FROM result_pages),
+used AS (SELECT c.run_id, c.keyword_ord, count(*) AS used,
+           sum(coalesce(json_array_length(b.body, '$.results'), 0)) AS postings
+         FROM cut c JOIN bodies b USING (request_id) GROUP BY ALL)
+SELECT d.run_id, d.keyword_ord, d.status AS discovery_status,
+  CAST(coalesce(p.n, 0) AS INTEGER) AS planned, CAST(coalesce(c.captured, 0) AS INTEGER) AS captured,
+  CAST(coalesce(c.failed, 0) AS INTEGER) AS failed,
+  CAST(coalesce(p.n, 0) - coalesce(c.captured, 0) AS INTEGER) AS missing,
+  CAST(coalesce(u.used, 0) AS INTEGER) AS used, coalesce(u.postings, 0)::BIGINT AS postings
+FROM search_discovery d LEFT JOIN planned p USING (run_id, keyword_ord) LEFT JOIN capc c USING (run_id, keyword_ord)
+  LEFT JOIN used u USING (run_id, keyword_ord)"""
+
+PAYLOAD_KEY_PROFILE = """
+WITH k AS (SELECT unnest(json_keys(job_data)) AS key_name, job_data FROM raw_postings),
+t AS (SELECT key_name, json_type(job_data, '$."' || key_name || '"') AS t FROM k)
+SELECT key_name, count(*)::BIGINT AS n_present,
+  count(*) FILTER (WHERE t = 'NULL')::BIGINT AS n_null,
+  count(*) FILTER (WHERE t = 'VARCHAR')::BIGINT AS n_string,
+  count(*) FILTER (WHERE t IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT'))::BIGINT AS n_number,
+  count(*) FILTER (WHERE t IN ('OBJECT', 'ARRAY', 'BOOLEAN'))::BIGINT AS n_other
+FROM t GROUP BY key_name"""
+
+SKILL_COOCCURRENCE = f"""
+WITH {_SKILLED},
+n AS (SELECT count(*) AS n FROM stg WHERE job_id IS NOT NULL),
+per AS (SELECT skill_name, count(*) AS c FROM js GROUP BY 1),
+pairs AS (SELECT a.skill_name AS skill_a, b.skill_name AS skill_b, count(*)::BIGINT AS n_jobs
+          FROM js a JOIN js b ON a.job_id = b.job_id AND a.skill_name < b.skill_name GROUP BY 1, 2)
+SELECT skill_a, skill_b, n_jobs, n_jobs * (SELECT n FROM n) / (pa.c * pb.c) AS lift
+FROM pairs JOIN per pa ON pa.skill_name = skill_a JOIN per pb ON pb.skill_name = skill_b"""
+
 # Name of each job with a statement here, mapped to its SQL.
 BY_JOB = {
     "build_staging_jobs": STAGED_POSTINGS,
@@ -302,4 +405,12 @@ BY_JOB = {
     "landing_latency": LANDING_LATENCY,
     "dictionary_lint": DICTIONARY_LINT,
     "run_quality_tests": RUN_QUALITY_TESTS,
+    "open_postings_on_date": OPEN_POSTINGS_ON_DATE,
+    "employer_posting_counts": EMPLOYER_POSTING_COUNTS,
+    "skill_demand_by_search": SKILL_DEMAND_BY_SEARCH,
+    "expired_listings": EXPIRED_LISTINGS,
+    "search_total_drift": SEARCH_TOTAL_DRIFT,
+    "page_coverage_report": PAGE_COVERAGE_REPORT,
+    "payload_key_profile": PAYLOAD_KEY_PROFILE,
+    "skill_cooccurrence": SKILL_COOCCURRENCE,
 }
