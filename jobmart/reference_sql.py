@@ -373,6 +373,83 @@ pairs AS (SELECT a.skill_name AS skill_a, b.skill_name AS skill_b, count(*)::BIG
 SELECT skill_a, skill_b, n_jobs, n_jobs * (SELECT n FROM n) / (pa.c * pb.c) AS lift
 FROM pairs JOIN per pa ON pa.skill_name = skill_a JOIN per pb ON pb.skill_name = skill_b"""
 
+RETYPE_STAGED_KEY = f"""
+WITH stg AS ({STAGED_POSTINGS})
+SELECT CAST(job_id AS BIGINT) AS job_id, title, company_name, location, salary_min, salary_max,
+       description, posted_date, job_url, source
+FROM stg"""
+
+QUARANTINE_BAD_POSTINGS = """
+WITH r AS (
+  SELECT job_id, ingested_at, job_data,
+    json_valid(job_data) AND json_type(job_data) = 'OBJECT' AS is_object,
+    json_extract_string(job_data, '$.jobId') AS jid,
+    json_extract_string(job_data, '$.minimumSalary') AS smin,
+    json_extract_string(job_data, '$.maximumSalary') AS smax,
+    json_extract_string(job_data, '$.date') AS dtext,
+    json_extract_string(job_data, '$.expirationDate') AS etext
+  FROM raw_postings),
+c AS (
+  SELECT *, CASE
+    WHEN NOT is_object THEN 'not_json'
+    WHEN jid IS NULL OR NOT regexp_full_match(jid, '-?[0-9]+') OR TRY_CAST(jid AS BIGINT) IS NULL THEN 'no_job_id'
+    WHEN TRY_CAST(jid AS BIGINT) <> job_id THEN 'key_mismatch'
+    WHEN (smin IS NOT NULL AND smin <> '' AND TRY_CAST(smin AS DOUBLE) IS NULL)
+      OR (smax IS NOT NULL AND smax <> '' AND TRY_CAST(smax AS DOUBLE) IS NULL) THEN 'bad_salary'
+    WHEN (dtext IS NOT NULL AND try_strptime(dtext, '%d/%m/%Y') IS NULL)
+      OR (etext IS NOT NULL AND try_strptime(etext, '%d/%m/%Y') IS NULL) THEN 'bad_date'
+  END AS reason FROM r)
+SELECT job_id, ingested_at, job_data, reason FROM c WHERE reason IS NOT NULL"""
+
+
+def _legacy_pass(where: str) -> str:
+    return f"""
+SELECT job_id, title, company_name, location,
+  CAST(round_even(CAST(NULLIF(smin, '') AS DOUBLE), 0) AS INTEGER) AS salary_min,
+  CAST(round_even(CAST(NULLIF(smax, '') AS DOUBLE), 0) AS INTEGER) AS salary_max,
+  description, CAST(strptime(dtext, '%d/%m/%Y') AS DATE) AS posted_date,
+  CAST(strptime(etext, '%d/%m/%Y') AS DATE) AS expiration_date, job_url
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY ingested_at DESC NULLS FIRST, job_data) AS rn
+  FROM (SELECT *, coalesce(CAST(TRY_CAST(jid AS BIGINT) AS VARCHAR), jid) AS job_id FROM raw_fields {where}))
+WHERE rn = 1"""
+
+
+LEGACY_STAGING_APPEND = f"""
+WITH {_RAW_FIELDS},
+first_pass AS ({_legacy_pass("WHERE ingested_at < TIMESTAMP '2025-04-01 00:00:00'")}),
+second_pass AS ({_legacy_pass("")})
+SELECT * FROM first_pass
+UNION ALL
+SELECT * FROM second_pass WHERE job_id NOT IN (SELECT job_id FROM first_pass)"""
+
+LEGACY_JOB_SKILLS_APPEND = f"""
+WITH legacy AS ({LEGACY_STAGING_APPEND})
+SELECT DISTINCT s.job_id, t.skill_id
+FROM legacy s JOIN skill_terms t
+  ON length(t.skill_name) >= 3
+ AND lower(coalesce(s.title, '') || ' ' || coalesce(s.description, '')) LIKE '%' || t.skill_name || '%'"""
+
+LEGACY_SALARY_BY_LOCATION = f"""
+WITH legacy AS ({LEGACY_STAGING_APPEND}),
+g AS (SELECT location, sum(salary_max) AS s, count(salary_max) AS n FROM legacy GROUP BY location)
+SELECT location, CAST(CASE WHEN n = 0 THEN NULL
+                           WHEN s >= 0 THEN (2 * s + n) // (2 * n)
+                           ELSE -((-2 * s + n) // (2 * n)) END AS INTEGER) AS avg_salary
+FROM g"""
+
+LEGACY_SKILL_DEMAND = f"""
+WITH legacy AS ({LEGACY_STAGING_APPEND}), bridge AS ({LEGACY_JOB_SKILLS_APPEND})
+SELECT t.skill_name, CAST(count(*) AS INTEGER) AS job_count
+FROM bridge b JOIN skill_terms t USING (skill_id) SEMI JOIN legacy l ON l.job_id = b.job_id
+GROUP BY t.skill_name"""
+
+STREAM_REQUEST_FAILURES = """
+WITH r AS (SELECT DISTINCT ON (request_id) request_id, requested_at, status FROM result_pages)
+SELECT time_bucket(INTERVAL 10 MINUTE, requested_at) AS window_start, count(*)::BIGINT AS n_requests,
+  count(*) FILTER (WHERE status <> 200)::BIGINT AS n_failed
+FROM r GROUP BY 1"""
+
 # Name of each job with a statement here, mapped to its SQL.
 BY_JOB = {
     "build_staging_jobs": STAGED_POSTINGS,
@@ -413,4 +490,13 @@ BY_JOB = {
     "page_coverage_report": PAGE_COVERAGE_REPORT,
     "payload_key_profile": PAYLOAD_KEY_PROFILE,
     "skill_cooccurrence": SKILL_COOCCURRENCE,
+    "retype_staged_key": RETYPE_STAGED_KEY,
+    "quarantine_bad_postings": QUARANTINE_BAD_POSTINGS,
+    "legacy_staging_append": LEGACY_STAGING_APPEND,
+    "legacy_job_skills_append": LEGACY_JOB_SKILLS_APPEND,
+    "legacy_salary_by_location": LEGACY_SALARY_BY_LOCATION,
+    "legacy_skill_demand": LEGACY_SKILL_DEMAND,
+    "stream_jobs_per_day": JOBS_PER_DAY,
+    "stream_skill_demand": SKILL_DEMAND,
+    "stream_request_failures": STREAM_REQUEST_FAILURES,
 }
