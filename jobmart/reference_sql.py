@@ -450,6 +450,61 @@ SELECT time_bucket(INTERVAL 10 MINUTE, requested_at) AS window_start, count(*)::
   count(*) FILTER (WHERE status <> 200)::BIGINT AS n_failed
 FROM r GROUP BY 1"""
 
+STAGING_UPSERT = f"""
+WITH stg AS ({STAGED_POSTINGS}),
+cut AS ({PAGE_CUTOFF}),
+pages AS (SELECT DISTINCT ON (request_id) request_id, requested_at,
+            CASE WHEN status = 200 THEN body END AS body FROM result_pages),
+e AS (SELECT p.requested_at, unnest(CAST(json_extract(p.body, '$.results') AS JSON[])) AS el
+      FROM cut c JOIN pages p USING (request_id)),
+f AS (SELECT requested_at, CAST(el AS VARCHAR) AS job_data,
+        json_extract_string(el, '$.jobId') AS jid,
+        json_extract_string(el, '$.jobTitle') AS title,
+        json_extract_string(el, '$.employerName') AS company_name,
+        json_extract_string(el, '$.locationName') AS location,
+        json_extract_string(el, '$.minimumSalary') AS smin,
+        json_extract_string(el, '$.maximumSalary') AS smax,
+        json_extract_string(el, '$.jobDescription') AS description,
+        json_extract_string(el, '$.date') AS dtext,
+        json_extract_string(el, '$.jobUrl') AS job_url FROM e),
+inc AS (
+  SELECT * FROM (
+    SELECT coalesce(CAST(TRY_CAST(jid AS BIGINT) AS VARCHAR), jid) AS job_id, title, company_name, location,
+      CAST(NULLIF(smin, '') AS DOUBLE) AS salary_min, CAST(NULLIF(smax, '') AS DOUBLE) AS salary_max,
+      description, CAST(strptime(dtext, '%d/%m/%Y') AS DATE) AS posted_date, job_url,
+      'jobboard_api' AS source,
+      row_number() OVER (PARTITION BY coalesce(CAST(TRY_CAST(jid AS BIGINT) AS VARCHAR), jid)
+                         ORDER BY requested_at DESC NULLS LAST, job_data) AS rn
+    FROM f) WHERE rn = 1)
+SELECT job_id, title, company_name, location, salary_min, salary_max, description, posted_date, job_url, source
+FROM stg ANTI JOIN inc USING (job_id)
+UNION ALL
+SELECT job_id, title, company_name, location, salary_min, salary_max, description, posted_date, job_url, source
+FROM inc"""
+
+EMPLOYER_IDENTITY_GROUPS = """
+WITH RECURSIVE pairs AS (
+  SELECT DISTINCT TRY_CAST(json_extract_string(job_data, '$.employerId') AS BIGINT) AS employer_id,
+         lower(trim(json_extract_string(job_data, '$.employerName'), ' ')) AS name_key
+  FROM raw_postings),
+p AS (SELECT * FROM pairs WHERE employer_id IS NOT NULL AND name_key IS NOT NULL),
+edges AS (SELECT DISTINCT a.employer_id AS src, b.employer_id AS dst FROM p a JOIN p b USING (name_key)),
+reach(src, dst) AS (SELECT src, dst FROM edges UNION SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src),
+g AS (SELECT src AS employer_id, min(dst) AS group_id FROM reach GROUP BY src),
+sizes AS (SELECT group_id, count(*)::BIGINT AS n_ids FROM g GROUP BY group_id),
+names AS (SELECT g.group_id, count(DISTINCT p.name_key)::BIGINT AS n_name_keys FROM p JOIN g USING (employer_id) GROUP BY 1)
+SELECT employer_id, group_id, n_ids, n_name_keys FROM g JOIN sizes USING (group_id) JOIN names USING (group_id)"""
+
+SKILL_GRAPH_COMPONENTS = f"""
+WITH RECURSIVE pairs AS (
+  SELECT skill_a, skill_b FROM ({SKILL_COOCCURRENCE}) WHERE n_jobs >= 20),
+nodes AS (SELECT DISTINCT skill_name FROM ({SKILL_DEMAND})),
+edges AS (SELECT skill_a AS src, skill_b AS dst FROM pairs UNION SELECT skill_b, skill_a FROM pairs
+          UNION SELECT skill_name, skill_name FROM nodes),
+reach(src, dst) AS (SELECT src, dst FROM edges UNION SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src),
+c AS (SELECT src AS skill_name, min(dst) AS component FROM reach GROUP BY src)
+SELECT skill_name, component, count(*) OVER (PARTITION BY component)::BIGINT AS component_size FROM c"""
+
 # Name of each job with a statement here, mapped to its SQL.
 BY_JOB = {
     "build_staging_jobs": STAGED_POSTINGS,
@@ -499,4 +554,7 @@ BY_JOB = {
     "stream_jobs_per_day": JOBS_PER_DAY,
     "stream_skill_demand": SKILL_DEMAND,
     "stream_request_failures": STREAM_REQUEST_FAILURES,
+    "staging_upsert": STAGING_UPSERT,
+    "employer_identity_groups": EMPLOYER_IDENTITY_GROUPS,
+    "skill_graph_components": SKILL_GRAPH_COMPONENTS,
 }
