@@ -59,8 +59,8 @@ def _better(a: tuple, b: tuple | None) -> bool:
     return da < db
 
 
-def _best_version(pdf: pd.DataFrame) -> tuple:
-    best = None
+def _best_version(pdf: pd.DataFrame, best: tuple | None = None) -> tuple | None:
+    """The preferred (ts, job_data) among a chunk's rows and ``best``."""
     for ts, jd in pdf[["ts", "job_data"]].drop_duplicates().itertuples(index=False):
         cand = (None if pd.isna(ts) else ts, jd)
         if _better(cand, best):
@@ -75,20 +75,23 @@ def raw_stream(spark: SparkSession, raw_path: str) -> DataFrame:
 
 def _day_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     (job_id,) = key
-    pdf = pd.concat(list(batches), ignore_index=True)
     current = state.get if state.exists else None
     cur_version = (current[0], current[1]) if current else None
-    best = _best_version(pdf)
-    if not _better(best, cur_version):
+    best, best_date = None, None
+    for pdf in batches:
+        chunk_best = _best_version(pdf, best)
+        if chunk_best != best:
+            best = chunk_best
+            date = pdf.loc[pdf["job_data"] == best[1], "posted_date"].iloc[0]
+            best_date = None if pd.isna(date) else date
+    if best is None or not _better(best, cur_version):
         return
-    row = pdf[(pdf["job_data"] == best[1])].iloc[0]
-    new_date = row["posted_date"]
     counted = 0 if job_id is None else 1
     out = []
     if current:
         out.append((current[2], -1, -counted))
-    out.append((None if pd.isna(new_date) else new_date, 1, counted))
-    state.update((best[0], best[1], None if pd.isna(new_date) else new_date))
+    out.append((best_date, 1, counted))
+    state.update((best[0], best[1], best_date))
     yield pd.DataFrame(out, columns=["posted_date", "d_rows", "d_count"])
 
 
@@ -121,15 +124,23 @@ def stream_jobs_per_day(spark: SparkSession, raw_path: str, work_dir: str) -> Da
 def _skill_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     (job_id,) = key
     if job_id is None:
+        for _ in batches:
+            pass
         return
-    pdf = pd.concat(list(batches), ignore_index=True)
     current = state.get if state.exists else None
     cur_version = (current[0], current[1]) if current else None
-    best = _best_version(pdf)
-    if not _better(best, cur_version):
+    best, skills = None, set()
+    for pdf in batches:
+        chunk_best = _best_version(pdf, best)
+        rows = pdf[(pdf["job_data"] == chunk_best[1])]
+        found = set(rows["skill_name"].dropna())
+        if chunk_best == best:
+            skills |= found
+        else:
+            best, skills = chunk_best, found
+    if best is None or not _better(best, cur_version):
         return
-    rows = pdf[pdf["job_data"] == best[1]]
-    new_skills = sorted(set(rows["skill_name"].dropna()))
+    new_skills = sorted(skills)
     old_skills = json.loads(current[2]) if current else []
     out = [(s, -1) for s in old_skills] + [(s, 1) for s in new_skills]
     state.update((best[0], best[1], json.dumps(new_skills)))
