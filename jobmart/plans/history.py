@@ -3,16 +3,19 @@
 Observations of a posting come from raw landings (timed by ``ingested_at``)
 and from captured listings (timed by the page's ``requested_at``). Each is
 read into the staged fields; consecutive observations of one posting are
-compared field by field, NULL equal to NULL.
+compared field by field, NULL equal to NULL. Sequences are processed in
+day chunks (see :mod:`jobmart.operators.sequences`) so a posting id with a
+very large number of observations does not land in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.payload import payload
 from jobmart.operators.dedup import top_one_per_key
+from jobmart.operators.sequences import numbered_starts, with_previous
 from jobmart.plans.ingest import API_SOURCE
 from jobmart.plans.staging import payload_rows, typed_fields
 from jobmart.schemas import STAGED_COLUMNS
@@ -41,37 +44,34 @@ def listing_observations(postings: DataFrame) -> DataFrame:
                             .select(*typed_fields(), "observed_at", "job_data"))
 
 
-def _changed(w: Window) -> list:
-    return [F.when(~F.col(c).eqNullSafe(F.lag(c).over(w)), F.lit(c)) for c in COMPARED_FIELDS]
+def _previous(observations: DataFrame) -> DataFrame:
+    return with_previous(observations, "job_id", "observed_at", "job_data", COMPARED_FIELDS)
+
+
+def _differs(c: str):
+    return ~F.col(c).eqNullSafe(F.col(f"prev_{c}"))
 
 
 def change_log(observations: DataFrame) -> DataFrame:
     """One row per observation whose fields differ from the previous one."""
-    w = Window.partitionBy("job_id").orderBy("observed_at", "job_data")
-    marked = observations.select(
-        "job_id", "observed_at",
-        F.lag("observed_at").over(w).alias("__prev"),
-        F.array_compact(F.array(*_changed(w))).alias("changed_fields"))
-    return (marked.where(F.col("__prev").isNotNull() & (F.size("changed_fields") > 0))
+    changed = F.array_compact(F.array(*[F.when(_differs(c), F.lit(c)) for c in COMPARED_FIELDS]))
+    marked = _previous(observations).select("job_id", "observed_at", "has_prev",
+                                            changed.alias("changed_fields"))
+    return (marked.where(F.col("has_prev") & (F.size("changed_fields") > 0))
                   .select(F.col("job_id").try_cast("bigint").alias("job_id"), "observed_at", "changed_fields"))
 
 
 def history_versions(observations: DataFrame) -> DataFrame:
     """Versions of each posting: runs of consecutive equal observations."""
-    w = Window.partitionBy("job_id").orderBy("observed_at", "job_data")
-    first = F.lag("observed_at").over(w).isNull()
-    changed = F.greatest(*[(~F.col(c).eqNullSafe(F.lag(c).over(w))).cast("int") for c in COMPARED_FIELDS])
-    flagged = observations.select(
-        "job_id", "observed_at", "job_data", "title", "location", "salary_max", "posted_date",
-        F.when(first, 1).otherwise(changed).alias("__new"))
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    numbered = flagged.withColumn("version_no", F.sum("__new").over(run).cast("int"))
-    starts = numbered.where(F.col("__new") == 1)
-    vw = Window.partitionBy("job_id").orderBy("version_no")
+    any_change = F.lit(False)
+    for c in COMPARED_FIELDS:
+        any_change = any_change | _differs(c)
+    flagged = _previous(observations).withColumn("__new", ~F.col("has_prev") | any_change)
+    starts = numbered_starts(flagged, "job_id", "observed_at", "job_data", "__new")
     return starts.select(
-        "job_id", "version_no",
+        "job_id", F.col("seq").alias("version_no"),
         F.col("observed_at").alias("valid_from"),
-        F.lead("observed_at").over(vw).alias("valid_to"),
+        F.col("next_observed_at").alias("valid_to"),
         "title", "location", "salary_max", "posted_date")
 
 
