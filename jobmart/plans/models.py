@@ -1,7 +1,7 @@
 """Learned models over staged postings, with Spark ML.
 
 ``salary_model`` predicts a posting's maximum salary from its title words,
-location and matched skills; ``skill_clusters`` groups postings into role
+place and matched skills with gradient-boosted trees; ``skill_clusters`` groups postings into role
 families by the skills they mention. Features are sparse vectors built by
 Spark ML transformers; training and scoring run on the executors.
 """
@@ -20,7 +20,12 @@ TRAIN_MIN, TRAIN_MAX = 15_000.0, 250_000.0
 
 
 def posting_features(jobs: DataFrame, bridge: DataFrame, terms: DataFrame) -> DataFrame:
-    """Staged postings with their matched skill names as an array."""
+    """Staged postings with their matched skill names as an array.
+
+    ``__location`` is the location as given (the baseline groups by it);
+    ``__place`` is the text before the first comma, trimmed and lower-cased,
+    which pools spellings of one place for the model.
+    """
     names = F.broadcast(terms.select("skill_id", "skill_name"))
     skills = (bridge.where(F.col("job_id").isNotNull()).join(names, "skill_id")
                     .groupBy("job_id").agg(F.collect_list("skill_name").alias("skills")))
@@ -29,19 +34,21 @@ def posting_features(jobs: DataFrame, bridge: DataFrame, terms: DataFrame) -> Da
                 .select("job_id", "title", "location", "salary_max",
                         F.coalesce("skills", F.array().cast("array<string>")).alias("skills"),
                         F.coalesce("title", F.lit("")).alias("__title"),
-                        F.coalesce("location", F.lit("(none)")).alias("__location")))
+                        F.coalesce("location", F.lit("(none)")).alias("__location"),
+                        F.coalesce(F.lower(F.trim(F.split("location", ",", 2).getItem(0))),
+                                   F.lit("(none)")).alias("__place")))
 
 
 def _salary_pipeline(seed: int) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="__title", outputCol="__words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
         HashingTF(inputCol="__words", outputCol="__title_vec", numFeatures=1 << 10),
-        StringIndexer(inputCol="__location", outputCol="__loc_idx", handleInvalid="keep"),
+        StringIndexer(inputCol="__place", outputCol="__loc_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["__loc_idx"], outputCols=["__loc_vec"], handleInvalid="keep"),
         CountVectorizer(inputCol="skills", outputCol="__skill_vec", binary=True),
         VectorAssembler(inputCols=["__title_vec", "__loc_vec", "__skill_vec"], outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="salary_max", lossType="absolute",
-                     maxIter=60, maxDepth=5, stepSize=0.2, seed=seed),
+                     maxIter=25, maxDepth=4, stepSize=0.2, seed=seed),
     ])
 
 
