@@ -10,6 +10,8 @@ extended, never copied or modified.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from jobmart.streaming import latest
 from jobmart.sinks.warehouse import Warehouse
 from jobmart.sources.tables import Inputs
 
+log = logging.getLogger(__name__)
+
 ACCEPTED_LOCATIONS = ("Remote", "Ashbury", "Kelmford")
 OPEN_AS_OF = "2025-06-29"
 STOPPED_RUN_ID = 202506271
@@ -434,7 +438,9 @@ def salary_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     bridge = wh.replace("staging", "stg_job_skills", staging.job_skills(jobs, i.skill_terms))
     model, metrics, predictions = models.salary_model(jobs, bridge, i.skill_terms)
     model.write().save(f"{wh.root}/models/salary_model")
-    wh.replace("analytics", "salary_model_metrics", metrics)
+    stored = wh.replace("analytics", "salary_model_metrics", metrics).first()
+    log.info("salary model held-out MAE %.1f vs location-mean baseline %.1f (ratio %.3f)",
+             stored.model_mae, stored.baseline_mae, stored.ratio)
     return wh.replace("analytics", "predicted_salaries", predictions)
 
 

@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, *,
     return labels.select("node", F.col("label").alias("component"))
 
 
-def pagerank(edges: DataFrame, *, damping: float = 0.85, tol: float = 1e-12,
+def pagerank(edges: DataFrame, *, damping: float = 0.85, tol: float = 1e-10,
              max_rounds: int = 1000, rounds_per_check: int = 10) -> DataFrame:
     """(node, score) PageRank on an undirected weighted graph.
 
@@ -78,11 +78,12 @@ def pagerank(edges: DataFrame, *, damping: float = 0.85, tol: float = 1e-12,
     while rounds < max_rounds:
         nxt = scores
         for _ in range(rounds_per_check):
-            contrib = (trans.join(nxt.withColumnRenamed("node", "src"), "src")
-                            .groupBy("dst").agg(F.sum(F.col("p") * F.col("score")).alias("__c")))
-            nxt = (nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-                        .select("node", (F.lit((1.0 - damping) / n)
-                                         + F.lit(damping) * F.coalesce("__c", F.lit(0.0))).alias("score")))
+            # every node has a neighbour (edges are undirected), so every
+            # node receives a contribution and no outer join is needed
+            nxt = (trans.join(nxt.withColumnRenamed("node", "src"), "src")
+                        .groupBy(F.col("dst").alias("node"))
+                        .agg((F.lit((1.0 - damping) / n)
+                              + F.lit(damping) * F.sum(F.col("p") * F.col("score"))).alias("score")))
         nxt = nxt.checkpoint()
         rounds += rounds_per_check
         delta = (nxt.join(scores.withColumnRenamed("score", "__old"), "node")

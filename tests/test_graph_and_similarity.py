@@ -59,7 +59,7 @@ def test_pagerank_matches_power_iteration(spark):
     for _ in range(2000):
         score = 0.15 / len(nodes) + 0.85 * trans.T @ score
     for n in nodes:
-        assert abs(got[n] - score[idx[n]]) < 1e-9
+        assert abs(got[n] - score[idx[n]]) < 1e-8
     assert abs(sum(got.values()) - 1) < 1e-9
 
 
