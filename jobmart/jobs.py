@@ -45,16 +45,21 @@ def _staged(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return staging.stage(_inputs(spark, tables_dir).raw_postings, **kw)
 
 
-def _bridge(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _bridge(spark: SparkSession, tables_dir: str, *, store: bool = False
+            ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Staged postings, their skill bridge and the dictionary.
 
-    Staging and the bridge are stored once and read back, so reports that
-    use them on several branches scan stored tables instead of re-parsing
-    the raw store and re-running the match on every branch.
+    With ``store`` staging and the bridge are written once and read back, so
+    reports that use them on several branches or in several actions scan
+    stored tables instead of re-parsing the raw store and re-running the
+    match each time. Single-pass reports keep them as one plan.
     """
     inputs = _inputs(spark, tables_dir)
+    jobs = staging.stage(inputs.raw_postings)
+    if not store:
+        return jobs, staging.job_skills(jobs, inputs.skill_terms), inputs.skill_terms
     wh = _warehouse(spark, inputs)
-    jobs = wh.replace("staging", "stg_jobs", staging.stage(inputs.raw_postings))
+    jobs = wh.replace("staging", "stg_jobs", jobs)
     bridge = wh.replace("staging", "stg_job_skills", staging.job_skills(jobs, inputs.skill_terms))
     return jobs, bridge, inputs.skill_terms
 
@@ -256,7 +261,7 @@ def skill_demand_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def skill_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.skill_cooccurrence(*_bridge(spark, tables_dir))
+    return analytics.skill_cooccurrence(*_bridge(spark, tables_dir, store=True))
 
 
 def skill_demand_by_search(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -411,12 +416,12 @@ def employer_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def skill_graph_components(spark: SparkSession, tables_dir: str, min_jobs: int = 20) -> DataFrame:
-    jobs, bridge, terms = _bridge(spark, tables_dir)
+    jobs, bridge, terms = _bridge(spark, tables_dir, store=True)
     return identity.skill_components(jobs, bridge, terms, min_jobs)
 
 
 def skill_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    jobs, bridge, terms = _bridge(spark, tables_dir)
+    jobs, bridge, terms = _bridge(spark, tables_dir, store=True)
     return identity.skill_rank(jobs, bridge, terms)
 
 
@@ -445,7 +450,7 @@ def salary_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def posting_skill_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.skill_clusters(*_bridge(spark, tables_dir))
+    return models.skill_clusters(*_bridge(spark, tables_dir, store=True))
 
 
 # ------------------------------------------------------------ streaming
