@@ -325,11 +325,17 @@ def run_quality_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ whole runs and storage
 
 def bootstrap_storage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the three layers and an empty raw table where absent."""
-    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
-    first = wh.bootstrap().collect()
-    second = wh.bootstrap()
-    return second.unionByName(spark.createDataFrame(first, second.schema).where(F.col("created")))
+    """Prepare storage around the existing raw store before a first run.
+
+    Creates the three layers where absent and leaves the existing raw table
+    (the given raw store) untouched; returns, per object, whether this call
+    created it and, for tables, their row count.
+    """
+    i = _inputs(spark, tables_dir)
+    wh = _warehouse(spark, i)
+    report = wh.bootstrap()
+    raw_rows = wh.read_raw().count()
+    return report.withColumn("row_count", F.when(F.col("kind") == "table", F.lit(raw_rows)).cast("bigint"))
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
