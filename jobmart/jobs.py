@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from jobmart.operators import marts
 from jobmart.operators import similarity
+from jobmart.operators.quality import retype_column
 from jobmart.plans import (analytics, captures, dictionary, history, identity, ingest, models,
                            refresh, staging)
 from jobmart.session import new_work_dir
@@ -188,7 +189,7 @@ def retype_staged_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _inputs(spark, tables_dir)
     wh = _warehouse(spark, i)
     staged = wh.replace("staging", "stg_jobs", staging.stage(i.raw_postings))
-    retyped = staged.withColumn("job_id", F.col("job_id").cast("bigint"))
+    retyped = retype_column(staged, "job_id", "bigint")
     return wh.replace("staging", "stg_jobs", retyped)
 
 

@@ -29,6 +29,17 @@ def captured_postings(discovery: DataFrame, pages: DataFrame, *, dedupe: bool =
     return explode_bodies(used_page_bodies(used, pages, dedupe=dedupe))
 
 
+def raw_envelope(postings: DataFrame, source: str = API_SOURCE, ingested_at=None) -> DataFrame:
+    """Postings (``job_id``, ``job_data``) in raw-store columns.
+
+    Adds the source label and the landing time (the query's local time
+    unless given). A posting without a key has already failed when its
+    ``job_id`` was read.
+    """
+    ts = F.localtimestamp() if ingested_at is None else F.lit(ingested_at).cast("timestamp_ntz")
+    return postings.select("job_id", F.lit(source).alias("source"), "job_data", ts.alias("ingested_at"))
+
+
 def landed_rows(postings: DataFrame, store_ids: DataFrame | None, *,
                 source: str = API_SOURCE, order: list[str] | None = None) -> DataFrame:
     """Rows that land: first version per new jobId, in raw-store columns.
@@ -39,8 +50,7 @@ def landed_rows(postings: DataFrame, store_ids: DataFrame | None, *,
     fresh = postings if store_ids is None else postings.join(
         store_ids.select("job_id"), "job_id", "left_anti")
     first = first_in_order(fresh, ["job_id"], order or LANDING_ORDER)
-    return first.select("job_id", F.lit(source).alias("source"), "job_data",
-                        F.localtimestamp().alias("ingested_at"))
+    return raw_envelope(first, source)
 
 
 def first_landing_keys(postings: DataFrame, store_ids: DataFrame | None) -> DataFrame:

@@ -99,3 +99,21 @@ def test_change_log_and_versions_match_a_direct_scan(spark, odd):
     for r in history.history_versions(obs).collect():
         got_versions[r.job_id] = max(got_versions.get(r.job_id, 0), r.version_no)
     assert got_versions == expected_versions
+
+
+def test_insert_if_absent_keeps_first_row_per_key(spark):
+    wh = Warehouse(spark, new_work_dir(spark, "wh"))
+    first = spark.createDataFrame([(1, "a", 2), (1, "b", 1), (2, "c", 1)], "k long, v string, arrival int")
+    added = refresh.insert_if_absent(wh, "staging", "t", first, ["k"], order_by=["arrival"])
+    assert sorted((r.k, r.v) for r in added.collect()) == [(1, "b"), (2, "c")]
+    again = spark.createDataFrame([(1, "z", 0), (3, "d", 1)], "k long, v string, arrival int")
+    refresh.insert_if_absent(wh, "staging", "t", again, ["k"], order_by=["arrival"])
+    assert sorted((r.k, r.v) for r in wh.read("staging", "t").collect()) == [(1, "b"), (2, "c"), (3, "d")]
+
+
+def test_retype_column_fails_on_a_bad_value(spark):
+    from jobmart.operators.quality import retype_column
+    ok = retype_column(spark.createDataFrame([("12",)], "id string"), "id", "bigint")
+    assert ok.first().id == 12
+    with pytest.raises(Exception):
+        retype_column(spark.createDataFrame([("x1",)], "id string"), "id", "bigint").collect()
