@@ -10,9 +10,9 @@ used once no lower page of its search attempt failed, and a lower page may
 still be on its way, so a page is landed as soon as every lower planned
 page has been seen with status 200; ``flush_pending_pages`` lands the
 pages left waiting on pages that never arrived once the input is complete.
-Every micro-batch writes its captured pages, landed rows and handled
-request ids under its own batch id (overwritten on replay), and reads the
-store without its own output, so a restart never lands a posting twice.
+Every micro-batch writes its page index, landed rows, handled request ids
+and pending pages under its own batch id (overwritten on replay), and reads
+the store without its own output, so a restart never lands a posting twice.
 """
 
 from __future__ import annotations
@@ -68,15 +68,24 @@ FLUSH_BATCH_BASE = 10**11
 
 
 class PageLander:
-    """Lands captured pages into a raw store folder, batch by batch."""
+    """Lands captured pages into a raw store folder, batch by batch.
+
+    Kept in the work folder: a narrow index of every page seen (no bodies),
+    the request ids already handled, the landed rows, and a batch-versioned
+    set of *pending* pages (bodies of usable pages still waiting on lower
+    pages). Bodies of handled or never-usable pages are not kept.
+    """
 
     HANDLED = "request_id long"
+    INDEX = ("request_id long, run_id long, keyword_ord long, page int, "
+             "requested_at timestamp_ntz, status int")
 
     def __init__(self, spark: SparkSession, discovery: DataFrame, store_seed: str | None, work_dir: str):
         self.spark = spark
         self.discovery = discovery
         self.store_seed = store_seed
-        self.captured = f"{work_dir}/captured_pages"
+        self.index = f"{work_dir}/seen_pages"
+        self.pending = f"{work_dir}/pending_pages"
         self.landed = f"{work_dir}/landed"
         self.handled = f"{work_dir}/handled_pages"
 
@@ -86,23 +95,22 @@ class PageLander:
             ids = ids.unionByName(self.spark.read.parquet(self.store_seed).select("job_id"))
         return ids
 
-    def _usable(self, pages: DataFrame, *, complete: bool) -> DataFrame:
-        """Used pages (cutoff rule) among the captured pages seen so far.
+    def _usable(self, index: DataFrame, *, complete: bool) -> DataFrame:
+        """Used pages (cutoff rule) among the pages seen so far.
 
         Unless the input is ``complete``, a page also needs every lower
         planned page of its attempt captured, so a later-arriving failure
         cannot invalidate it.
         """
         plan = page_plan(self.discovery)
-        index = (pages.select("request_id", *ATTEMPT, "page", "status", "requested_at")
-                      .dropDuplicates(["request_id"])
-                      .join(plan.select(*ATTEMPT, "page"), [*ATTEMPT, "page"], "left_semi"))
-        per_page = index.groupBy(*ATTEMPT, "page").agg(
+        seen = (index.dropDuplicates(["request_id"])
+                     .join(plan.select(*ATTEMPT, "page"), [*ATTEMPT, "page"], "left_semi"))
+        per_page = seen.groupBy(*ATTEMPT, "page").agg(
             F.max((F.col("status") != 200).cast("int")).alias("__failed"))
         stats = per_page.groupBy(*ATTEMPT).agg(
             F.min(F.when(F.col("__failed") == 1, F.col("page"))).alias("__first_failed"),
             F.collect_list(F.when(F.col("__failed") == 0, F.col("page"))).alias("__ok_pages"))
-        usable = index.join(stats, ATTEMPT).where(
+        usable = seen.join(stats, ATTEMPT).where(
             F.col("__first_failed").isNull() | (F.col("page") < F.col("__first_failed")))
         if not complete:
             # every lower page present with status 200: count of ok pages below p is p - 1
@@ -110,20 +118,27 @@ class PageLander:
             usable = usable.where(below == F.col("page") - 1)
         return usable.select("request_id", *ATTEMPT, "page", "status", "requested_at")
 
-    def land(self, pages: DataFrame, batch_id: int, *, complete: bool = False) -> None:
+    def _land(self, index: DataFrame, candidates: DataFrame, batch_id: int, *, complete: bool) -> None:
         handled = _read_dir(self.spark, self.handled, self.HANDLED, batch_id)
-        todo = (self._usable(pages, complete=complete)
-                .join(handled, "request_id", "left_anti"))
-        bodies = (todo.join(pages.select("request_id", "body").dropDuplicates(["request_id"]), "request_id")
+        todo = self._usable(index, complete=complete).join(handled, "request_id", "left_anti")
+        bodies = (todo.join(candidates.select("request_id", "body").dropDuplicates(["request_id"]), "request_id")
                       .withColumn("__status", F.col("status")))
-        postings = explode_bodies(bodies)
-        rows = landed_rows(postings, self._store_ids(batch_id))
+        rows = landed_rows(explode_bodies(bodies), self._store_ids(batch_id))
         rows.write.mode("overwrite").parquet(f"{self.landed}/b={batch_id:012d}")
         todo.select("request_id").write.mode("overwrite").parquet(f"{self.handled}/b={batch_id:012d}")
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.captured}/b={batch_id:012d}")
-        self.land(_read_dir(self.spark, self.captured, RESULT_PAGES), batch_id)
+        (batch.select("request_id", *ATTEMPT, "page", "requested_at", "status")
+              .write.mode("overwrite").parquet(f"{self.index}/b={batch_id:012d}"))
+        index = _read_dir(self.spark, self.index, self.INDEX)
+        earlier = read_latest(self.spark, self.pending, RESULT_PAGES, before=batch_id)
+        candidates = batch.select(*RESULT_PAGES.fieldNames()).unionByName(earlier)
+        self._land(index, candidates, batch_id, complete=False)
+        handled = _read_dir(self.spark, self.handled, self.HANDLED)
+        waiting = (candidates.dropDuplicates(["request_id"])
+                             .join(self._usable(index, complete=True).select("request_id"), "request_id", "left_semi")
+                             .join(handled, "request_id", "left_anti"))
+        waiting.write.mode("overwrite").parquet(version_path(self.pending, batch_id))
 
     def flush_pending_pages(self) -> None:
         """Land pages still waiting on lower pages that never arrived.
@@ -135,7 +150,9 @@ class PageLander:
         done = [int(b[2:]) for b in fs.children(self.spark, self.handled)
                 if b.startswith("b=") and int(b[2:]) >= FLUSH_BATCH_BASE]
         flush_id = max(done) + 1 if done else FLUSH_BATCH_BASE
-        self.land(_read_dir(self.spark, self.captured, RESULT_PAGES), flush_id, complete=True)
+        index = _read_dir(self.spark, self.index, self.INDEX)
+        pending = read_latest(self.spark, self.pending, RESULT_PAGES)
+        self._land(index, pending, flush_id, complete=True)
 
     def landed_rows(self) -> DataFrame:
         return _read_dir(self.spark, self.landed, RAW_POSTINGS)

@@ -76,3 +76,42 @@ def test_stream_land_pages_lands_the_batch_ids(spark, odd):
     again = stream_captures.stream_land_pages(spark, pages_dir, odd.search_discovery,
                                               odd.raw_postings_path, work)
     assert again.count() == len(landed)
+
+
+def test_stream_land_pages_with_out_of_order_pages(spark):
+    import datetime as dt
+    import json
+    import os
+    import time
+
+    import pyarrow as pa
+
+    from jobmart.schemas import RESULT_PAGES, SEARCH_DISCOVERY
+
+    t = dt.datetime(2025, 6, 24, 6, 0)
+
+    def page(rid, kw, n, status, ids):
+        body = json.dumps({"results": [{"jobId": i} for i in ids]}) if status == 200 else "busy"
+        return (rid, 1, kw, n, t, status, body)
+
+    # made-up captures: search 1 sees page 3 before page 1 and then a failed page 2;
+    # search 2's page 2 never arrives, so its page 3 can only land once the input is complete
+    arrivals = [[page(13, 1, 3, 200, [30, 31])], [page(11, 1, 1, 200, [10, 11]), page(21, 2, 1, 200, [20])],
+                [page(12, 1, 2, 500, [])], [page(23, 2, 3, 200, [22, 10])]]
+    folder = new_work_dir(spark, "pages").removeprefix("file:")
+    os.makedirs(folder)
+    names = [f.name for f in RESULT_PAGES.fields]
+    for i, rows in enumerate(arrivals):
+        cols = list(zip(*rows))
+        table = pa.table({n: list(c) for n, c in zip(names, cols)})
+        pq.write_table(table.cast(pa.schema([
+            ("request_id", pa.int64()), ("run_id", pa.int64()), ("keyword_ord", pa.int64()), ("page", pa.int32()),
+            ("requested_at", pa.timestamp("us")), ("status", pa.int32()), ("body", pa.string())])),
+            f"{folder}/part-{i:03d}.parquet")
+        time.sleep(0.05)
+    discovery = spark.createDataFrame([(1, 1, 1, "a", t, 200, '{"totalResults": 300}'),
+                                       (2, 1, 2, "b", t, 200, '{"totalResults": 300}')], SEARCH_DISCOVERY)
+    got = stream_captures.stream_land_pages(spark, folder, discovery, None, new_work_dir(spark, "stream"))
+    all_pages = spark.read.schema(RESULT_PAGES).parquet(folder)
+    batch = ingest.landed_rows(ingest.captured_postings(discovery, all_pages), None)
+    assert sorted(r.job_id for r in got.collect()) == sorted(r.job_id for r in batch.collect()) == [10, 11, 20, 22]
