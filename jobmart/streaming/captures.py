@@ -2,8 +2,8 @@
 
 ``stream_request_failures`` counts page requests per ten-minute window of
 request time. Every row counts however late it arrives, so no watermark
-drops data; repeated capture rows are removed by request id, and the
-window table is rewritten in full each micro-batch (complete mode).
+drops data; repeated capture rows are removed by request id against ids
+kept on disk, partitioned by window day, rather than in streaming state.
 
 ``stream_land_pages`` lands postings as pages arrive. A page may only be
 used once no lower page of its search attempt failed, and a lower page may
@@ -24,7 +24,7 @@ from jobmart.plans.captures import ATTEMPT, explode_bodies, page_plan
 from jobmart.plans.ingest import landed_rows
 from jobmart.schemas import RAW_POSTINGS, RESULT_PAGES
 from jobmart.sinks import fs
-from jobmart.streaming.common import file_stream, read_latest, run_to_end, version_path
+from jobmart.streaming.common import file_stream, merge_counts, read_latest, run_to_end, version_path
 
 WINDOW = "10 minutes"
 FAILURES = "window_start timestamp_ntz, n_requests long, n_failed long"
@@ -34,21 +34,46 @@ def pages_stream(spark: SparkSession, pages_path: str) -> DataFrame:
     return file_stream(spark, RESULT_PAGES, pages_path)
 
 
+SEEN_IDS = "request_id long, day date, b long"
+
+
 def stream_request_failures(spark: SparkSession, pages_path: str, work_dir: str,
                             window: str = WINDOW) -> DataFrame:
-    """(window_start, n_requests, n_failed) per tumbling window of request time."""
+    """(window_start, n_requests, n_failed) per tumbling window of request time.
+
+    Request ids already counted are kept on disk, partitioned by the day of
+    their window and by micro-batch, instead of in streaming state: a batch
+    reads only the days it touches, counts its requests not seen before,
+    and adds them to the batch-versioned window totals. Late rows count,
+    memory stays bounded, and a replayed batch ignores its own earlier
+    output, so nothing is counted twice.
+    """
     table = f"{work_dir}/request_failures"
-    rows = pages_stream(spark, pages_path).select(
-        "request_id", "status", F.window("requested_at", window).getField("start").alias("window_start"))
-    distinct = rows.dropDuplicates(["request_id", "window_start"])
-    counts = distinct.groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("n_requests"), F.count_if(F.col("status") != 200).alias("n_failed"))
+    seen_dir = f"{work_dir}/seen_requests"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.col("window_start").cast("timestamp_ntz"), "n_requests", "n_failed")
-              .write.mode("overwrite").parquet(version_path(table, batch_id)))
-
-    run_to_end(counts.writeStream.outputMode("complete").foreachBatch(sink), f"{work_dir}/checkpoint")
+        rows = (batch.select("request_id", "status",
+                             F.window("requested_at", window).getField("start")
+                              .cast("timestamp_ntz").alias("window_start"))
+                     .dropDuplicates(["request_id"])
+                     .withColumn("day", F.to_date("window_start")))
+        # the few distinct days of this batch, to read only those partitions of seen ids
+        days = [r.day for r in rows.select("day").distinct().collect()]
+        if fs.exists(spark, seen_dir) and days:
+            seen = (spark.read.parquet(seen_dir)
+                         .where(F.col("day").isin(days) & (F.col("b") != batch_id))
+                         .select("request_id"))
+            rows = rows.join(seen, "request_id", "left_anti")
+        rows = rows.cache()
+        (rows.select("request_id", "day", F.lit(batch_id).cast("long").alias("b"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("day", "b").parquet(seen_dir))
+        counts = rows.groupBy("window_start").agg(
+            F.count(F.lit(1)).alias("n_requests"), F.count_if(F.col("status") != 200).alias("n_failed"))
+        merge_counts(counts, batch_id, table, ["window_start"], ["n_requests", "n_failed"], FAILURES)
+        rows.unpersist()
+
+    run_to_end(pages_stream(spark, pages_path).writeStream.foreachBatch(sink), f"{work_dir}/checkpoint")
     return read_latest(spark, table, FAILURES)
 
 
