@@ -34,6 +34,22 @@ def term_matches(text: Column, name: Column) -> Column:
     return F.when(wildcard, like).otherwise(F.instr(text, name) > 0)
 
 
+def matched_names(text: Column, names: list[str]) -> Column:
+    """The names (of a small, already collected dictionary) that ``text`` mentions.
+
+    Each name becomes its own literal test, so wildcard patterns are
+    compiled once and the whole expression stays in generated code.
+    """
+    tests = []
+    for name in names:
+        if "_" in name or "%" in name:
+            hit = text.like(f"%{name}%")
+        else:
+            hit = F.instr(text, name) > 0
+        tests.append(F.when(hit, F.lit(name)))
+    return F.array_compact(F.array(*tests)) if tests else F.array().cast("array<string>")
+
+
 def match_skills(postings: DataFrame, terms: DataFrame, *,
                  max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:
     """(job_id, skill_id) for every posting and eligible term it mentions.

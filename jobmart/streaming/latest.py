@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from jobmart.functions.payload import search_text
-from jobmart.operators.matching import MAX_BROADCAST_TERMS, eligible_terms, term_matches
+from jobmart.operators.matching import eligible_terms, matched_names
 from jobmart.plans.staging import payload_rows, typed_fields
 from jobmart.schemas import RAW_POSTINGS
 from jobmart.streaming.common import file_stream, merge_counts, read_latest, run_to_end
@@ -39,6 +39,9 @@ VERSION_STATE = "ts string, job_data string, value string"
 DAY_DELTAS = "posted_date string, d_rows long, d_count long"
 SKILL_DELTAS = "skill_name string, delta long"
 
+# Largest dictionary embedded in the stream's expression.
+MAX_STREAM_TERMS = 2_000
+
 
 def _ts_key(col: str = "ingested_at"):
     """Landing time as sortable text (NULL stays NULL)."""
@@ -129,21 +132,18 @@ def _skill_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         return
     current = state.get if state.exists else None
     cur_version = (current[0], current[1]) if current else None
-    best, skills = None, set()
+    best, skills = None, []
     for pdf in batches:
         chunk_best = _best_version(pdf, best)
-        rows = pdf[(pdf["job_data"] == chunk_best[1])]
-        found = set(rows["skill_name"].dropna())
-        if chunk_best == best:
-            skills |= found
-        else:
-            best, skills = chunk_best, found
+        if chunk_best != best:
+            best = chunk_best
+            found = pdf.loc[pdf["job_data"] == best[1], "skills"].iloc[0]
+            skills = sorted(set(found)) if found is not None else []
     if best is None or not _better(best, cur_version):
         return
-    new_skills = sorted(skills)
     old_skills = json.loads(current[2]) if current else []
-    out = [(s, -1) for s in old_skills] + [(s, 1) for s in new_skills]
-    state.update((best[0], best[1], json.dumps(new_skills)))
+    out = [(s, -1) for s in old_skills] + [(s, 1) for s in skills]
+    state.update((best[0], best[1], json.dumps(skills)))
     if out:
         yield pd.DataFrame(out, columns=["skill_name", "delta"])
 
@@ -151,21 +151,24 @@ def _skill_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 def stream_skill_demand(spark: SparkSession, raw_path: str, terms: DataFrame, work_dir: str) -> DataFrame:
     """Postings per skill over the latest version of each posting.
 
-    The dictionary is a fixed input joined to the stream (broadcast after a
-    size check, as in batch matching); a posting whose newer version drops a
-    skill takes its count away.
+    The dictionary is a fixed input; after a size check its names are
+    matched per posting into one array, with the batch matching rules. A
+    posting whose newer version drops a skill takes its count away.
     """
     table = f"{work_dir}/skill_demand"
     typed = payload_rows(raw_stream(spark, raw_path)).select(
         *typed_fields(), _ts_key().alias("ts"), "job_data")
-    texts = typed.select("job_id", "ts", "job_data",
-                         search_text("title", "description").alias("__text"))
     eligible = eligible_terms(terms).select("skill_name")
     n_terms = eligible.count()
-    if n_terms > MAX_BROADCAST_TERMS:
-        raise ValueError(f"dictionary of {n_terms} terms is too large to broadcast to a stream")
-    tagged = texts.join(F.broadcast(eligible), term_matches(F.col("__text"), F.col("skill_name")), "left")
-    deltas = tagged.select("job_id", "ts", "job_data", "skill_name").groupBy("job_id").applyInPandasWithState(
+    if n_terms > MAX_STREAM_TERMS:
+        raise ValueError(f"dictionary of {n_terms} terms is too large to match inside a stream")
+    # the dictionary is small and its size checked, so it is embedded in the
+    # expression (as a broadcast would ship it) and each posting carries its
+    # matched names as one array instead of one row per match
+    names = sorted(r.skill_name for r in eligible.collect())
+    rows = typed.select("job_id", "ts", "job_data",
+                        matched_names(search_text("title", "description"), names).alias("skills"))
+    deltas = rows.groupBy("job_id").applyInPandasWithState(
         _skill_deltas, SKILL_DELTAS, VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
