@@ -6,11 +6,14 @@ lower-cased search text. ``_`` in a name stands for any one character and
 matched with ``LIKE``; every other name with a plain substring test. Names
 shorter than three characters never take part.
 
-The join is a theta join (substring containment), so there is no key to
-shuffle on. The dictionary is broadcast and each posting is tested against
-it where the posting already lives: the posting text never moves. The
-dictionary's size is counted before it is broadcast; a dictionary larger
-than ``max_broadcast_terms`` is split into chunks of at most that many
+Containment has no key to shuffle on, so each posting is tested where it
+already lives and its text never moves. The dictionary's size is counted
+first. Up to ``max_inline_terms`` names, each name becomes its own literal
+test in one generated expression that yields the posting's matched names
+(wildcard patterns compiled once), which are then joined to the broadcast
+dictionary for their ids. Larger dictionaries are broadcast and joined with
+the containment condition (a nested-loop join); beyond
+``max_broadcast_terms`` they are split into chunks of at most that many
 terms, each broadcast and joined in turn, and the results are unioned.
 """
 
@@ -20,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_TERM_LENGTH = 3
+MAX_INLINE_TERMS = 1_000
 MAX_BROADCAST_TERMS = 20_000
 
 
@@ -51,6 +55,7 @@ def matched_names(text: Column, names: list[str]) -> Column:
 
 
 def match_skills(postings: DataFrame, terms: DataFrame, *,
+                 max_inline_terms: int = MAX_INLINE_TERMS,
                  max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:
     """(job_id, skill_id) for every posting and eligible term it mentions.
 
@@ -61,6 +66,11 @@ def match_skills(postings: DataFrame, terms: DataFrame, *,
     texts = postings.select("job_id", F.col("search_text").alias("__text"))
     eligible = eligible_terms(terms).select("skill_id", "skill_name")
     n_terms = eligible.count()
+    if n_terms <= max_inline_terms:
+        names = sorted({r.skill_name for r in eligible.select("skill_name").collect()})
+        ids = F.broadcast(eligible.withColumnRenamed("skill_name", "__name"))
+        return (texts.select("job_id", F.explode(matched_names(F.col("__text"), names)).alias("__name"))
+                     .join(ids, "__name").select("job_id", "skill_id"))
     cond = term_matches(F.col("__text"), F.col("skill_name"))
     if n_terms <= max_broadcast_terms:
         return (texts.join(F.broadcast(eligible), cond, "inner")

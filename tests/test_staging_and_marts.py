@@ -98,24 +98,30 @@ def test_wildcard_and_case_rules(spark):
         "job_id string, search_text string")
     terms = spark.createDataFrame([(1, "data_ops"), (2, "Vexa"), (3, "a%s"), (4, "x")],
                                   "skill_id bigint, skill_name string")
-    got = _rows(match_skills(texts, terms), "job_id", "skill_id")
-    assert got == [("a", 1), ("a", 3), ("b", 1), ("b", 3)]
+    for inline in (1000, 0):
+        got = _rows(match_skills(texts, terms, max_inline_terms=inline), "job_id", "skill_id")
+        assert got == [("a", 1), ("a", 3), ("b", 1), ("b", 3)]
 
 
 def test_chunked_dictionary_gives_the_same_bridge(raw, terms):
     jobs = staging.stage(raw)
     texts = jobs.select("job_id", F.lower(F.concat_ws(" ", F.coalesce("title", F.lit("")),
                                                       F.coalesce("description", F.lit("")))).alias("search_text"))
-    whole = _rows(match_skills(texts, terms), "job_id", "skill_id")
-    chunked = _rows(match_skills(texts, terms, max_broadcast_terms=3), "job_id", "skill_id")
-    assert whole == chunked and whole
+    inline = _rows(match_skills(texts, terms), "job_id", "skill_id")
+    broadcast = _rows(match_skills(texts, terms, max_inline_terms=0), "job_id", "skill_id")
+    chunked = _rows(match_skills(texts, terms, max_inline_terms=0, max_broadcast_terms=3), "job_id", "skill_id")
+    assert inline == broadcast == chunked and inline
 
 
-def test_matching_plan_broadcasts_the_dictionary(raw, terms):
-    plan = staging.job_skills(staging.stage(raw), terms)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastNestedLoopJoin" in plan
-    assert "CartesianProduct" not in plan
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+def test_matching_plans_never_shuffle_text_or_use_python(raw, terms):
+    jobs = staging.stage(raw)
+    texts = jobs.select("job_id", F.lower(F.coalesce("description", F.lit(""))).alias("search_text"))
+    for df, join in ((match_skills(texts, terms), "BroadcastHashJoin"),
+                     (match_skills(texts, terms, max_inline_terms=0), "BroadcastNestedLoopJoin")):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert join in plan
+        assert "CartesianProduct" not in plan
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_strict_staging_fails_on_unreadable_values(spark):
