@@ -93,13 +93,17 @@ def stage_with_extras(raw: DataFrame, *, keep: str = "latest", strict: bool = Tr
     One row per key is picked on (key, landing time, payload) alone; the
     kept rows are then parsed in full.
     """
-    keyed = keyed_rows(raw, strict=strict)
+    keyed = keyed_rows(raw, strict=strict).withColumnRenamed("job_id", "__key")
     pick = latest_per_key if keep == "latest" else first_per_key
-    kept = pick(keyed, ["job_id"], "ingested_at", "job_data")
-    parsed = kept.select("job_id", "source", "raw_job_id", "job_data", "ingested_at",
+    kept = pick(keyed, ["__key"], "ingested_at", "job_data")
+    # The public key is read again from the kept payload rather than taken
+    # from the partition key: a later filter on job_id (a join's null check,
+    # say) then depends on the payload, stays above the window and touches
+    # only kept rows instead of being pushed into the scan of the raw store.
+    parsed = kept.select("source", "raw_job_id", "job_data", "ingested_at",
                          payload("job_data").alias("p"))
     return parsed.select(
-        "job_id", *typed_fields(strict=strict)[1:],
+        *typed_fields(strict=strict),
         "source", "raw_job_id", "job_data", "ingested_at",
         parse_day_first(F.col("p").getField("expirationDate"), strict=False).alias("expiration_date"),
         F.col("p").getField("employerId").try_cast("bigint").alias("employer_id"),
