@@ -131,11 +131,11 @@ def legacy_stage(raw: DataFrame) -> DataFrame:
     Whole-number salaries (halves to even), an expiry date, no source. A
     posting without ``jobId`` fails, as does an unreadable salary or date.
     """
-    keyed = keyed_rows(raw, require_key=True, check_expiration=True)
-    kept = latest_per_key(keyed, ["job_id"], "ingested_at", "job_data")
+    keyed = keyed_rows(raw, require_key=True, check_expiration=True).withColumnRenamed("job_id", "__key")
+    kept = latest_per_key(keyed, ["__key"], "ingested_at", "job_data")
     p = F.col("p")
-    return kept.select("job_id", payload("job_data").alias("p")).select(
-        "job_id",
+    return kept.select(payload("job_data").alias("p")).select(
+        job_key_text(p.getField("jobId")).alias("job_id"),
         p.getField("jobTitle").alias("title"),
         p.getField("employerName").alias("company_name"),
         p.getField("locationName").alias("location"),
