@@ -88,13 +88,17 @@ def segments(text: bytes) -> tuple[np.ndarray, ...]:
 
 def common_extension(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """How many bytes from ``a`` and from ``b`` on are equal, up to a window."""
-    low, high = np.zeros(len(a), np.int64), np.full(len(a), WINDOW, np.int64)
-    for _ in range(WINDOW.bit_length()):
+    shared = np.full(len(a), WINDOW, np.int64)
+    differ = np.flatnonzero(hashes.of(a, WINDOW) != hashes.of(b, WINDOW))
+    a, b = a[differ], b[differ]
+    low, high = np.zeros(len(a), np.int64), np.full(len(a), WINDOW - 1, np.int64)
+    for _ in range(WINDOW.bit_length() if len(a) else 0):
         middle = (low + high + 1) // 2
         same = hashes.of(a, middle) == hashes.of(b, middle)
         low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
         high = np.maximum(low, high)
-    return low
+    shared[differ] = low
+    return shared
 
 
 def sort_suffixes(data: np.ndarray, hashes: PrefixHashes, suffix: np.ndarray, group: np.ndarray) -> np.ndarray:
@@ -138,7 +142,15 @@ def repeated_windows(contents: list[bytes], group: np.ndarray) -> list[np.ndarra
     equal = names[order[1:]] == names[order[:-1]]
     again = np.zeros(len(names), bool)
     again[order[1:][equal]] = again[order[:-1][equal]] = True
-    ordered, in_group = sort_suffixes(data, hashes, suffix[again], of_group[again]), of_group[again]
+    # the mergesort starts from groups of suffixes with the same first 8 bytes
+    suffix, of_group = suffix[again], of_group[again]
+    first = np.zeros(len(suffix), np.uint64)
+    for k in range(8):
+        first = first << np.uint64(8) | data[suffix + k]
+    order = np.lexsort((first, of_group))
+    changed = (np.diff(of_group[order]) != 0) | (first[order[1:]] != first[order[:-1]])
+    in_group = np.cumsum(np.r_[False, changed])[:len(order)]
+    ordered = sort_suffixes(data, hashes, suffix[order], in_group)
     a, b = ordered[:-1], ordered[1:]
     near = np.flatnonzero((in_group[1:] == in_group[:-1]) & (hashes.of(a, WINDOW) == hashes.of(b, WINDOW)))
     found = np.zeros(len(data), bool)

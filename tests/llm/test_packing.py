@@ -47,7 +47,8 @@ def test_odd_documents(odd, odd_rows):
 
 
 def test_words_with_marks(spark):
-    texts = ["It's done. They're here, we'll see... <|endoftext|> <|ENDOFTEXT|> X.Y., a., É. 12.5, 3. é", "... , . .,",
+    texts = ["It's done. They're here, we'll see... <|endoftext|> <|ENDOFTEXT|> X.Y., a., É. 12.5, 3. é",
+             "... , . .,",
              "Ündeŕ. don't. À. \x1c x\x85y z.", "a.b.c. 's. 's 'S. Σ. ΑΣ. İ. İstanbul,"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     check(packing.pack(df, PATH).collect(), dict(enumerate(texts)))

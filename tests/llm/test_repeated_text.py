@@ -51,7 +51,8 @@ def passages(n: int) -> list[tuple[int, str]]:
                 words[rng.randrange(len(words))] = f"new{k}"
             parts += [" ".join(words[rng.randint(0, 9):]), prose(rng.randint(0, 10**6), rng.randint(0, 5))]
         rows.append((k, " ".join(parts)))
-    return rows + [(n, "ab" * 400), (n + 1, "ab" * 150), (n + 2, "é" * 99), (n + 3, "é" * 101), (n + 4, shared[0][:200])]
+    odd = ["ab" * 400, "ab" * 150, "é" * 99, "é" * 101, shared[0][:200]]
+    return rows + [(n + k, text) for k, text in enumerate(odd)]
 
 
 @pytest.mark.parametrize(("most", "longest"), [(20_000, 100_000), (3, 100)])
