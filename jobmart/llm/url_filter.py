@@ -88,13 +88,17 @@ def log_ratios(counts: dict[str, dict[int, int]]) -> list[float]:
 
 
 def best_limit(bins: list[tuple[float, int, int]]) -> float:
-    """The score from which on accepting errs least, as a share of each label; bins: (score, accepted, rejected)."""
+    """The score from which on accepting errs least, as a share of each label; bins: (score, accepted, rejected).
+
+    It lies halfway between the scores on both sides of it.
+    """
     accepted, rejected = (max(1, sum(b[k] for b in bins)) for k in (1, 2))
-    error, best = 1.0, (1.0, -math.inf)  # accepting all errs on all rejected
+    error, least, below, limit = 1.0, math.inf, -math.inf, -math.inf  # accepting all errs on all rejected
     for score, good, bad in sorted(bins):
-        best = min(best, (error, score), key=lambda x: x[0])
-        error += good / accepted - bad / rejected
-    return best[1]
+        if error < least:
+            least, limit = error, (below + score) / 2
+        error, below = error + good / accepted - bad / rejected, score
+    return limit
 
 
 def filter_urls(urls: DataFrame, *, id_col: str = "page_id", url_col: str = "url", rules: tuple = RULES) -> DataFrame:
@@ -126,7 +130,7 @@ def filter_urls(urls: DataFrame, *, id_col: str = "page_id", url_col: str = "url
     limit = best_limit([tuple(b) for b in bins.collect()])
     return (rows.select("*", score.alias("score"))
                 .select(F.col("id").alias(id_col), "host", "path", "rule", "score", F.coalesce(
-                    "label", F.when(F.round("score", 2) >= limit, "allow").otherwise("block")).alias("verdict")))
+                    "label", F.when(F.col("score") >= limit, "allow").otherwise("block")).alias("verdict")))
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
