@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -63,13 +64,16 @@ class Items:
         return total * known
 
     def read(self, text: bytes) -> np.ndarray:
-        return np.array([self.number.get(w, 0) for w in plain_words(text)], np.int64)
+        words = plain_words(text)
+        return np.fromiter(map(self.number.get, words, repeat(0)), np.int64, len(words))
 
     def found(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(place, seed) of the wanted seeds in a document."""
         seeds = self.seeds(words)
         at = np.flatnonzero(seeds)
-        at = at[np.isin(seeds[at], self.wanted)]
+        if len(at) and len(self.wanted):
+            place = np.searchsorted(self.wanted, seeds[at])
+            at = at[self.wanted[np.minimum(place, len(self.wanted) - 1)] == seeds[at]]
         return at, seeds[at]
 
     def keep_rare(self, documents: dict[int, int]) -> None:

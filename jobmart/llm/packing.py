@@ -11,10 +11,12 @@ a small share.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +31,9 @@ END_ID = 1
 #: Pieces that are packed together.
 GROUP = 50_000
 #: Words whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
+#: Latin letters that stay single letters in lower case and normal form.
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
 PIECE = ("start", "length", "ids_crc32", "doc_tokens")
 
 
@@ -45,21 +49,40 @@ class WordIds:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a run of letters
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def learn(self, words: set[bytes]) -> None:
-        new = [w for w in words if w not in self.known]
+        new = words - self.known.keys()
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
-            new = list(words)
-        # a full stop or comma after a letter is a token of its own
-        stems = {w: w[:-1] if w[-1:] in b".," and w[-2:-1].isalpha() else w for w in new}
-        lowered = {w: s.lower() if s.isalpha() else s for w, s in stems.items()}
-        open_ = list({s for s in lowered.values() if s not in self.known} | {b".", b","})
-        for word, encoding in zip(open_, self.tokenizer.encode_batch_fast(
-                [w.decode(errors="replace") for w in open_], add_special_tokens=False)):
-            self.known[word] = b"".join(i.to_bytes(4, "little") for i in encoding.ids)
+            new = words
+        plain, others, marked = set(), [], []
         for word in new:
-            self.known[word] = self.known[lowered[word]] + (self.known[word[-1:]] if stems[word] != word else b"")
+            # a full stop or comma after a letter is a token of its own
+            stem = word[:-1] if word[-1:] in b".," and word[-2:-1].isalpha() else word
+            if stem.isalpha() or LETTERS.fullmatch(stem.decode(errors="replace")):
+                plain.add(stem)
+                marked += [word] if stem != word else []
+            else:
+                others.append(word)
+        plain = [w for w in plain if w not in self.known]
+        if plain:  # runs of letters are tokenized together, and told apart by the ids that end them
+            ids = np.array(self._ids([b" ".join(plain)])[0], "<u4")
+            stops = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+            data = ids.tobytes()
+            for word, start, stop in zip(plain, [0, *stops], stops):
+                self.known[word] = data[start:stop]
+        others += [b".", b","]
+        for word, ids in zip(others, self._ids(others)):
+            self.known[word] = np.array(ids, "<u4").tobytes()
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
+
+    def _ids(self, texts: list[bytes]) -> list[list[int]]:
+        found = self.tokenizer.encode_batch_fast([t.decode(errors="replace") for t in texts], add_special_tokens=False)
+        return [encoding.ids for encoding in found]
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         split = [text.split() for text in texts]

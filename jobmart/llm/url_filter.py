@@ -53,7 +53,8 @@ def trigrams() -> tuple[Column, Column]:
     """Codes of the characters of ``host`` and ``path``, after two that stand for the start; and, from the column
     ``codes``, each character with the two before it as one number below SYMBOLS ** 3."""
     characters = F.array_remove(F.split(F.lower(F.concat("host", "path")), ""), "")
-    codes = F.concat(F.array(F.lit(START), F.lit(START)), F.transform(characters, lambda c: F.instr(F.lit(ALPHABET), c)))
+    codes = F.concat(F.array(F.lit(START), F.lit(START)),
+                     F.transform(characters, lambda c: F.instr(F.lit(ALPHABET), c)))
     place = F.sequence(F.lit(0), F.size("codes") - 3)
     return codes, F.when(F.size("codes") > 2, F.transform(
         place, lambda i: (F.get("codes", i) * SYMBOLS + F.get("codes", i + 1)) * SYMBOLS + F.get("codes", i + 2)))
