@@ -13,6 +13,9 @@ from jobmart.schemas import DISCOVERY_BODY, PAGE_BODY, PAYLOAD, PAYLOAD_KEYS
 
 # Day-first dates with one or two digit day and month: 2/3/2025 and 02/03/2025.
 DAY_FIRST = "d/M/yyyy"
+DATE_TEXT = r"^\s*[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\s*$"
+# Plain and exponent notation; no hexadecimal, no type suffix (500d), no NaN or Infinity.
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -52,17 +55,31 @@ def job_key_long(payload_job_id: Column | str, *, required: bool = True) -> Colu
 def parse_salary(text: Column | str, *, strict: bool = True) -> Column:
     """A salary from a JSON number or numeric string; '' reads as NULL.
 
-    Strict parsing fails the job on anything else (ANSI cast); lenient
-    parsing turns it into NULL.
+    Strict parsing fails the job on anything else; lenient parsing turns it
+    into NULL.
     """
     value = F.nullif(_col(text), F.lit(""))
-    return value.cast("double") if strict else value.try_cast("double")
+    number = F.when(value.rlike(NUMBER_TEXT), value.try_cast("double"))
+    return _or_fail(value, number, "unreadable salary: ") if strict else number
+
+
+def _or_fail(text: Column, value: Column, message: str) -> Column:
+    return F.when(text.isNotNull() & value.isNull(), F.raise_error(F.concat(F.lit(message), text))).otherwise(value)
+
+
+def unreadable_salary(text: Column) -> Column:
+    return text.isNotNull() & (text != "") & parse_salary(text, strict=False).isNull()
+
+
+def unreadable_date(text: Column) -> Column:
+    return text.isNotNull() & parse_day_first(text, strict=False).isNull()
 
 
 def parse_day_first(text: Column | str, *, strict: bool = True) -> Column:
     """A day-first date; strict parsing fails on an invalid date."""
     c = _col(text)
-    return F.to_date(c, DAY_FIRST) if strict else F.try_to_date(c, DAY_FIRST)
+    day = F.when(c.rlike(DATE_TEXT), F.try_to_date(F.trim(c), DAY_FIRST))
+    return _or_fail(c, day, "unreadable date: ") if strict else day
 
 
 def whole_salary(value: Column | str) -> Column:
@@ -88,7 +105,10 @@ def page_body(body: Column | str, status: Column | str = "status") -> Column:
     plain-text bodies) are never parsed, even when Catalyst evaluates a
     predicate derived from this expression early, below a join.
     """
-    return F.when(_col(status) == 200, F.from_json(_col(body), PAGE_BODY, {"mode": "FAILFAST"}))
+    text = _col(body)
+    blank = F.raise_error(F.lit("blank body of a successful page"))
+    parsed = F.when(text.rlike(r"^\s*$"), blank).otherwise(F.from_json(text, PAGE_BODY, {"mode": "FAILFAST"}))
+    return F.when(_col(status) == 200, parsed)
 
 
 def discovery_total(body: Column | str, status: Column | str = "status") -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.operators import marts
-from jobmart.operators import similarity
+from jobmart.operators import quality, similarity
 from jobmart.operators.quality import retype_column
 from jobmart.plans import (analytics, captures, dictionary, history, identity, ingest, models,
                            refresh, staging)
@@ -29,6 +29,7 @@ from jobmart.sources.tables import Inputs
 log = logging.getLogger(__name__)
 
 ACCEPTED_LOCATIONS = ("Remote", "Ashbury", "Kelmford")
+REQUIRED_COLUMNS = ("job_id", "title", "company_name", "location", "description", "posted_date")
 OPEN_AS_OF = "2025-06-29"
 STOPPED_RUN_ID = 202506271
 RESTART_RUN_ID = 202506272
@@ -153,6 +154,8 @@ def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _inputs(spark, tables_dir)
     wh = _warehouse(spark, i)
     wh.bootstrap()
+    earlier = ingest.captured_postings(i.search_discovery, i.result_pages).where(F.col("run_id") <= STOPPED_RUN_ID)
+    wh.append("raw", "raw_postings", ingest.landed_rows(earlier, wh.read_raw()))
     rows = ingest.restart_landing(i.search_discovery, i.result_pages, wh.read_raw(),
                                   STOPPED_RUN_ID, RESTART_RUN_ID)
     return wh.append("raw", "raw_postings", rows)
@@ -204,7 +207,8 @@ def build_job_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def skill_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs, bridge, terms = _bridge(spark, tables_dir)
-    return marts.skill_demand(bridge, terms)
+    wh = _warehouse(spark, _inputs(spark, tables_dir))
+    return wh.replace("analytics", "skill_demand", marts.skill_demand(bridge, terms))
 
 
 def skill_demand_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,7 +218,8 @@ def skill_demand_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def salary_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.salary_by_location(_staged(spark, tables_dir))
+    wh = _warehouse(spark, _inputs(spark, tables_dir))
+    return wh.replace("analytics", "salary_by_location", marts.salary_by_location(_staged(spark, tables_dir)))
 
 
 def salary_by_location_first_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,7 +227,22 @@ def salary_by_location_first_wins(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def jobs_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.jobs_per_day(_staged(spark, tables_dir))
+    wh = _warehouse(spark, _inputs(spark, tables_dir))
+    return wh.replace("analytics", "jobs_per_day", marts.jobs_per_day(_staged(spark, tables_dir)))
+
+
+def salary_by_place_annual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.salary_by_place_annual(_staged(spark, tables_dir))
+
+
+def skill_demand_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Week-over-week change of each skill's share of postings."""
+    return analytics.skill_demand_trend(*_bridge(spark, tables_dir, store=True))
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged postings that lack a value in a column that must be filled."""
+    return quality.check_not_null(_staged(spark, tables_dir), REQUIRED_COLUMNS, "job_id")
 
 
 def jobs_per_day_rolling_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -482,4 +502,5 @@ def stream_request_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_land_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _inputs(spark, tables_dir)
     return stream_captures.stream_land_pages(spark, i.result_pages_path, i.search_discovery,
-                                             i.raw_postings_path, new_work_dir(spark, "stream-land-pages"))
+                                             i.raw_postings_path, new_work_dir(spark, "stream-land-pages"),
+                                             complete=True)

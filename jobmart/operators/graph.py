@@ -19,8 +19,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, *,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """(node, component) where component is the smallest node of its component.
 
     ``edges`` has columns ``src`` and ``dst`` of one orderable type; ``nodes``
@@ -34,7 +33,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, *,
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select("node"))
     labels = all_nodes.distinct().select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         nb = (e.join(labels.withColumnRenamed("node", "dst"), "dst")
                .groupBy("src").agg(F.min("label").alias("__nb")))
         lowered = (labels.join(nb.withColumnRenamed("src", "node"), "node", "left")
@@ -46,10 +46,6 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, *,
         changed = (jumped.join(labels.withColumnRenamed("label", "__old"), "node")
                          .where(F.col("label") != F.col("__old")).limit(1).count())
         labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return labels.select("node", F.col("label").alias("component"))
 
 
@@ -91,5 +87,7 @@ def pagerank(edges: DataFrame, *, damping: float = 0.85, tol: float = 1e-10,
         scores = nxt
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"scores still change after {max_rounds} rounds")
     total = scores.agg(F.sum("score")).first()[0]
     return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))

@@ -34,7 +34,7 @@ def eligible_terms(terms: DataFrame, min_length: int = MIN_TERM_LENGTH) -> DataF
 
 def term_matches(text: Column, name: Column) -> Column:
     wildcard = name.contains("_") | name.contains("%")
-    like = F.expr("__text LIKE concat('%', skill_name, '%')")
+    like = F.expr(r"__text LIKE concat('%', replace(skill_name, '\\', '\\\\'), '%')")
     return F.when(wildcard, like).otherwise(F.instr(text, name) > 0)
 
 
@@ -47,7 +47,7 @@ def matched_names(text: Column, names: list[str]) -> Column:
     tests = []
     for name in names:
         if "_" in name or "%" in name:
-            hit = text.like(f"%{name}%")
+            hit = text.like("%" + name.replace("\\", "\\\\") + "%")
         else:
             hit = F.instr(text, name) > 0
         tests.append(F.when(hit, F.lit(name)))

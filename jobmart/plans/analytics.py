@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.functions.payload import monday_of, parse_day_first, payload, run_date
+from jobmart.functions.payload import (monday_of, parse_day_first, payload, run_date, unreadable_date,
+                                       unreadable_salary)
 from jobmart.plans.staging import payload_rows
 
 
@@ -99,14 +100,8 @@ def quarantine(raw: DataFrame) -> DataFrame:
     key_text = p.getField("jobId")
     key_ok = key_text.rlike("^-?[0-9]+$") & key_text.try_cast("bigint").isNotNull()
 
-    def bad_salary(c):
-        text = p.getField(c)
-        return text.isNotNull() & (text != "") & text.try_cast("double").isNull()
-
-    def bad_date(c):
-        text = p.getField(c)
-        return text.isNotNull() & parse_day_first(text, strict=False).isNull()
-
+    bad_salary = lambda name: unreadable_salary(p.getField(name))
+    bad_date = lambda name: unreadable_date(p.getField(name))
     reason = (F.when(F.col("__keys").isNull(), "not_json")
                .when(~key_ok | key_text.isNull(), "no_job_id")
                .when(key_text.try_cast("bigint") != F.col("job_id"), "key_mismatch")
@@ -179,7 +174,7 @@ def top_employers_per_location(jobs: DataFrame, top: int = 5) -> DataFrame:
 
 def jobs_with_skills(jobs: DataFrame, bridge: DataFrame, terms: DataFrame) -> DataFrame:
     """Staged postings joined to the names of the skills they mention."""
-    names = F.broadcast(terms.select("skill_id", "skill_name"))
+    names = terms.select("skill_id", "skill_name")
     return (bridge.where(F.col("job_id").isNotNull())
                   .join(names, "skill_id")
                   .join(jobs, "job_id"))
@@ -247,7 +242,7 @@ def skill_pairs(jobs: DataFrame, bridge: DataFrame, terms: DataFrame) -> DataFra
 
 def skill_cooccurrence(jobs: DataFrame, bridge: DataFrame, terms: DataFrame) -> DataFrame:
     """Skill pairs with their joint count and lift."""
-    n_total = jobs.where(F.col("job_id").isNotNull()).count()
+    n_total = jobs.count()
     per_skill = (jobs_with_skills(jobs.select("job_id"), bridge, terms)
                  .groupBy("skill_name").agg(F.count(F.lit(1)).alias("__n_skill")))
     pairs = skill_pairs(jobs, bridge, terms)
@@ -258,6 +253,30 @@ def skill_cooccurrence(jobs: DataFrame, bridge: DataFrame, terms: DataFrame) ->
                          (F.col("n_jobs") * F.lit(n_total) / (F.col("__n_a") * F.col("__n_b"))).alias("lift")))
 
 
+def skill_demand_trend(jobs: DataFrame, bridge: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each skill's share of postings per week and its change from the week before.
+
+    Every skill has a row in every week with postings, so one that nobody asks for falls to 0.
+    """
+    weekly = skill_demand_weekly(jobs, bridge, terms).select("week_start", "skill_name", "share")
+    dated = jobs.where(F.col("posted_date").isNotNull()).select(monday_of("posted_date").alias("week"))
+    weeks = F.array(*(F.lit(r["week"]) for r in dated.distinct().collect())).cast("array<date>")  # calendar weeks
+    grid = weekly.select("skill_name").distinct().select("skill_name", F.explode(weeks).alias("week_start"))
+    shares = grid.join(weekly, ["week_start", "skill_name"], "left").select(
+        "week_start", "skill_name", F.coalesce("share", F.lit(0.0)).alias("share"))
+    w = Window.partitionBy("skill_name").orderBy("week_start")
+    follows = F.lag("week_start").over(w) == F.date_sub("week_start", 7)
+    return shares.withColumn("change", F.when(follows, F.col("share") - F.lag("share").over(w)))
+
+
+def salary_by_place_annual(jobs: DataFrame, least: float = 2000) -> DataFrame:
+    """Mean annual maximum salary per place, whatever its spelling; day rates and zeros don't count."""
+    place = F.regexp_replace(F.lower(F.split("location", ",").getItem(0)), r"(?U)^\s+|\s+$", "")
+    annual = F.when(F.col("salary_max") >= least, F.col("salary_max"))
+    return jobs.groupBy(place.alias("place")).agg(
+        F.count(annual).alias("n_salaried"), F.bround(F.avg(annual)).cast("int").alias("avg_salary"))
+
+
 def jobs_per_day_rolling(daily: DataFrame, days: int = 7) -> DataFrame:
     """Every calendar day between the first and last posting date, with the
     day's count and the sum and mean over it and the ``days - 1`` before.

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (CountVectorizer, HashingTF, OneHotEncoder, RegexTokenizer,
-                                StringIndexer, VectorAssembler)
+from pyspark.ml.feature import (CountVectorizer, HashingTF, RegexTokenizer,
+                                VectorAssembler)
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,25 +26,23 @@ def posting_features(jobs: DataFrame, bridge: DataFrame, terms: DataFrame) -> Da
     ``__place`` is the text before the first comma, trimmed and lower-cased,
     which pools spellings of one place for the model.
     """
-    names = F.broadcast(terms.select("skill_id", "skill_name"))
+    names = terms.select("skill_id", "skill_name")
     skills = (bridge.where(F.col("job_id").isNotNull()).join(names, "skill_id")
                     .groupBy("job_id").agg(F.collect_list("skill_name").alias("skills")))
-    return (jobs.where(F.col("job_id").isNotNull())
-                .join(skills, "job_id", "left")
+    return (jobs.join(skills, "job_id", "left")
                 .select("job_id", "title", "location", "salary_max",
                         F.coalesce("skills", F.array().cast("array<string>")).alias("skills"),
                         F.coalesce("title", F.lit("")).alias("__title"),
                         F.coalesce("location", F.lit("(none)")).alias("__location"),
-                        F.coalesce(F.lower(F.trim(F.split("location", ",", 2).getItem(0))),
-                                   F.lit("(none)")).alias("__place")))
+                        F.array(F.coalesce(F.lower(F.trim(F.split("location", ",", 2).getItem(0))),
+                                           F.lit("(none)"))).alias("__place")))
 
 
 def _salary_pipeline(seed: int) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="__title", outputCol="__words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
         HashingTF(inputCol="__words", outputCol="__title_vec", numFeatures=1 << 10),
-        StringIndexer(inputCol="__place", outputCol="__loc_idx", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["__loc_idx"], outputCols=["__loc_vec"], handleInvalid="keep"),
+        HashingTF(inputCol="__place", outputCol="__loc_vec", numFeatures=1 << 10),
         CountVectorizer(inputCol="skills", outputCol="__skill_vec", binary=True),
         VectorAssembler(inputCols=["__title_vec", "__loc_vec", "__skill_vec"], outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="salary_max", lossType="absolute",

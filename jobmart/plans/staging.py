@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.payload import (job_key_text, parse_day_first, parse_salary,
-                                       payload, search_text, whole_salary)
+                                       payload, search_text, unreadable_date, unreadable_salary,
+                                       whole_salary)
 from jobmart.operators.dedup import first_per_key, latest_per_key
 from jobmart.operators.matching import match_skills
 from jobmart.schemas import STAGED_COLUMNS
@@ -64,18 +65,11 @@ def keyed_rows(raw: DataFrame, *, strict: bool = True, require_key: bool = False
     k = F.col("__k")
     key = job_key_text(k.getField("jobId"))
 
-    def unreadable_salary(field):
-        text = k.getField(field)
-        return text.isNotNull() & (text != "") & text.try_cast("double").isNull()
-
-    def unreadable_date(field):
-        text = k.getField(field)
-        return text.isNotNull() & parse_day_first(text, strict=False).isNull()
-
     if strict:
-        bad = unreadable_salary("minimumSalary") | unreadable_salary("maximumSalary") | unreadable_date("date")
+        bad = (unreadable_salary(k.getField("minimumSalary")) | unreadable_salary(k.getField("maximumSalary"))
+               | unreadable_date(k.getField("date")))
         if check_expiration:
-            bad = bad | unreadable_date("expirationDate")
+            bad = bad | unreadable_date(k.getField("expirationDate"))
         message = F.concat(F.lit("unreadable salary or date in posting: "), F.col("job_data"))
         key = F.when(bad, F.raise_error(message)).otherwise(key)
     if require_key:

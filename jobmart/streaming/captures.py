@@ -24,21 +24,21 @@ from jobmart.plans.captures import ATTEMPT, explode_bodies, page_plan
 from jobmart.plans.ingest import landed_rows
 from jobmart.schemas import RAW_POSTINGS, RESULT_PAGES
 from jobmart.sinks import fs
-from jobmart.streaming.common import file_stream, merge_counts, read_latest, run_to_end, version_path
+from jobmart.streaming.common import FILES_PER_BATCH, file_stream, merge_counts, read_latest, run_to_end, version_path
 
 WINDOW = "10 minutes"
 FAILURES = "window_start timestamp_ntz, n_requests long, n_failed long"
 
 
-def pages_stream(spark: SparkSession, pages_path: str) -> DataFrame:
-    return file_stream(spark, RESULT_PAGES, pages_path)
+def pages_stream(spark: SparkSession, pages_path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    return file_stream(spark, RESULT_PAGES, pages_path, files_per_batch)
 
 
 SEEN_IDS = "request_id long, day date, b long"
 
 
 def stream_request_failures(spark: SparkSession, pages_path: str, work_dir: str,
-                            window: str = WINDOW) -> DataFrame:
+                            window: str = WINDOW, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """(window_start, n_requests, n_failed) per tumbling window of request time.
 
     Request ids already counted are kept on disk, partitioned by the day of
@@ -60,7 +60,7 @@ def stream_request_failures(spark: SparkSession, pages_path: str, work_dir: str,
         # the few distinct days of this batch, to read only those partitions of seen ids
         days = [r.day for r in rows.select("day").distinct().collect()]
         if fs.exists(spark, seen_dir) and days:
-            seen = (spark.read.parquet(seen_dir)
+            seen = (spark.read.schema(SEEN_IDS).parquet(seen_dir)
                          .where(F.col("day").isin(days) & (F.col("b") != batch_id))
                          .select("request_id"))
             rows = rows.join(seen, "request_id", "left_anti")
@@ -73,7 +73,8 @@ def stream_request_failures(spark: SparkSession, pages_path: str, work_dir: str,
         merge_counts(counts, batch_id, table, ["window_start"], ["n_requests", "n_failed"], FAILURES)
         rows.unpersist()
 
-    run_to_end(pages_stream(spark, pages_path).writeStream.foreachBatch(sink), f"{work_dir}/checkpoint")
+    run_to_end(pages_stream(spark, pages_path, files_per_batch).writeStream.foreachBatch(sink),
+               f"{work_dir}/checkpoint")
     return read_latest(spark, table, FAILURES)
 
 
@@ -184,10 +185,17 @@ class PageLander:
 
 
 def stream_land_pages(spark: SparkSession, pages_path: str, discovery: DataFrame,
-                      store_seed: str | None, work_dir: str) -> DataFrame:
-    """Land every captured page as it arrives; returns all rows landed so far."""
+                      store_seed: str | None, work_dir: str, *, complete: bool = False,
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Land every captured page as it arrives; returns all rows landed so far.
+
+    Pages that wait for lower ones stay waiting for the next run, since a lower page may
+    still turn out to have failed. ``complete`` says that no page will arrive any more:
+    what waits is landed then.
+    """
     lander = PageLander(spark, discovery, store_seed, work_dir)
-    run_to_end(pages_stream(spark, pages_path).writeStream.foreachBatch(lander.on_batch),
+    run_to_end(pages_stream(spark, pages_path, files_per_batch).writeStream.foreachBatch(lander.on_batch),
                f"{work_dir}/checkpoint")
-    lander.flush_pending_pages()
+    if complete:
+        lander.flush_pending_pages()
     return lander.landed_rows()

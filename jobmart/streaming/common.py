@@ -17,6 +17,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from jobmart.sinks import fs
 
 VERSION_PREFIX = "v="
+# A batch has a fixed cost and reads stored results, so it should hold many files.
+FILES_PER_BATCH = 1000
 
 
 def version_path(table_dir: str, batch_id: int) -> str:
@@ -48,7 +50,7 @@ def merge_counts(batch: DataFrame, batch_id: int, table_dir: str, keys: Sequence
     merged.write.mode("overwrite").parquet(version_path(table_dir, batch_id))
 
 
-def file_stream(spark: SparkSession, schema, path: str, files_per_batch: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, schema, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A Parquet folder read as a stream, ``files_per_batch`` files per micro-batch.
 
     A single file is streamed as its folder filtered to that file's name.

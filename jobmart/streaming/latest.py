@@ -1,12 +1,13 @@
 """Marts kept current while the raw posting store is read as a stream.
 
-A newer version of a posting must replace the older one's contribution, so
-each posting's current version lives in streaming state (keyed by posting
-id, checkpointed with the query). When a batch brings a better version, the
-state function emits count deltas: minus one for what the old version
-counted, plus one for the new. A ``foreachBatch`` sink adds the deltas to a
-batch-versioned table, so a replayed batch rewrites its own version and
-nothing is counted twice.
+A newer version of a posting must replace the older one's contribution. The
+current version of every posting lies in a stored table, which gets one
+folder per micro-batch with the versions that won in it. A batch picks its
+best version per posting, compares it with the stored one, and counts the
+difference: plus one for what the new version adds, minus one for what the
+old one had counted. Everything runs in built-in Spark functions inside
+``foreachBatch``; no payload is held in streaming state. A replayed batch
+overwrites its own folder and its own version of the counts.
 
 "Better" is the staging rule: latest ``ingested_at`` wins, a NULL landing
 time counts as latest, and remaining ties go to the smaller payload text.
@@ -14,168 +15,96 @@ time counts as latest, and remaining ties go to the smaller payload text.
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from jobmart.functions.payload import search_text
-from jobmart.operators.matching import eligible_terms, matched_names
-from jobmart.plans.staging import payload_rows, typed_fields
+from jobmart.operators.dedup import latest_per_key
+from jobmart.plans.staging import job_skills, keyed_rows, payload_rows, typed_fields
 from jobmart.schemas import RAW_POSTINGS
-from jobmart.streaming.common import file_stream, merge_counts, read_latest, run_to_end
-
-# The per-posting state functions below run in Python workers. Shipping this
-# module's functions by value lets them run where the package itself is not
-# installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-VERSION_STATE = "ts string, job_data string, value string"
-DAY_DELTAS = "posted_date string, d_rows long, d_count long"
-SKILL_DELTAS = "skill_name string, delta long"
-
-# Largest dictionary embedded in the stream's expression.
-MAX_STREAM_TERMS = 2_000
-
-
-def _ts_key(col: str = "ingested_at"):
-    """Landing time as sortable text (NULL stays NULL)."""
-    return F.date_format(F.col(col), "yyyy-MM-dd HH:mm:ss.SSSSSS")
-
-
-def _better(a: tuple, b: tuple | None) -> bool:
-    """Is version a=(ts, job_data) preferred over b under the staging rule?"""
-    if b is None:
-        return True
-    (ta, da), (tb, db) = a, b
-    if ta is None or tb is None:
-        if ta is None and tb is None:
-            return da < db
-        return ta is None
-    if ta != tb:
-        return ta > tb
-    return da < db
-
-
-def _best_version(pdf: pd.DataFrame, best: tuple | None = None) -> tuple | None:
-    """The preferred (ts, job_data) among a chunk's rows and ``best``."""
-    for ts, jd in pdf[["ts", "job_data"]].drop_duplicates().itertuples(index=False):
-        cand = (None if pd.isna(ts) else ts, jd)
-        if _better(cand, best):
-            best = cand
-    return best
-
-
-def raw_stream(spark: SparkSession, raw_path: str) -> DataFrame:
-    """The raw store read as a stream, one file per micro-batch."""
-    return file_stream(spark, RAW_POSTINGS, raw_path)
-
-
-def _day_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (job_id,) = key
-    current = state.get if state.exists else None
-    cur_version = (current[0], current[1]) if current else None
-    best, best_date = None, None
-    for pdf in batches:
-        chunk_best = _best_version(pdf, best)
-        if chunk_best != best:
-            best = chunk_best
-            date = pdf.loc[pdf["job_data"] == best[1], "posted_date"].iloc[0]
-            best_date = None if pd.isna(date) else date
-    if best is None or not _better(best, cur_version):
-        return
-    counted = 0 if job_id is None else 1
-    out = []
-    if current:
-        out.append((current[2], -1, -counted))
-    out.append((best_date, 1, counted))
-    state.update((best[0], best[1], best_date))
-    yield pd.DataFrame(out, columns=["posted_date", "d_rows", "d_count"])
-
-
-def stream_jobs_per_day(spark: SparkSession, raw_path: str, work_dir: str) -> DataFrame:
+from jobmart.sinks import fs
+from jobmart.streaming.common import FILES_PER_BATCH, file_stream, merge_counts, read_latest, run_to_end
+
+VERSIONS = "job_id string, ingested_at timestamp_ntz, job_data string, old_data string"
+
+
+def _earlier_versions(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """Versions that won in the batches before ``batch_id``."""
+    batches = [f"{folder}/{b}" for b in fs.children(spark, folder)
+               if b.startswith("b=") and int(b[2:]) < batch_id and fs.exists(spark, f"{folder}/{b}/_SUCCESS")]
+    if not batches:
+        return spark.createDataFrame([], VERSIONS)
+    return spark.read.schema(VERSIONS).parquet(*batches)
+
+
+def _new_versions(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
+    """Stores and returns the postings whose version changes in this batch, with the payload it replaces."""
+    spark = batch.sparkSession
+    columns = ["job_id", "ingested_at", "job_data"]
+    fresh = latest_per_key(keyed_rows(batch).select(*columns), ["job_id"], "ingested_at", "job_data")
+    same = F.col("f.job_id").eqNullSafe(F.col("k.job_id"))
+    known = _earlier_versions(spark, folder, batch_id).select(*columns).alias("k")
+    known = latest_per_key(known.join(fresh.alias("f"), same, "left_semi"), ["job_id"], "ingested_at", "job_data")
+    new, old = F.col("f.ingested_at"), F.col("k.ingested_at")
+    better = (F.col("k.job_data").isNull() | (new.isNull() & old.isNotNull()) | (new > old)
+              | (new.eqNullSafe(old) & (F.col("f.job_data") < F.col("k.job_data"))))
+    won = (fresh.alias("f").join(known.alias("k"), same, "left").where(better)
+                .select("f.*", F.col("k.job_data").alias("old_data")))
+    path = f"{folder}/b={batch_id:012d}"
+    won.write.mode("overwrite").parquet(path)
+    return spark.read.schema(VERSIONS).parquet(path)
+
+
+def _keep_counts(spark: SparkSession, raw_path: str, work_dir: str, name: str, columns: list[str], schema: str,
+                 count: Callable[[DataFrame], DataFrame], files_per_batch: int) -> DataFrame:
+    """Runs the stream to its end and returns the counts over all current versions.
+
+    ``count`` turns typed postings into rows of ``columns``, the key first; its counts for replaced
+    versions are taken off those for new ones.
+    """
+    table, versions = f"{work_dir}/{name}", f"{work_dir}/versions"
+    key, *values = columns
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        won = _new_versions(batch, batch_id, versions)
+        typed = lambda column: payload_rows(won.where(F.col(column).isNotNull()).select(
+            F.lit(None).cast("long").alias("job_id"), F.lit(None).cast("string").alias("source"), F.col(column).alias("job_data"),
+            "ingested_at")).select(*typed_fields())
+        gone = count(typed("old_data")).select(key, *((-F.col(v)).alias(v) for v in values))
+        merge_counts(count(typed("job_data")).unionByName(gone), batch_id, table, [key], values, schema)
+
+    stream = file_stream(spark, RAW_POSTINGS, raw_path, files_per_batch)
+    run_to_end(stream.writeStream.foreachBatch(sink), f"{work_dir}/checkpoint")
+    return read_latest(spark, table, schema)
+
+
+def stream_jobs_per_day(spark: SparkSession, raw_path: str, work_dir: str, *,
+                        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Postings per posting date over the latest version of each posting.
 
     Returns the current table after processing all available input; the
     query restarts from ``work_dir``'s checkpoint without double counting.
     """
-    table = f"{work_dir}/jobs_per_day"
-    typed = payload_rows(raw_stream(spark, raw_path)).select(
-        *typed_fields(), _ts_key().alias("ts"), "job_data")
-    rows = typed.select("job_id", "ts", "job_data",
-                        F.date_format("posted_date", "yyyy-MM-dd").alias("posted_date"))
-    deltas = rows.groupBy("job_id").applyInPandasWithState(
-        _day_deltas, DAY_DELTAS, VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
+    count = lambda jobs: jobs.groupBy("posted_date").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("job_id").alias("job_count"))
+    current = _keep_counts(spark, raw_path, work_dir, "jobs_per_day", ["posted_date", "n_rows", "job_count"],
+                           "posted_date date, n_rows long, job_count long", count, files_per_batch)
+    return current.where(F.col("n_rows") > 0).select("posted_date", "job_count")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        per_day = batch.groupBy("posted_date").agg(F.sum("d_rows").alias("n_rows"),
-                                                   F.sum("d_count").alias("job_count"))
-        merge_counts(per_day, batch_id, table, ["posted_date"], ["n_rows", "job_count"],
-                     "posted_date string, n_rows long, job_count long")
-
-    run_to_end(deltas.writeStream.outputMode("append").foreachBatch(sink), f"{work_dir}/checkpoint")
-    current = read_latest(spark, table, "posted_date string, n_rows long, job_count long")
-    return current.where(F.col("n_rows") > 0).select(F.to_date("posted_date").alias("posted_date"),
-                                                     F.col("job_count").cast("long"))
-
-
-def _skill_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (job_id,) = key
-    if job_id is None:
-        for _ in batches:
-            pass
-        return
-    current = state.get if state.exists else None
-    cur_version = (current[0], current[1]) if current else None
-    best, skills = None, []
-    for pdf in batches:
-        chunk_best = _best_version(pdf, best)
-        if chunk_best != best:
-            best = chunk_best
-            found = pdf.loc[pdf["job_data"] == best[1], "skills"].iloc[0]
-            skills = sorted(set(found)) if found is not None else []
-    if best is None or not _better(best, cur_version):
-        return
-    old_skills = json.loads(current[2]) if current else []
-    out = [(s, -1) for s in old_skills] + [(s, 1) for s in skills]
-    state.update((best[0], best[1], json.dumps(skills)))
-    if out:
-        yield pd.DataFrame(out, columns=["skill_name", "delta"])
-
-
-def stream_skill_demand(spark: SparkSession, raw_path: str, terms: DataFrame, work_dir: str) -> DataFrame:
+
+def stream_skill_demand(spark: SparkSession, raw_path: str, terms: DataFrame, work_dir: str, *,
+                        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Postings per skill over the latest version of each posting.
 
-    The dictionary is a fixed input; after a size check its names are
-    matched per posting into one array, with the batch matching rules. A
-    posting whose newer version drops a skill takes its count away.
+    The dictionary is a fixed input of any size, matched as in the batch job.
+    A posting whose newer version drops a skill takes its count away.
     """
-    table = f"{work_dir}/skill_demand"
-    typed = payload_rows(raw_stream(spark, raw_path)).select(
-        *typed_fields(), _ts_key().alias("ts"), "job_data")
-    eligible = eligible_terms(terms).select("skill_name")
-    n_terms = eligible.count()
-    if n_terms > MAX_STREAM_TERMS:
-        raise ValueError(f"dictionary of {n_terms} terms is too large to match inside a stream")
-    # the dictionary is small and its size checked, so it is embedded in the
-    # expression (as a broadcast would ship it) and each posting carries its
-    # matched names as one array instead of one row per match
-    names = sorted(r.skill_name for r in eligible.collect())
-    rows = typed.select("job_id", "ts", "job_data",
-                        matched_names(search_text("title", "description"), names).alias("skills"))
-    deltas = rows.groupBy("job_id").applyInPandasWithState(
-        _skill_deltas, SKILL_DELTAS, VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        per_skill = batch.groupBy("skill_name").agg(F.sum("delta").alias("job_count"))
-        merge_counts(per_skill, batch_id, table, ["skill_name"], ["job_count"],
-                     "skill_name string, job_count long")
+    def count(jobs: DataFrame) -> DataFrame:
+        bridge = job_skills(jobs.where(F.col("job_id").isNotNull()), terms)
+        return (bridge.join(terms.select("skill_id", "skill_name"), "skill_id")
+                      .groupBy("skill_name").agg(F.countDistinct("job_id").alias("job_count")))
 
-    run_to_end(deltas.writeStream.outputMode("append").foreachBatch(sink), f"{work_dir}/checkpoint")
-    current = read_latest(spark, table, "skill_name string, job_count long")
+    current = _keep_counts(spark, raw_path, work_dir, "skill_demand", ["skill_name", "job_count"],
+                           "skill_name string, job_count long", count, files_per_batch)
     return current.where(F.col("job_count") > 0)

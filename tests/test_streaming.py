@@ -36,28 +36,28 @@ def odd(spark):
 def test_stream_jobs_per_day_equals_batch(spark, odd):
     raw_dir = _split(spark, odd.raw_postings_path, 3)
     work = new_work_dir(spark, "stream")
-    got = latest.stream_jobs_per_day(spark, raw_dir, work).collect()
+    got = latest.stream_jobs_per_day(spark, raw_dir, work, files_per_batch=1).collect()
     expected = marts.jobs_per_day(staging.stage(odd.raw_postings)).collect()
     assert_same_rows(got, expected, "stream_jobs_per_day")
-    again = latest.stream_jobs_per_day(spark, raw_dir, work).collect()
+    again = latest.stream_jobs_per_day(spark, raw_dir, work, files_per_batch=1).collect()
     assert_same_rows(again, expected, "stream_jobs_per_day after restart")
 
 
 def test_stream_skill_demand_equals_batch(spark, odd):
     raw_dir = _split(spark, odd.raw_postings_path, 3)
     work = new_work_dir(spark, "stream")
-    got = latest.stream_skill_demand(spark, raw_dir, odd.skill_terms, work).collect()
+    got = latest.stream_skill_demand(spark, raw_dir, odd.skill_terms, work, files_per_batch=1).collect()
     jobs = staging.stage(odd.raw_postings)
     expected = marts.skill_demand(staging.job_skills(jobs, odd.skill_terms), odd.skill_terms).collect()
     assert_same_rows(got, expected, "stream_skill_demand")
-    again = latest.stream_skill_demand(spark, raw_dir, odd.skill_terms, work).collect()
+    again = latest.stream_skill_demand(spark, raw_dir, odd.skill_terms, work, files_per_batch=1).collect()
     assert_same_rows(again, expected, "stream_skill_demand after restart")
 
 
 def test_stream_request_failures_counts_each_request_once(spark, odd):
     pages_dir = _split(spark, odd.result_pages_path, 4)
     work = new_work_dir(spark, "stream")
-    got = stream_captures.stream_request_failures(spark, pages_dir, work).collect()
+    got = stream_captures.stream_request_failures(spark, pages_dir, work, files_per_batch=1).collect()
     distinct = odd.result_pages.dropDuplicates(["request_id"])
     expected = (distinct.groupBy(F.window("requested_at", "10 minutes").getField("start").alias("w"))
                         .agg(F.count(F.lit(1)), F.count_if(F.col("status") != 200))).collect()
@@ -68,13 +68,13 @@ def test_stream_land_pages_lands_the_batch_ids(spark, odd):
     pages_dir = _split(spark, odd.result_pages_path, 4)
     work = new_work_dir(spark, "stream")
     got = stream_captures.stream_land_pages(spark, pages_dir, odd.search_discovery,
-                                            odd.raw_postings_path, work)
+                                            odd.raw_postings_path, work, complete=True, files_per_batch=1)
     batch = ingest.landed_rows(ingest.captured_postings(odd.search_discovery, odd.result_pages),
                                odd.raw_postings)
     landed = got.select("job_id", "source").collect()
     assert_same_rows(landed, batch.select("job_id", "source").collect(), "stream_land_pages")
     again = stream_captures.stream_land_pages(spark, pages_dir, odd.search_discovery,
-                                              odd.raw_postings_path, work)
+                                              odd.raw_postings_path, work, complete=True, files_per_batch=1)
     assert again.count() == len(landed)
 
 
@@ -111,7 +111,11 @@ def test_stream_land_pages_with_out_of_order_pages(spark):
         time.sleep(0.05)
     discovery = spark.createDataFrame([(1, 1, 1, "a", t, 200, '{"totalResults": 300}'),
                                        (2, 1, 2, "b", t, 200, '{"totalResults": 300}')], SEARCH_DISCOVERY)
-    got = stream_captures.stream_land_pages(spark, folder, discovery, None, new_work_dir(spark, "stream"))
+    work = new_work_dir(spark, "stream")
+    # while pages may still come, one above a missing page waits: a failed one may follow
+    waiting = stream_captures.stream_land_pages(spark, folder, discovery, None, work, files_per_batch=1)
+    assert sorted(r.job_id for r in waiting.collect()) == [10, 11, 20]
+    got = stream_captures.stream_land_pages(spark, folder, discovery, None, work, complete=True)
     all_pages = spark.read.schema(RESULT_PAGES).parquet(folder)
     batch = ingest.landed_rows(ingest.captured_postings(discovery, all_pages), None)
     assert sorted(r.job_id for r in got.collect()) == sorted(r.job_id for r in batch.collect()) == [10, 11, 20, 22]
