@@ -366,7 +366,7 @@ FROM t GROUP BY key_name"""
 
 SKILL_COOCCURRENCE = f"""
 WITH {_SKILLED},
-n AS (SELECT count(*) AS n FROM stg WHERE job_id IS NOT NULL),
+n AS (SELECT count(*) AS n FROM stg),
 per AS (SELECT skill_name, count(*) AS c FROM js GROUP BY 1),
 pairs AS (SELECT a.skill_name AS skill_a, b.skill_name AS skill_b, count(*)::BIGINT AS n_jobs
           FROM js a JOIN js b ON a.job_id = b.job_id AND a.skill_name < b.skill_name GROUP BY 1, 2)
