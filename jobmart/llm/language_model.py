@@ -7,7 +7,7 @@ only, so every subword is scored once, in batches under a causal mask.
 
 The most frequent subwords have outputs of their own. The others share one, and their
 chance within it comes from their counts. A word's chance is a weighted mean of that of
-its subwords and, if it is among the most frequent words, that of its own frequency.
+its subwords, that of its own frequency, and its share of the words before it in the text.
 Counts, of words and of subwords, cover all training documents. The weights are trained
 in numpy on a fixed share of these documents: each task trains on its part, and the mean
 of the tasks' weights starts the next round.
@@ -16,6 +16,7 @@ of the tasks' weights starts the next round.
 from __future__ import annotations
 
 import base64
+import math
 import os
 from collections import Counter
 from collections.abc import Iterator
@@ -43,8 +44,8 @@ SHARE, LEAST, ROUNDS = 1 / 100, 2000, 2
 #: Words whose counts every task holds; the others are joined.
 FREQUENT = 1 << 16
 START = SEEN + 1
-#: Weight of a word's own frequency beside its spelling.
-BY_WORD = 0.8
+#: Weight of a word's own frequency beside its spelling, and of its share of the text so far beside both.
+BY_WORD, REPEATED = 0.9, 0.2
 
 
 def subwords(path: str) -> tiktoken.Encoding:
@@ -189,13 +190,20 @@ class Model:
         return found[targets >= 0] + self.within[np.concatenate(texts)]
 
 
-def mixed_score(subwords: np.ndarray, lengths: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Log10-probability of each word, from its subwords' (natural) ones and its own frequency by ``BY_WORD``.
+def mixed(spelled, frequency, repeated):
+    """Chance of words by their spelling, their frequency and their share of the text so far; arrays or columns."""
+    return (1 - REPEATED) * ((1 - BY_WORD) * spelled + BY_WORD * frequency) + REPEATED * repeated
 
-    ``words`` is minus infinity where the frequency is not at hand: the model stands alone there.
-    """
-    spelled = np.add.reduceat(subwords.astype(float), np.cumsum(lengths) - lengths)
-    return np.logaddexp(spelled + np.log(1 - BY_WORD), words * np.log(10) + np.log(BY_WORD)) / np.log(10)
+
+def repeated_share(words: list[bytes]) -> list[float]:
+    """For each word its share of the words before it, and 0 for the end."""
+    seen: dict[bytes, int] = {}
+    found = []
+    for place, word in enumerate(words):
+        before = seen.get(word, 0)
+        found.append(before / place if before else 0.0)
+        seen[word] = before + 1
+    return [*found, 0.0]
 
 
 def score_documents(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -257,32 +265,46 @@ def score_documents(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id",
         for whole in batches:
             for batch in (whole.slice(k, 200) for k in range(0, len(whole), 200)):
                 texts = [text.lower().split() for text in batch.column(1).to_pylist()]
-                rare = [[w for w in words if w not in chance] for words in texts]
                 lengths = np.array([n for words in texts for n in reader().lengths(words)])
-                known = np.array([c for words in texts for c in (*map(chance.get, words, repeat(-np.inf)), end)])
+                known = np.array([c for words in texts for c in (*map(chance.get, words, repeat(0.0)), end)])
                 begin = np.cumsum([0, *(len(words) + 1 for words in texts[:-1])])
-                common = np.add.reduceat(np.where(np.isinf(known), 0, known), begin)
-                scores = np.add.reduceat(
-                    mixed_score(model.score([reader().text(words) for words in texts]), lengths, known), begin)
+                spelled = np.add.reduceat(model.score([reader().text(words) for words in texts]).astype(float),
+                                          np.cumsum(lengths) - lengths)
+                repeated = np.array([share for words in texts for share in repeated_share(words)])
+                scores = np.log10(mixed(np.exp(spelled), 10 ** known, repeated))
+                rare = known == 0  # their frequencies are joined
+                words = pa.StructArray.from_arrays(
+                    [pa.array([w for words in texts for w in words if w not in chance], pa.binary()),
+                     pa.array(spelled[rare]), pa.array(repeated[rare])], ["word", "spelled", "repeated"])
+                ends = np.r_[0, np.cumsum(np.add.reduceat(rare.astype(np.int32), begin))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(2), pa.array([len(t) + 1 for t in texts]), pa.array(common),
-                     pa.array(scores), pa.array(rare, pa.list_(pa.binary()))],
+                    [batch.column(0), batch.column(2), pa.array([len(t) + 1 for t in texts]),
+                     pa.array(np.add.reduceat(known, begin)), pa.array(np.add.reduceat(np.where(rare, 0, scores), begin)),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words)],
                     ["id", "held_out", "n_tokens", "common", "score", "rare"])
 
     scored = saved(rows.mapInArrow(score, StructType([
         rows.schema["id"], StructField("held_out", BooleanType()), StructField("n_tokens", LongType()),
         StructField("common", DoubleType()), StructField("score", DoubleType()),
-        StructField("rare", ArrayType(words.schema["word"].dataType))])))
+        StructField("rare", ArrayType(StructType([words.schema["word"], StructField("spelled", DoubleType()),
+                                                  StructField("repeated", DoubleType())])))])))
     scored = scored.withColumn("row", F.monotonically_increasing_id())
     found = F.coalesce("n", F.lit(0))
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("row").agg(
-        F.sum(F.log10((found + 0.5) / F.lit(float(floor)))).alias("rare_score"),
+    frequency = (found + 0.5) / F.lit(float(floor))
+    chance_of = mixed(F.exp("spelled"), F.when(found > 0, frequency).otherwise(0), F.col("repeated"))
+    # exp() of a long word's spelling would be 0
+    only_spelled = (F.col("spelled") + math.log((1 - REPEATED) * (1 - BY_WORD))) / math.log(10)
+    rare = (scored.select("row", F.inline("rare")).join(words, "word", "left").groupBy("row").agg(
+        F.sum(F.log10(frequency)).alias("rare_base"),
+        F.sum(F.when((found > 0) | (F.col("repeated") > 0), F.log10(chance_of))
+               .otherwise(only_spelled)).alias("rare_score"),
         F.count_if(found == 0).alias("unknown")))
     return scored.join(rare, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens",
         (F.col("n_tokens") - F.coalesce("unknown", F.lit(0)) - (0 if n_docs else 1)).alias("n_known"),
         F.lit(n_all).cast("long").alias("train_tokens"),
-        (F.col("common") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("common") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,6 +39,11 @@ def test_each_subword_is_scored_once_from_those_before():
     assert np.allclose(lm.forward(w, inputs)[0][:, :5], lm.forward(w, changed)[0][:, :5], atol=1e-5)
 
 
+def test_share_of_a_word_in_the_text_so_far():
+    assert lm.repeated_share([b"a", b"b", b"a", b"a"]) == [0, 0, 1 / 2, 2 / 3, 0]
+    assert lm.repeated_share([]) == [0]
+
+
 def plain(rows):
     words = {k: [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")] + [None]
              for k, (_, t) in enumerate(rows)}
@@ -56,7 +61,11 @@ def base(found):
 def test_odd_documents(odd, odd_rows, monkeypatch):
     monkeypatch.setattr(lm, "FREQUENT", 100)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    assert base(lm.score_documents(odd, path).collect()) == plain([r[:2] for r in odd_rows])
+    found = lm.score_documents(odd, path).collect()
+    assert base(found) == plain([r[:2] for r in odd_rows])
+    monkeypatch.setattr(lm, "FREQUENT", 1 << 16)  # words at hand and joined words are scored alike
+    scores = lambda rows: sorted(r["score"] for r in rows)
+    assert np.allclose(scores(found), scores(lm.score_documents(odd, path).collect()), rtol=1e-4)
     assert lm.score_documents(odd.limit(0), path).count() == 0
 
 
