@@ -19,7 +19,7 @@ from jobmart.operators import marts
 from jobmart.operators import quality, similarity
 from jobmart.operators.quality import retype_column
 from jobmart.plans import (analytics, captures, dictionary, history, identity, ingest, models,
-                           refresh, staging)
+                           refresh, reposts, staging)
 from jobmart.session import new_work_dir
 from jobmart.streaming import captures as stream_captures
 from jobmart.streaming import latest
@@ -116,6 +116,13 @@ def keyword_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.keyword_overlap(_postings(spark, tables_dir))
 
 
+def search_cover_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches by what each adds to those before it; ones that are absent could be dropped."""
+    wh = _warehouse(spark, _inputs(spark, tables_dir))
+    sets = wh.replace("staging", "search_sets", analytics.search_sets(_postings(spark, tables_dir)))
+    return analytics.search_cover_order(sets)
+
+
 def approx_distinct_postings_per_run_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.approx_distinct_postings_per_run_date(_postings(spark, tables_dir))
 
@@ -336,6 +343,19 @@ def seed_skill_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.replace("staging", "skills", dictionary.validated_dictionary(i.skill_terms))
 
 
+def load_dictionary_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Replace the dictionary table by a comma-separated file; one that is not valid leaves it as it was."""
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    return wh.replace("staging", "skills", dictionary.validated_dictionary(dictionary.load_seed_csv(spark, csv_path)))
+
+
+def dictionary_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word pairs that postings use as set terms and the dictionary lacks."""
+    i = _inputs(spark, tables_dir)
+    jobs = _warehouse(spark, i).replace("staging", "stg_jobs", staging.stage(i.raw_postings))
+    return analytics.dictionary_candidates(jobs, i.skill_terms)
+
+
 def run_quality_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _inputs(spark, tables_dir)
     jobs = staging.stage(i.raw_postings)
@@ -462,6 +482,14 @@ def near_duplicate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select(F.col("id_a").alias("job_a"), F.col("id_b").alias("job_b"), "similarity"))
 
 
+def employer_repost_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each employer's postings that are near copies of its own earlier ones."""
+    i = _inputs(spark, tables_dir)
+    kept = staging.stage_with_extras(i.raw_postings.unionByName(i.agency_feed))
+    adverts = _warehouse(spark, i).replace("staging", "employer_adverts", reposts.employer_adverts(kept))
+    return reposts.repost_rate(adverts)
+
+
 def salary_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, report held-out error beside the baseline, store the model, fill gaps."""
     i = _inputs(spark, tables_dir)

@@ -54,17 +54,41 @@ def signatures(shingles: DataFrame, n_hashes: int, seed: int = 17) -> DataFrame:
     return agg.select("id", F.array(*[f"__m{j}" for j in range(n_hashes)]).alias("sig"))
 
 
-def near_duplicate_pairs(docs: DataFrame, *, k: int = 5, min_words: int = 50,
-                         bands: int = 8, rows: int = 4, threshold: float = 0.8) -> DataFrame:
+def text_key(text: Column, min_words: int = 50) -> Column:
+    """Digest of a text's words, NULL for a text with fewer than ``min_words``."""
+    return F.when(F.size(words(text)) >= min_words, F.md5(F.array_join(words(text), " ")))
+
+
+def near_duplicate_pairs(docs: DataFrame, *, k: int = 5, min_words: int = 50, threshold: float = 0.8) -> DataFrame:
     """(id_a, id_b, similarity) for id_a < id_b with Jaccard >= threshold.
 
     ``docs`` has ``id`` and ``text``. Only texts with at least ``min_words``
-    words take part.
+    words take part. Texts with the same words are compared with others once,
+    however many documents hold them.
+    """
+    keyed = docs.select("id", "text", text_key(F.col("text"), min_words).alias("key")).where(F.col("key").isNotNull())
+    texts = keyed.select(F.col("key").alias("id"), "text").dropDuplicates(["id"])
+    pairs = similar_texts(texts, k=k, min_words=min_words, threshold=threshold).toDF("key_a", "key_b", "similarity")
+    repeated = keyed.groupBy("key").count().where(F.col("count") > 1)
+    linked = (pairs.unionByName(pairs.select(F.col("key_b").alias("key_a"), F.col("key_a").alias("key_b"), "similarity"))
+                   .unionByName(repeated.select(F.col("key").alias("key_a"), F.col("key").alias("key_b"),
+                                                F.lit(1.0).alias("similarity"))))
+    holders = lambda side: keyed.select(F.col("id").alias(f"id_{side}"), F.col("key").alias(f"key_{side}"))
+    return (linked.join(holders("a"), "key_a").join(holders("b"), "key_b").where(F.col("id_a") < F.col("id_b"))
+                  .select("id_a", "id_b", "similarity"))
+
+
+def similar_texts(docs: DataFrame, *, within: str | None = None, k: int = 5, min_words: int = 50,
+                  bands: int = 8, rows: int = 4, threshold: float = 0.8) -> DataFrame:
+    """(id_a, id_b, similarity) for id_a < id_b with Jaccard >= threshold, for texts that mostly differ.
+
+    With ``within``, ids are structs and only texts whose ids agree in this field are compared.
     """
     shingles = shingle_hashes(docs, k=k, min_words=min_words)
     sig = signatures(shingles, bands * rows)
+    block = [F.col("id").getField(within)] if within else []
     banded = sig.select("id", F.posexplode(F.array(*[
-        F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)])).alias("band", "bucket"))
+        F.xxhash64(F.slice("sig", b * rows + 1, rows), *block) for b in range(bands)])).alias("band", "bucket"))
     a = banded.select(F.col("id").alias("id_a"), "band", "bucket")
     b = banded.select(F.col("id").alias("id_b"), "band", "bucket")
     candidates = (a.join(b, ["band", "bucket"]).where(F.col("id_a") < F.col("id_b"))

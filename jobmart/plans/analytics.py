@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.functions.payload import (monday_of, parse_day_first, payload, run_date, unreadable_date,
-                                       unreadable_salary)
+from jobmart.functions.payload import (monday_of, parse_day_first, payload, run_date, search_text,
+                                       unreadable_date, unreadable_salary)
+from jobmart.operators.similarity import words
 from jobmart.plans.staging import payload_rows
 
 
@@ -253,6 +254,29 @@ def skill_cooccurrence(jobs: DataFrame, bridge: DataFrame, terms: DataFrame) ->
                          (F.col("n_jobs") * F.lit(n_total) / (F.col("__n_a") * F.col("__n_b"))).alias("lift")))
 
 
+def word_pairs(text_words: Column) -> Column:
+    """Neighbouring words of a text in their order, each pair once."""
+    pairs = F.transform(F.slice(text_words, 2, F.size(text_words)), lambda b, i: F.struct(
+        F.get(text_words, i).alias("word_a"), b.alias("word_b")))
+    return F.array_distinct(F.when(F.size(text_words) > 1, pairs))
+
+
+def dictionary_candidates(jobs: DataFrame, terms: DataFrame, min_jobs: int = 20) -> DataFrame:
+    """Word pairs that at least ``min_jobs`` postings hold, more than chance would have it, and no skill name does."""
+    texts = jobs.select(words(search_text("title", "description")).alias("words"))
+    n_total = jobs.count()
+    pairs = (texts.select(F.inline(word_pairs(F.col("words")))).groupBy("word_a", "word_b")
+                  .agg(F.count(F.lit(1)).alias("n_jobs")).where(F.col("n_jobs") >= min_jobs))
+    counts = (texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
+                   .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_jobs))
+    known = terms.select(words(F.col("skill_name")).alias("words")).select(F.inline(word_pairs(F.col("words"))))
+    by_chance = F.col("n_a") * F.col("n_b")
+    return (pairs.join(known, ["word_a", "word_b"], "left_anti")
+                 .join(counts.toDF("word_a", "n_a"), "word_a").join(counts.toDF("word_b", "n_b"), "word_b")
+                 .where(F.col("n_jobs") * n_total > by_chance)
+                 .select("word_a", "word_b", "n_jobs", (F.col("n_jobs") * n_total / by_chance).alias("lift")))
+
+
 def skill_demand_trend(jobs: DataFrame, bridge: DataFrame, terms: DataFrame) -> DataFrame:
     """Each skill's share of postings per week and its change from the week before.
 
@@ -380,6 +404,34 @@ def keyword_overlap(postings: DataFrame) -> DataFrame:
                           (F.col("shared") / (F.col("__na") + F.col("__nb") - F.col("shared"))).alias("jaccard")))
 
 
+def search_sets(postings: DataFrame) -> DataFrame:
+    """(searches, n_postings): how many postings are listed by exactly these searches."""
+    per_job = postings.groupBy("job_id").agg(F.array_sort(F.collect_set("keyword_ord")).alias("searches"))
+    return per_job.groupBy("searches").agg(F.count(F.lit(1)).alias("n_postings"))
+
+
+def search_cover_order(sets: DataFrame) -> DataFrame:
+    """Searches in the order of what each adds to those picked before it, from ``search_sets``.
+
+    Each step picks the search with the most postings that no picked one lists, the smaller
+    number first among equals. Only the best search of a step comes to the driver.
+    """
+    total = sets.agg(F.sum("n_postings")).first()[0]
+    picked: list[int] = []
+    steps, covered = [], 0
+    while True:
+        left = sets.where(~F.arrays_overlap("searches", F.array(*map(F.lit, picked)).cast("array<bigint>")))
+        best = (left.select("n_postings", F.explode("searches").alias("search")).groupBy("search")
+                    .agg(F.sum("n_postings").alias("n")).orderBy(F.desc("n"), "search").first())
+        if best is None:
+            break
+        picked.append(best["search"])
+        covered += best["n"]
+        steps.append((len(picked), best["search"], best["n"], covered / total))
+    return sets.sparkSession.createDataFrame(
+        steps, "step int, keyword_ord bigint, new_postings bigint, covered_share double")
+
+
 def approx_distinct_postings_per_run_date(postings: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (postings.select(run_date("run_id").alias("run_date"), "job_id")
                     .groupBy("run_date")

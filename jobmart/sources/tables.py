@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inputs:
-    """The four tables of captured search traffic and the posting store."""
+    """The tables of captured search traffic, the posting store and further postings sent in by agencies."""
 
     spark: SparkSession
     base_dir: str
@@ -30,6 +30,10 @@ class Inputs:
     def raw_postings(self) -> DataFrame:
         return read_table(self.spark, self.base_dir, "raw_postings")
 
+    @property
+    def agency_feed(self) -> DataFrame:
+        return read_table(self.spark, self.base_dir, "agency_feed")
+
     @property
     def skill_terms(self) -> DataFrame:
         return read_table(self.spark, self.base_dir, "skill_terms")
