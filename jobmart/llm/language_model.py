@@ -18,9 +18,10 @@ from __future__ import annotations
 import base64
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,8 +34,8 @@ from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, Stru
 from jobmart.llm.common import kept_in_worker, saved, text_bytes
 from jobmart.sources.tables import read_table
 
-#: Split pattern of the tokenizer's vocabulary.
-PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Split pattern of the tokenizer's vocabulary, without its rule for runs of spaces: words follow one space.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 END = 50256
 #: Subwords that the model tells apart as context and as output, and the width of its layers.
 SEEN, NAMED, WIDTH, HIDDEN = 1024, 128, 24, 32
@@ -44,6 +45,8 @@ SHARE, LEAST, ROUNDS = 1 / 100, 2000, 2
 #: Words whose counts every task holds; the others are joined.
 FREQUENT = 1 << 16
 START = SEEN + 1
+#: Stands for the end of a text among its words.
+END_WORD = b" "
 #: Weight of a word's own frequency beside its spelling, and of its share of the text so far beside both.
 BY_WORD, REPEATED = 0.9, 0.2
 
@@ -58,24 +61,34 @@ class Reader:
     """Texts as subword ids; remembers the ids of words."""
 
     def __init__(self, path: str):
-        self.encode, self.known = subwords(path).encode_ordinary, {}
-
-    def word(self, word: bytes) -> bytes:
-        ids = self.known.get(word)
-        if ids is None:
-            if len(self.known) > 600_000:
-                self.known.clear()
-            ids = np.array(self.encode(" " + word.decode(errors="replace")), np.uint16).tobytes()
-            self.known[word] = ids
-        return ids
+        tokenizer = subwords(path)
+        self.encode, self.known = tokenizer.encode_ordinary, {}
+        self.after_space = np.array([tokenizer.decode_single_token_bytes(i)[:1] == b" " if i < END else False
+                                     for i in range(END + 1)])
+
+    def words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, as the bytes of 16-bit numbers."""
+        if len(self.known) > 600_000:
+            self.known.clear()
+        self.known[END_WORD] = np.uint16(END).tobytes()
+        new = [w for w in dict.fromkeys(words) if w not in self.known]
+        text = "".join([" " + w.decode(errors="replace") for w in new])
+        ids = np.array(self.encode(text), np.uint16)
+        begin = np.flatnonzero(self.after_space[ids])
+        if len(begin) == len(new) and not re.search(r"[^\S ]", text):
+            ends = [*(2 * begin[1:]).tolist(), 2 * len(ids)]
+            joined, at = ids.tobytes(), 0
+            for word, end in zip(new, ends):
+                self.known[word] = joined[at:end]
+                at = end
+        else:  # spaces other than the plain one may join words
+            for word in new:
+                self.known[word] = np.array(self.encode(" " + word.decode(errors="replace")), np.uint16).tobytes()
+        return [self.known[w] for w in words]
 
     def text(self, words: list[bytes]) -> np.ndarray:
         """The ids of the words, and an end."""
-        return np.frombuffer(b"".join([*map(self.word, words), END.to_bytes(2, "little")]), np.uint16)
-
-    def lengths(self, words: list[bytes]) -> list[int]:
-        """How many ids each word and the end have."""
-        return [*(len(self.word(w)) // 2 for w in words), 1]
+        return np.frombuffer(b"".join(self.words([*words, END_WORD])), np.uint16)
 
 
 def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,7 +106,10 @@ def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 SHAPES = {"embed": (SEEN + 2, WIDTH), "place": (2 * BLOCK, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
           "value": (WIDTH, HIDDEN), "own": (WIDTH, HIDDEN), "out": (HIDDEN, NAMED), "bias": (NAMED,)}
-LATER = np.where(np.arange(2 * BLOCK) > BLOCK + np.arange(BLOCK)[:, None], np.float32(-1e9), np.float32(0))
+#: 0 where a place would see a later one.
+EARLIER = (np.arange(2 * BLOCK) <= BLOCK + np.arange(BLOCK)[:, None]).astype(np.float32)
+#: Bound of the exponents, so that sums of their powers are finite.
+STEEPEST = 40
 
 
 def new_weights() -> np.ndarray:
@@ -109,17 +125,22 @@ def named(weights: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple:
-    """(log-probabilities of the outputs, what ``gradient`` needs besides)."""
+    """(exponents of the outputs' chances, what ``gradient`` needs besides)."""
     x = w["embed"][inputs] + w["place"]
     own = x[:, BLOCK:]
     q, k, v = own @ w["query"], x @ w["key"], x @ w["value"]
-    a = q @ k.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5) + LATER
-    np.exp(a - a.max(axis=2, keepdims=True), out=a)
-    a /= a.sum(axis=2, keepdims=True)
-    h = np.maximum(own @ w["own"] + a @ v, 0)
-    logits = (h.reshape(-1, HIDDEN) @ w["out"] + w["bias"]).reshape(*h.shape[:2], NAMED)
-    logits -= logits.max(axis=2, keepdims=True)
-    return logits, (x, own, q, k, v, a, h)
+    q *= np.float32(WIDTH ** -0.5)
+    a = q @ k.transpose(0, 2, 1)
+    np.exp(np.clip(a, -STEEPEST, STEEPEST, out=a), out=a)
+    a *= EARLIER
+    a /= (a @ np.ones(2 * BLOCK, a.dtype))[..., None]
+    h = own @ w["own"]
+    h += a @ v
+    np.maximum(h, 0, out=h)
+    logits = h.reshape(-1, HIDDEN) @ w["out"]
+    logits += w["bias"]
+    np.clip(logits, -STEEPEST, STEEPEST, out=logits)
+    return logits.reshape(*h.shape[:2], NAMED), (x, own, q, k, v, a, h)
 
 
 def gradient(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
@@ -139,8 +160,8 @@ def gradient(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray)
     g["own"] = flat(own).T @ flat(dh)
     dv = a.transpose(0, 2, 1) @ dh
     da = dh @ v.transpose(0, 2, 1)
-    ds = a * (da - (da * a).sum(axis=2, keepdims=True)) * np.float32(WIDTH ** -0.5)
-    dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
+    ds = a * (da - (da * a).sum(axis=2, keepdims=True))
+    dq, dk = ds @ k * np.float32(WIDTH ** -0.5), ds.transpose(0, 2, 1) @ q
     g |= {"query": flat(own).T @ flat(dq), "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv)}
     dx = dk @ w["key"].T + dv @ w["value"].T
     dx[:, BLOCK:] += dh @ w["own"].T + dq @ w["query"].T
@@ -182,11 +203,12 @@ class Model:
         """Natural log-probability of each subword of the texts, in turn."""
         inputs, targets, _ = self.prepared(texts)
         w, found = named(self.weights), np.empty(targets.shape, np.float32)
+        goals, ones = np.maximum(targets, 0), np.ones(NAMED, np.float32)
         for at in range(0, len(inputs), 64):  # small enough for the processor's cache
             logits, _ = forward(w, inputs[at:at + 64])
-            goal = np.maximum(targets[at:at + 64], 0)
-            chosen = np.take_along_axis(logits, goal[..., None], axis=2)[..., 0]
-            found[at:at + 64] = chosen - np.log(np.exp(logits, out=logits).sum(axis=2))
+            flat, goal = logits.reshape(-1, NAMED), goals[at:at + 64].ravel()
+            chosen = flat[np.arange(len(flat)), goal]
+            found[at:at + 64] = (chosen - np.log(np.exp(flat, out=flat) @ ones)).reshape(-1, BLOCK)
         return found[targets >= 0] + self.within[np.concatenate(texts)]
 
 
@@ -195,15 +217,17 @@ def mixed(spelled, frequency, repeated):
     return (1 - REPEATED) * ((1 - BY_WORD) * spelled + BY_WORD * frequency) + REPEATED * repeated
 
 
-def repeated_share(words: list[bytes]) -> list[float]:
-    """For each word its share of the words before it, and 0 for the end."""
-    seen: dict[bytes, int] = {}
-    found = []
-    for place, word in enumerate(words):
-        before = seen.get(word, 0)
-        found.append(before / place if before else 0.0)
-        seen[word] = before + 1
-    return [*found, 0.0]
+def repeated_share(words: np.ndarray, text: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """For each word its share of the words before it in its text.
+
+    Words are numbers; ``text`` and ``place`` tell each word's text and its place there.
+    """
+    group = text * (int(words.max(initial=0)) + 1) + words
+    order = np.argsort(group, kind="stable")
+    first = np.flatnonzero(np.diff(group[order], prepend=-1))
+    before = np.empty(len(words))
+    before[order] = np.arange(len(words)) - np.repeat(first, np.diff(first, append=len(words)))
+    return before / np.maximum(place, 1)
 
 
 def score_documents(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -229,8 +253,9 @@ def score_documents(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id",
     def count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(END + 1, np.int64)
         for batch in batches:
-            for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                np.add.at(counts, np.frombuffer(reader().word(word), np.uint16), n)
+            found = reader().words(batch.column(0).to_pylist())
+            times = np.repeat(batch.column(1).to_numpy(), [len(ids) // 2 for ids in found])
+            np.add.at(counts, np.frombuffer(b"".join(found), np.uint16), times)
         ids = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], ["subword", "n"])
 
@@ -259,26 +284,34 @@ def score_documents(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id",
 
     floor = n_all + 0.5 * (distinct + 1)
     chance = {word: float(np.log10((n + 0.5) / floor)) for word, n in frequent.items()}
-    end = float(np.log10((n_docs + 0.5) / floor))
+    chance[END_WORD] = float(np.log10((n_docs + 0.5) / floor))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(k, 200) for k in range(0, len(whole), 200)):
-                texts = [text.lower().split() for text in batch.column(1).to_pylist()]
-                lengths = np.array([n for words in texts for n in reader().lengths(words)])
-                known = np.array([c for words in texts for c in (*map(chance.get, words, repeat(0.0)), end)])
-                begin = np.cumsum([0, *(len(words) + 1 for words in texts[:-1])])
-                spelled = np.add.reduceat(model.score([reader().text(words) for words in texts]).astype(float),
-                                          np.cumsum(lengths) - lengths)
-                repeated = np.array([share for words in texts for share in repeated_share(words)])
+                texts = [[*text.lower().split(), END_WORD] for text in batch.column(1).to_pylist()]
+                sizes = np.array([len(words) for words in texts])
+                begin = np.cumsum(sizes) - sizes
+                coded = pa.array(chain.from_iterable(texts), pa.binary(), size=int(sizes.sum())).dictionary_encode()
+                word, distinct_words = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
+                ids = reader().words(distinct_words)
+                length = np.array([len(i) // 2 for i in ids])
+                ids, first = np.frombuffer(b"".join(ids), np.uint16), np.cumsum(length) - length
+                lengths = length[word]
+                at = np.cumsum(lengths) - lengths
+                line = ids[np.repeat(first[word] - at, lengths) + np.arange(lengths.sum())]
+                spelled = np.add.reduceat(model.score(np.split(line, at[begin[1:]])).astype(float), at)
+                known = np.array([chance.get(w, 0.0) for w in distinct_words])[word]
+                repeated = repeated_share(word, np.repeat(np.arange(len(texts)), sizes),
+                                          np.arange(len(word)) - np.repeat(begin, sizes))
                 scores = np.log10(mixed(np.exp(spelled), 10 ** known, repeated))
                 rare = known == 0  # their frequencies are joined
                 words = pa.StructArray.from_arrays(
-                    [pa.array([w for words in texts for w in words if w not in chance], pa.binary()),
-                     pa.array(spelled[rare]), pa.array(repeated[rare])], ["word", "spelled", "repeated"])
+                    [coded.dictionary.take(pa.array(word[rare])), pa.array(spelled[rare]), pa.array(repeated[rare])],
+                    ["word", "spelled", "repeated"])
                 ends = np.r_[0, np.cumsum(np.add.reduceat(rare.astype(np.int32), begin))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(2), pa.array([len(t) + 1 for t in texts]),
+                    [batch.column(0), batch.column(2), pa.array(sizes),
                      pa.array(np.add.reduceat(known, begin)), pa.array(np.add.reduceat(np.where(rare, 0, scores), begin)),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words)],
                     ["id", "held_out", "n_tokens", "common", "score", "rare"])

@@ -40,8 +40,18 @@ def test_each_subword_is_scored_once_from_those_before():
 
 
 def test_share_of_a_word_in_the_text_so_far():
-    assert lm.repeated_share([b"a", b"b", b"a", b"a"]) == [0, 0, 1 / 2, 2 / 3, 0]
-    assert lm.repeated_share([]) == [0]
+    share = lambda *columns: lm.repeated_share(*(np.array(c, np.int64) for c in columns)).tolist()
+    assert share([0, 1, 0, 0, 2], [0] * 5, range(5)) == [0, 0, 1 / 2, 2 / 3, 0]
+    assert share([0, 1, 0, 1, 1], [0, 0, 1, 1, 1], [0, 1, 0, 1, 2]) == [0, 0, 0, 0, 1 / 2]
+    assert share([], [], []) == []
+
+
+def test_words_read_together_have_the_ids_they_have_alone():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    alone, reader = lm.subwords(path).encode_ordinary, lm.Reader(path)
+    for words in (["data", "engineers", "data", "x-y2", "it's", "\u00e9t\u00e9", "!?"], ["a\u00a0", "\u00a0b", "\u2003"], []):
+        found = reader.words([w.encode() for w in words])
+        assert [np.frombuffer(ids, np.uint16).tolist() for ids in found] == [alone(" " + w) for w in words]
 
 
 def plain(rows):
