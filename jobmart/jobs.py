@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from jobmart.operators import marts
 from jobmart.operators import quality, similarity
 from jobmart.operators.quality import retype_column
-from jobmart.plans import (analytics, captures, dictionary, history, identity, ingest, models,
+from jobmart.plans import (analytics, archive, captures, dictionary, history, identity, ingest, models,
                            refresh, reposts, staging)
+from jobmart.plans import mart_history as mart_versions
 from jobmart.session import new_work_dir
 from jobmart.streaming import captures as stream_captures
 from jobmart.streaming import latest
@@ -504,6 +505,19 @@ def salary_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.replace("analytics", "predicted_salaries", predictions)
 
 
+def mart_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the three marts would have held after each captured run."""
+    i = _inputs(spark, tables_dir)
+    return mart_versions.mart_history(_warehouse(spark, i), i.search_discovery, i.result_pages, i.raw_postings,
+                                      i.skill_terms)
+
+
+def archive_closed_postings(spark: SparkSession, tables_dir: str, as_of: str = OPEN_AS_OF) -> DataFrame:
+    """Move postings that expired before a day into a monthly archive; counts per month and of the live store."""
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    return archive.archive_closed(wh, _inputs(spark, tables_dir).raw_postings, as_of)
+
+
 def posting_skill_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.skill_clusters(*_bridge(spark, tables_dir, store=True))
 

@@ -63,6 +63,15 @@ class Warehouse:
                 return f"{table}/{v}"
         return None
 
+    def committed_versions(self, layer: str, name: str) -> list[str]:
+        """Names of all versions that were written to the end."""
+        table = self.table_dir(layer, name)
+        return [v for v in self._children(table) if self._exists(f"{table}/{v}/{COMMIT_MARKER}")]
+
+    def partitions(self, layer: str, name: str) -> list[str]:
+        """Names of the partition folders of a table that is stored in partitions."""
+        return [name for name in self._children(self.table_dir(layer, name)) if "=" in name]
+
     def exists(self, layer: str, name: str) -> bool:
         return self.current_version(layer, name) is not None
 
@@ -92,9 +101,13 @@ class Warehouse:
     def _new_batch(self, version_dir: str) -> str:
         return f"{version_dir}/b-{uuid.uuid4().hex[:12]}"
 
-    def replace(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+    def next_version(self) -> str:
+        """A version name greater than all before it."""
+        return f"v{time.time_ns():020d}"
+
+    def replace(self, layer: str, name: str, df: DataFrame, *, version: str | None = None) -> DataFrame:
         """Write ``df`` as the table's new version; committed only on success."""
-        version = f"{self.table_dir(layer, name)}/v{time.time_ns():020d}"
+        version = f"{self.table_dir(layer, name)}/{version or self.next_version()}"
         batch = self._new_batch(version)
         df.write.mode("errorifexists").parquet(batch)
         self._touch(f"{version}/{COMMIT_MARKER}")
