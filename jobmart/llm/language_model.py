@@ -126,7 +126,8 @@ def named(weights: np.ndarray) -> dict[str, np.ndarray]:
 
 def forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple:
     """(exponents of the outputs' chances, what ``gradient`` needs besides)."""
-    x = w["embed"][inputs] + w["place"]
+    x = w["embed"].take(inputs, axis=0, mode="clip")  # all are in range; other modes are slower
+    x += w["place"]
     own = x[:, BLOCK:]
     q, k, v = own @ w["query"], x @ w["key"], x @ w["value"]
     q *= np.float32(WIDTH ** -0.5)
@@ -207,7 +208,7 @@ class Model:
         for at in range(0, len(inputs), 64):  # small enough for the processor's cache
             logits, _ = forward(w, inputs[at:at + 64])
             flat, goal = logits.reshape(-1, NAMED), goals[at:at + 64].ravel()
-            chosen = flat[np.arange(len(flat)), goal]
+            chosen = flat.ravel().take(goal + NAMED * np.arange(len(flat)))
             found[at:at + 64] = (chosen - np.log(np.exp(flat, out=flat) @ ones)).reshape(-1, BLOCK)
         return found[targets >= 0] + self.within[np.concatenate(texts)]
 
