@@ -1,11 +1,11 @@
 """Training documents that hold passages of benchmark items, also edited ones.
 
-Rare word trigrams of the items are the seeds. Rare is what few documents hold
-beside the other trigrams of the same item, so an item that many documents copy
-keeps its seeds, and turns of phrase that occur everywhere are left out. Where a document holds a seed, the words
-around it are aligned with the item by the Smith-Waterman algorithm; the score
-tells how much of the item the document repeats, in order, with words changed,
-added or left out.
+All word trigrams of the items are seeds, however many documents hold them, so a
+document is judged the same in a small and in a large corpus. Where a document holds
+a seed, the words around it are aligned with the item by the Smith-Waterman algorithm;
+the score tells how much of the item the document repeats, in order, with words
+changed, added or left out. Passages that share too few words with the item to reach
+the wanted score, such as those that only share a turn of phrase, are not aligned.
 """
 
 from __future__ import annotations
@@ -25,13 +25,13 @@ from jobmart.llm.common import text_bytes
 from jobmart.sources.tables import read_table
 
 SEED_WORDS = 3
-#: A trigram in this many times the documents of its item's median trigram is no seed.
-COMMON = 10
 #: Share of the best possible alignment score from which a document counts as contaminated.
 SIMILARITY = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Items whose seeds are sent to the executors at once; a larger benchmark takes several passes.
 ITEMS = 20_000
+#: Words of an item are marked in a row of this many places; passages whose shared words are counted at once.
+PLACES, PASSAGES = 4096, 20_000
 MARKS = bytes(range(33, 48)) + bytes(range(58, 65)) + bytes(range(91, 97)) + bytes(range(123, 127))
 
 
@@ -48,11 +48,22 @@ class Items:
         self.seed_words = seed_words
         self.words = {item: np.array([self.number.setdefault(w, len(self.number) + 1) for w in plain_words(text)],
                                      np.int64) for item, text in texts.items()}
-        self.places = defaultdict(list)
-        for item, words in self.words.items():
-            for at, seed in enumerate(self.seeds(words).tolist()):
-                self.places[seed].append((item, at))
-        self.wanted = np.array(sorted(self.places), np.int64)
+        self.names = list(self.words)
+        self.length = np.array([len(words) for words in self.words.values()], np.int64)
+        self.holds = np.zeros((len(self.names), PLACES), bool)
+        for k, words in enumerate(self.words.values()):
+            self.holds[k, self.mark(words)] = True
+        seeds = [self.seeds(words) for words in self.words.values()]
+        all_seeds = np.concatenate([np.zeros(0, np.int64), *seeds])
+        order = np.argsort(all_seeds, kind="stable")
+        self.item = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])[order]
+        self.place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(s)) for s in seeds)])[order]
+        self.wanted, self.first, self.times = np.unique(all_seeds[order], return_index=True, return_counts=True)
+
+    @staticmethod
+    def mark(words: np.ndarray) -> np.ndarray:
+        """The place of each word in an item's row of marks; 0 only for words that no item has."""
+        return np.where(words > 0, words % (PLACES - 1) + 1, 0)
 
     def seeds(self, words: np.ndarray) -> np.ndarray:
         """The trigram at each place as one number; 0 if it holds a word that no item has."""
@@ -68,27 +79,45 @@ class Items:
         return np.fromiter(map(self.number.get, words, repeat(0)), np.int64, len(words))
 
     def found(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(place, seed) of the wanted seeds in a document."""
+        """(place, number of the seed) of the items' seeds in a document."""
         seeds = self.seeds(words)
         at = np.flatnonzero(seeds)
-        if len(at) and len(self.wanted):
-            place = np.searchsorted(self.wanted, seeds[at])
-            at = at[self.wanted[np.minimum(place, len(self.wanted) - 1)] == seeds[at]]
-        return at, seeds[at]
-
-    def keep_rare(self, documents: dict[int, int]) -> None:
-        """Keeps for each item the seeds held by at most ``COMMON`` times as many documents as its median seed."""
-        of_item = defaultdict(set)
-        for seed, places in self.places.items():
-            for item, _ in places:
-                of_item[item].add(seed)
-        limit = {item: COMMON * max(1, np.median([documents.get(s, 0) for s in seeds]))
-                 for item, seeds in of_item.items()}
-        rare = {(item, seed) for item, seeds in of_item.items() for seed in seeds
-                if documents.get(seed, 0) <= limit[item]}
-        self.places = {seed: kept for seed, places in self.places.items()
-                       if (kept := [p for p in places if (p[0], seed) in rare])}
-        self.wanted = np.array(sorted(self.places), np.int64)
+        if not len(at) or not len(self.wanted):
+            return at[:0], at[:0]
+        seed = np.minimum(np.searchsorted(self.wanted, seeds[at]), len(self.wanted) - 1)
+        same = self.wanted[seed] == seeds[at]
+        return at[same], seed[same]
+
+    def passages(self, words: np.ndarray, similarity: float) -> Iterator[tuple[int, np.ndarray]]:
+        """(number of the item, words around a seed) wherever enough words are shared for ``similarity``."""
+        at, seed = self.found(words)
+        if not len(at):
+            return
+        times = self.times[seed]
+        entry = np.repeat(self.first[seed] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        item = self.item[entry]
+        # passages start at multiples of half an item, so that neighbouring seeds share one
+        step = np.maximum(1, self.length[item] // 2)
+        start = (np.repeat(at, times) - self.place[entry]) // step * step - step
+        most = 3 * int(self.length.max())  # more than a passage can start before the text
+        item, start = np.divmod(np.unique(item * (len(words) + most) + start + most), len(words) + most)
+        start -= most
+        length = self.length[item]
+        stop = start + length + 3 * np.maximum(1, length // 2)
+        marks = self.mark(words)
+        for k in range(0, len(item), PASSAGES):
+            part = slice(k, k + PASSAGES)
+            begin = np.maximum(start[part], 0)
+            size = np.minimum(stop[part], len(words)) - begin
+            ends = np.cumsum(size)
+            shared = self.holds[np.repeat(item[part], size),
+                                marks[np.repeat(begin - ends + size, size) + np.arange(ends[-1])]]
+            enough = np.add.reduceat(shared, ends - size, dtype=np.int64) >= similarity * length[part]
+            for n in (k + np.flatnonzero(enough)).tolist():
+                passage = np.zeros(stop[n] - start[n], np.int64)
+                held = words[max(0, start[n]):stop[n]]
+                passage[max(0, -start[n]):][:len(held)] = held
+                yield int(item[n]), passage
 
 
 def align(item: np.ndarray, passages: np.ndarray) -> np.ndarray:
@@ -104,29 +133,19 @@ def align(item: np.ndarray, passages: np.ndarray) -> np.ndarray:
     return best / (MATCH * len(item))
 
 
-def leaked(items: Items, texts: Iterator[bytes]) -> Iterator[tuple[int, object, float]]:
-    """(position of the text, item, similarity) for every item that has a seed in a text."""
-    passages = defaultdict(dict)
+def leaked(items: Items, texts: Iterator[bytes], similarity: float) -> Iterator[tuple[int, object, float]]:
+    """(position of the text, item, similarity) for every item that a text repeats at least so far."""
+    passages = defaultdict(list)
     for k, text in enumerate(texts):
-        words = items.read(text)
-        for at, seed in zip(*map(np.ndarray.tolist, items.found(words))):
-            for item, place in items.places[seed]:
-                length = len(items.words[item])
-                # passages start at multiples of half an item, so that neighbouring seeds share one
-                step = max(1, length // 2)
-                start = (at - place) // step * step - step
-                if (k, start) not in passages[item]:
-                    passage = np.zeros(length + 3 * step, np.int64)
-                    part = words[max(0, start):max(0, start + len(passage))]
-                    passage[max(0, -start):max(0, -start) + len(part)] = part
-                    passages[item][k, start] = passage
+        for item, passage in items.passages(items.read(text), similarity):
+            passages[item].append((k, passage))
     for item, found in passages.items():
-        keys, rows = list(found), list(found.values())
-        best: dict[int, float] = {}
-        for at in range(0, len(rows), 4096):
-            for (k, _), score in zip(keys[at:at + 4096], align(items.words[item], np.stack(rows[at:at + 4096]))):
-                best[k] = max(best.get(k, 0.0), float(score))
-        yield from ((k, item, score) for k, score in best.items())
+        name, best = items.names[item], {}
+        for at in range(0, len(found), 4096):
+            texts_of, rows = zip(*found[at:at + 4096])
+            for k, score in zip(texts_of, align(items.words[name], np.stack(rows)).tolist()):
+                best[k] = max(best.get(k, 0.0), score)
+        yield from ((k, name, score) for k, score in best.items() if score >= similarity)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -153,17 +172,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id",
 def _leaks_of(rows: DataFrame, items: Items, item_type: StructField, similarity: float) -> DataFrame:
     item_arrow = to_arrow_type(item_type.dataType)
 
-    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seeds = [np.unique(items.found(items.read(text.as_py()))[1]) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(seeds or [np.zeros(0, np.int64)]))], ["seed"])
-
-    counts = rows.select("id", "text").mapInArrow(held, "seed long").groupBy("seed").count()
-    items.keep_rare({r["seed"]: r["count"] for r in counts.collect()})
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [f for f in leaked(items, (t.as_py() for t in batch.column(1))) if f[2] >= similarity]
+            found = list(leaked(items, (t.as_py() for t in batch.column(1)), similarity))
             if found:
                 places, names, scores = zip(*found)
                 yield pa.RecordBatch.from_arrays(

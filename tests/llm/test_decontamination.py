@@ -52,6 +52,17 @@ def test_exact_and_edited_copies_are_found(spark):
     assert decontamination.find_leaks(df, benchmark.limit(0)).count() == 0
 
 
+def test_many_copies_of_one_edited_version_are_found(spark):
+    """Also where most trigrams of the item are broken and others occur by themselves elsewhere."""
+    item = prose(500, 40).split()
+    version = " ".join("new" if k % 4 == 3 and k < 32 else word for k, word in enumerate(item))
+    docs = [(k, f"{prose(k, 60)} {version} {prose(k + 70, 60)}") for k in range(50)]
+    docs += [(100 + k, f"{prose(k, 60)} {' '.join(item[k:k + 3])} {prose(k + 70, 60)}") for k in range(30)]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame([(1, " ".join(item))], "item_id int, text string"))
+    assert sorted(r["doc_id"] for r in found.collect()) == list(range(50))
+
+
 def test_large_benchmarks_take_several_passes(spark, monkeypatch):
     items = [(f"q{k}", prose(100 + k, 30)) for k in range(9)]
     df = spark.createDataFrame([(k, t) for k, (_, t) in enumerate(items)], "doc_id long, text string")
