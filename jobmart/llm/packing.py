@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -21,7 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from jobmart.llm.common import kept_in_worker, saved, text_bytes
 from jobmart.sources.tables import read_table
@@ -34,7 +33,7 @@ GROUP = 50_000
 REMEMBERED = 800_000
 #: Latin letters that stay single letters in lower case and normal form.
 LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
-PIECE = ("start", "length", "ids_crc32", "doc_tokens")
+PIECE = ("start", "length", "doc_tokens")
 
 
 class WordIds:
@@ -93,27 +92,29 @@ class WordIds:
 
 def pieces(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", text_col: str = "text",
            sequence: int = SEQUENCE) -> DataFrame:
-    """(id, start, length, ids_crc32, doc_tokens): each document's ids, with an end id, cut into full
-    sequences and a rest."""
+    """(id, ids, start, length, doc_tokens): each document's ids, with an end id, cut into full
+    sequences and a rest. ``ids`` holds little-endian unsigned 32-bit numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = kept_in_worker(f"ids {tokenizer}", lambda: WordIds(tokenizer))
         for whole in batches:
             for batch in (whole.slice(k, 500) for k in range(0, len(whole), 500)):
-                rows, which = [], []
+                rows, parts, which = [], [], []
                 for k, ids in enumerate(words.encode(batch.column(1).to_pylist())):
                     ids += END_ID.to_bytes(4, "little")
                     n = len(ids) // 4
                     for start in range(0, n, sequence):
                         part = ids[4 * start:4 * (start + sequence)]
-                        rows.append((start, len(part) // 4, zlib.crc32(part), n))
+                        rows.append((start, len(part) // 4, n))
+                        parts.append(part)
                         which.append(k)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(which)), *(pa.array(c, pa.int64()) for c in zip(*rows))],
-                    ["id", *PIECE])
+                    [batch.column(0).take(pa.array(which)), pa.array(parts, pa.binary()),
+                     *(pa.array(c, pa.int64()) for c in zip(*rows))], ["id", "ids", *PIECE])
 
     rows = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"))
-    return rows.mapInArrow(run, StructType([rows.schema["id"], *(StructField(c, LongType()) for c in PIECE)]))
+    return rows.mapInArrow(run, StructType([rows.schema["id"], StructField("ids", BinaryType()),
+                                            *(StructField(c, LongType()) for c in PIECE)]))
 
 
 class OpenSequences:
@@ -164,26 +165,31 @@ def best_fit(lengths: list[int], sequence: int = SEQUENCE) -> list[tuple[int, in
 
 def pack(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", text_col: str = "text",
          sequence: int = SEQUENCE) -> DataFrame:
-    """One row per piece of a document: (id, start, length, ids_crc32, doc_tokens, sequence_id, offset).
+    """One row per piece of a document: (id, ids, start, length, doc_tokens, sequence_id, offset).
 
+    The ``ids`` of a sequence's pieces, joined in the order of ``offset``, are the sequence.
     A null or empty text is one piece that holds only the end id. Rows that repeat an id, or
     have none, are packed as documents of their own.
     """
-    cut = saved(pieces(docs, tokenizer, id_col=id_col, text_col=text_col, sequence=sequence))
+    cut = saved(pieces(docs, tokenizer, id_col=id_col, text_col=text_col, sequence=sequence)
+                .withColumn("piece", F.monotonically_increasing_id()))
     groups = max(1, cut.count() // GROUP)
 
-    def fill(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+    def fill(group: pd.DataFrame) -> pd.DataFrame:
         placed = best_fit(group["length"].tolist(), sequence)
-        group["sequence_id"] = [(key[0] << 32) + number for number, _ in placed]
-        group["offset"] = [offset for _, offset in placed]
-        return group.drop(columns="pack")
+        return pd.DataFrame({"piece": group["piece"],
+                             "sequence_id": [(int(group["pack"].iat[0]) << 32) + number for number, _ in placed],
+                             "offset": [offset for _, offset in placed]})
 
-    schema = StructType([*cut.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return (cut.withColumn("pack", F.pmod(F.xxhash64("id", "start", "ids_crc32"), F.lit(groups)))
-               .groupBy("pack").applyInPandas(fill, schema).withColumnRenamed("id", id_col))
+    # only lengths are grouped; the ids join their places afterwards
+    places = (cut.select("piece", "length", F.pmod(F.xxhash64("piece"), F.lit(groups)).alias("pack"))
+                 .groupBy("pack").applyInPandas(fill, "piece long, sequence_id long, offset long"))
+    return cut.join(places, "piece").drop("piece").withColumnRenamed("id", id_col)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
-    return pack(read_table(spark, tables_dir, "documents"),
-                os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Where all documents lie in sequences of 2048 tokens, with a checksum of each piece's ids."""
+    packed = pack(read_table(spark, tables_dir, "documents"),
+                  os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")

@@ -27,7 +27,8 @@ def check(rows, texts, sequence=2048):
         at = 0
         for r in sorted(by_doc[doc], key=lambda r: r["start"]):
             assert r["start"] == at and r["doc_tokens"] == len(ids)
-            assert r["ids_crc32"] == zlib.crc32(ids[at:at + r["length"]].tobytes())
+            part = ids[at:at + r["length"]].tobytes()
+            assert r["ids_crc32"] == zlib.crc32(part) if "ids_crc32" in r else r["ids"] == part
             at += r["length"]
         assert at == len(ids)
     for parts in by_sequence.values():
@@ -54,6 +55,18 @@ def test_words_with_marks(spark):
     check(packing.pack(df, PATH).collect(), dict(enumerate(texts)))
 
 
+def test_sequences_can_be_built_from_the_pieces(spark):
+    texts = ["one two three " * 30, "four", None, "five six " * 9]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = defaultdict(bytes)
+    for r in packing.pack(df, PATH, sequence=32).orderBy("sequence_id", "offset").collect():
+        found[r["sequence_id"]] += r["ids"]
+    ids = np.concatenate([np.frombuffer(sequence, "<u4") for sequence in found.values()])
+    encode = Tokenizer.from_file(PATH).encode
+    assert all(len(sequence) <= 4 * 32 for sequence in found.values())
+    assert sorted(ids) == sorted(i for t in texts for i in [*encode(t or "", add_special_tokens=False).ids, 1])
+
+
 def test_packing_of_the_document_table(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     rows = packing.packed_documents(spark, folder).collect()
