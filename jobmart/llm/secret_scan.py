@@ -1,6 +1,7 @@
 """Secrets in texts: long tokens, sorted out by a random forest trained on labelled findings.
 
-Tokens of at least ``SHORTEST`` characters are candidates. The forest tells secrets from
+Tokens of at least ``SHORTEST`` characters are candidates, and shorter ones that hold or
+stand beside a word such as "password". The forest tells secrets from
 long words, numbers, paths and digests by a token's length, changes between kinds of
 characters, share that common words cover, likeness to a path, and neighbouring words.
 Everything runs in built-in Spark functions and Spark's own forest.
@@ -30,17 +31,22 @@ FEATURES = ("length", "changes", "digits", "capitals", "marks", "covered", "path
 
 
 def candidates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, place, before, token, after): every long word with its neighbours; ``place`` counts words from 0.
+    """(id, place, before, token, after): every long word, and every word at a cue, with its neighbours.
 
-    A null or empty text has none; a missing neighbour is empty.
+    ``place`` counts words from 0. A word is at a cue if it or a neighbour matches ``CUES``. A null or empty text has none; a missing neighbour is empty.
     """
     words = docs.select(F.col(id_col).alias("id"), F.array_remove(
         F.split(F.coalesce(text_col, F.lit("")), WORD_BREAK), "").alias("words"))
-    places = F.filter(F.transform("words", lambda w, i: F.when(F.length(w) >= SHORTEST, i)), lambda i: i.isNotNull())
     near = lambda i: F.coalesce(F.get("words", i), F.lit(""))
+    chosen = lambda wanted: F.filter(F.transform("words", lambda w, i: F.when(wanted(w, i), i)), lambda i: i.isNotNull())
+    long = chosen(lambda w, i: F.length(w) >= SHORTEST)
+    cues = chosen(lambda w, i: w.rlike(CUES))
+    beside = F.filter(F.flatten(F.transform("cues", lambda i: F.array(i - 1, i, i + 1))),
+                      lambda i: (i >= 0) & (i < F.size("words")))
     found = F.transform("places", lambda i: F.struct(i.alias("place"), near(i - 1).alias("before"),
                                                      near(i).alias("token"), near(i + 1).alias("after")))
-    return words.select("*", places.alias("places")).select("id", F.inline(found))
+    return (words.select("*", long.alias("long"), cues.alias("cues"))
+                 .select("id", "words", F.array_union("long", beside).alias("places")).select("id", F.inline(found)))
 
 
 def common_words(docs: DataFrame, text_col: str = "text") -> list[str]:
