@@ -8,9 +8,9 @@ only, so every subword is scored once, in batches under a causal mask.
 The most frequent subwords have outputs of their own. The others share one, and their
 chance within it comes from their counts. A word's chance is a weighted mean of that of
 its subwords, that of its own frequency, and its share of the words before it in the text.
-Counts, of words and of subwords, cover all training documents. The weights are trained
-in numpy on a fixed share of these documents: each task trains on its part, and the mean
-of the tasks' weights starts the next round.
+Counts, of words and of subwords, cover all training documents, and so does the training
+of the weights in numpy: each task trains on its part, and the mean of the tasks' weights
+starts the next round.
 """
 
 from __future__ import annotations
@@ -40,8 +40,8 @@ END = 50256
 #: Subwords that the model tells apart as context and as output, and the width of its layers.
 SEEN, NAMED, WIDTH, HIDDEN = 1024, 128, 24, 32
 BLOCK = 16
-#: Share of the training documents that the weights are trained on, at least as many documents, and rounds.
-SHARE, LEAST, ROUNDS = 1 / 100, 2000, 2
+#: Training documents that one task learns from, at least, and rounds over all of them.
+PART, ROUNDS = 2000, 2
 #: Words whose counts every task holds; the others are joined.
 FREQUENT = 1 << 16
 START = SEEN + 1
@@ -231,6 +231,11 @@ def repeated_share(words: np.ndarray, text: np.ndarray, place: np.ndarray) -> np
     return before / np.maximum(place, 1)
 
 
+def training_parts(training: DataFrame, n_docs: int) -> DataFrame:
+    """The texts of all ``n_docs`` training documents, dealt into one partition for each task."""
+    return training.select("text").repartition(max(1, n_docs // PART))
+
+
 def score_documents(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, held_out, n_tokens, n_known, train_tokens, base_score, score) of every row.
 
@@ -269,8 +274,7 @@ def score_documents(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id",
     ids = words.mapInArrow(count_subwords, "subword long, n long").groupBy("subword").agg(F.sum("n").alias("n"))
     model = Model({r["subword"]: r["n"] for r in ids.collect()} | {END: n_docs})
 
-    share = min(1.0, max(SHARE, LEAST / max(1, n_docs)))
-    sample = saved(training.select("text").sample(share, seed=1).repartition(max(1, int(share * n_docs) // LEAST)))
+    parts = saved(training_parts(training, n_docs))
     for round_ in range(ROUNDS if n_docs else 0):
         def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             texts = [reader().text(text.lower().split()) for batch in batches for text in batch["text"]]
@@ -279,7 +283,7 @@ def score_documents(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id",
                 weights = train(model.weights, inputs, targets, 0.01 / (1 + 2 * round_), round_)
                 yield pd.DataFrame({"place": np.arange(len(weights)), "weight": weights.astype(float)})
 
-        means = sample.mapInPandas(learn, "place long, weight double").groupBy("place").agg(F.avg("weight")).collect()
+        means = parts.mapInPandas(learn, "place long, weight double").groupBy("place").agg(F.avg("weight")).collect()
         if means:
             model.weights = np.array([weight for _, weight in sorted(map(tuple, means))], np.float32)
 

@@ -79,6 +79,13 @@ def test_odd_documents(odd, odd_rows, monkeypatch):
     assert lm.score_documents(odd.limit(0), path).count() == 0
 
 
+def test_weights_are_trained_on_every_training_document(spark):
+    n = 2 * lm.PART + 500
+    parts = lm.training_parts(spark.range(n).selectExpr("cast(id as string) as text"), n)
+    assert parts.rdd.getNumPartitions() == 2
+    assert {int(r["text"]) for r in parts.collect()} == set(range(n))
+
+
 def test_held_out_documents_of_the_table(spark):
     """Held-out texts are clearly more likely than by the frequency of their subwords."""
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
