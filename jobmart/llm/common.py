@@ -43,10 +43,11 @@ def numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """``df`` with each row's place in ``order``, from 1.
 
     Rows are sorted in ranges, so no task sees them all; a row's place is the number of rows
-    in earlier ranges and its place within its own.
+    in earlier ranges and its place within its own. ``df`` is saved first, since the sort reads
+    it twice, once to find the ranges.
     """
     at = F.monotonically_increasing_id()  # the range in the upper bits, the place in it in the lower 33
-    rows = saved(df.orderBy(*order)).withColumn("__at", at).withColumn("__range", F.shiftright("__at", 33))
+    rows = saved(saved(df).orderBy(*order)).withColumn("__at", at).withColumn("__range", F.shiftright("__at", 33))
     sizes = rows.groupBy("__range").agg(F.count(F.lit(1)).alias("__rows"))  # one row for each task
     earlier = F.sum("__rows").over(Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1))
     before = sizes.select("__range", F.coalesce(earlier, F.lit(0)).alias("__before"))
