@@ -6,15 +6,18 @@ lower-cased search text. ``_`` in a name stands for any one character and
 matched with ``LIKE``; every other name with a plain substring test. Names
 shorter than three characters never take part.
 
-Containment has no key to shuffle on, so each posting is tested where it
-already lives and its text never moves. The dictionary's size is counted
-first. Up to ``max_inline_terms`` names, each name becomes its own literal
-test in one generated expression that yields the posting's matched names
-(wildcard patterns compiled once), which are then joined to the broadcast
-dictionary for their ids. Larger dictionaries are broadcast and joined with
-the containment condition (a nested-loop join); beyond
-``max_broadcast_terms`` they are split into chunks of at most that many
-terms, each broadcast and joined in turn, and the results are unioned.
+Each posting is tested where it already lives and its text never moves. The
+dictionary's size is counted first. Up to ``max_inline_terms`` names, each name
+becomes its own literal test in one generated expression that yields the
+posting's matched names (wildcard patterns compiled once), which are then joined
+to the dictionary for their ids.
+
+Larger dictionaries are indexed by short runs of characters. A text that holds a
+name also holds every run of six characters in it (of three, in a short name), so
+each name is filed under the one of its runs that the fewest postings hold. The runs of a posting are looked
+up in this index, and only the names found there are compared with its text. The
+work grows with the length of the texts and the number of near matches, not with
+postings times names.
 """
 
 from __future__ import annotations
@@ -22,9 +25,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.session import shared_root
+
 MIN_TERM_LENGTH = 3
 MAX_INLINE_TERMS = 1_000
-MAX_BROADCAST_TERMS = 20_000
+#: Characters in a run. Each length that names need adds as many rows as a text has characters.
+RUNS = (1, 2, 3, 6)
+#: Bytes of names and runs that are broadcast at once; a larger index is used in parts.
+MAX_INDEX_BYTES = 64 << 20
 
 
 def eligible_terms(terms: DataFrame, min_length: int = MIN_TERM_LENGTH) -> DataFrame:
@@ -54,9 +62,42 @@ def matched_names(text: Column, names: list[str]) -> Column:
     return F.array_compact(F.array(*tests)) if tests else F.array().cast("array<string>")
 
 
-def match_skills(postings: DataFrame, terms: DataFrame, *,
-                 max_inline_terms: int = MAX_INLINE_TERMS,
-                 max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:
+def runs(text: Column, length: int) -> Column:
+    """The different runs of ``length`` neighbouring characters in a text."""
+    if length == 0:
+        return F.array(F.lit(""))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"), F.lit(1)))
+
+
+def run_index(terms: DataFrame, texts: DataFrame) -> DataFrame:
+    """(run, length, skill_id, skill_name): each name under the rarest of its runs; names that can't match are left out.
+
+    Wildcards cut a name into pieces. The longest piece decides how long the run is; that of a
+    name of wildcards alone is empty.
+    """
+    pieces = F.split("skill_name", "[_%]")
+    longest = F.array_max(F.transform(pieces, F.length))
+    length, found = F.lit(0), F.when(F.col("length") == 0, runs(F.col("piece"), 0))
+    for n in RUNS:
+        length = F.when(longest >= n, n).otherwise(length)
+        found = found.when((F.col("length") == n) & (F.length("piece") >= n), runs(F.col("piece"), n))
+    named = (terms.select("skill_id", "skill_name", length.alias("length"), F.explode(pieces).alias("piece"))
+                  .select("skill_id", "skill_name", "length", F.explode(found).alias("run")).distinct())
+    lengths = [r["length"] for r in named.select("length").distinct().collect()]  # some of RUNS
+    frequency = (texts.select(text_runs(F.col("__text"), lengths)).groupBy("run").agg(F.count(F.lit(1)).alias("n"))
+                      .join(named.select("run").distinct(), "run", "left_semi"))
+    rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "run")).alias("rarest")
+    return (named.join(frequency, "run", "left").groupBy("skill_id", "skill_name", "length").agg(rarest)
+                 .where("rarest.n > 0").select("rarest.run", "length", "skill_id", "skill_name"))
+
+
+def text_runs(text: Column, lengths: list[int]) -> Column:
+    """One row for each different run of the given lengths in a text."""
+    return F.explode(F.concat(*(runs(text, n) for n in lengths)) if lengths else F.array().cast("array<string>")).alias("run")
+
+
+def match_skills(postings: DataFrame, terms: DataFrame, *, max_inline_terms: int = MAX_INLINE_TERMS,
+                 max_index_bytes: int = MAX_INDEX_BYTES) -> DataFrame:
     """(job_id, skill_id) for every posting and eligible term it mentions.
 
     ``postings`` carries ``job_id`` and ``search_text``; ``terms`` carries
@@ -71,17 +112,16 @@ def match_skills(postings: DataFrame, terms: DataFrame, *,
         ids = F.broadcast(eligible.withColumnRenamed("skill_name", "__name"))
         return (texts.select("job_id", F.explode(matched_names(F.col("__text"), names)).alias("__name"))
                      .join(ids, "__name").select("job_id", "skill_id"))
-    cond = term_matches(F.col("__text"), F.col("skill_name"))
-    if n_terms <= max_broadcast_terms:
-        return (texts.join(F.broadcast(eligible), cond, "inner")
-                     .select("job_id", "skill_id"))
-    n_chunks = -(-n_terms // max_broadcast_terms)
-    chunked = eligible.withColumn("__chunk", F.pmod(F.xxhash64("skill_id"), F.lit(n_chunks)))
-    parts = []
-    for i in range(n_chunks):
-        chunk = chunked.where(F.col("__chunk") == i).drop("__chunk")
-        parts.append(texts.join(F.broadcast(chunk), cond, "inner").select("job_id", "skill_id"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    shared_root(postings.sparkSession)
+    index = run_index(eligible, texts).checkpoint()
+    lengths = [r["length"] for r in index.select("length").distinct().collect()]
+    size = index.agg(F.sum(F.octet_length("skill_name") + F.octet_length("run"))).first()[0] or 0
+    n_parts = size // max_index_bytes + 1
+    looked_up = texts.select("job_id", "__text", text_runs(F.col("__text"), lengths))
+    found = None
+    for part in range(n_parts):
+        names = index.where(F.pmod(F.xxhash64("skill_id"), F.lit(n_parts)) == part).drop("length")
+        hits = (looked_up.join(F.broadcast(names), "run").where(term_matches(F.col("__text"), F.col("skill_name")))
+                         .select("job_id", "skill_id"))
+        found = hits if found is None else found.unionByName(hits)
+    return found

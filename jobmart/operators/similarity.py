@@ -17,6 +17,8 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.session import shared_root
+
 WORD_SPLIT = r"[^\p{L}\p{N}]+"
 
 # MinHash functions h(x) = (a * x + b) mod p over 31-bit shingle ids; with
@@ -44,14 +46,14 @@ def shingle_hashes(docs: DataFrame, *, k: int = 5, min_words: int = 50) -> DataF
 
 
 def signatures(shingles: DataFrame, n_hashes: int, seed: int = 17) -> DataFrame:
-    """(id, sig): the MinHash signature of each document's shingle set."""
+    """(id, sig, shingles): each document's shingle set and its MinHash signature."""
     rng = random.Random(seed)
     coeffs = [(rng.randrange(1, PRIME), rng.randrange(0, PRIME)) for _ in range(n_hashes)]
     x = F.col("h").bitwiseAND(F.lit(PRIME))
     mins = [F.min((x * F.lit(a) + F.lit(b)) % F.lit(PRIME)).alias(f"__m{j}")
             for j, (a, b) in enumerate(coeffs)]
-    agg = shingles.groupBy("id").agg(*mins)
-    return agg.select("id", F.array(*[f"__m{j}" for j in range(n_hashes)]).alias("sig"))
+    agg = shingles.groupBy("id").agg(*mins, F.collect_set("h").alias("shingles"))
+    return agg.select("id", F.array(*[f"__m{j}" for j in range(n_hashes)]).alias("sig"), "shingles")
 
 
 def text_key(text: Column, min_words: int = 50) -> Column:
@@ -84,23 +86,20 @@ def similar_texts(docs: DataFrame, *, within: str | None = None, k: int = 5, min
 
     With ``within``, ids are structs and only texts whose ids agree in this field are compared.
     """
-    shingles = shingle_hashes(docs, k=k, min_words=min_words)
-    sig = signatures(shingles, bands * rows)
+    shared_root(docs.sparkSession)
+    # stored, since both the search for candidates and their exact comparison read it
+    sig = signatures(shingle_hashes(docs, k=k, min_words=min_words), bands * rows).checkpoint()
     block = [F.col("id").getField(within)] if within else []
     banded = sig.select("id", F.posexplode(F.array(*[
         F.xxhash64(F.slice("sig", b * rows + 1, rows), *block) for b in range(bands)])).alias("band", "bucket"))
     a = banded.select(F.col("id").alias("id_a"), "band", "bucket")
     b = banded.select(F.col("id").alias("id_b"), "band", "bucket")
     candidates = (a.join(b, ["band", "bucket"]).where(F.col("id_a") < F.col("id_b"))
-                   .select("id_a", "id_b").distinct())
-    # exact shingle sets, only for documents that are in some candidate pair
-    in_pairs = candidates.select(F.col("id_a").alias("id")).union(candidates.select("id_b"))
-    sets = (shingles.join(in_pairs, "id", "left_semi")
-                    .groupBy("id").agg(F.collect_set("h").alias("shingles")))
-    sa = sets.select(F.col("id").alias("id_a"), F.col("shingles").alias("__sa"))
-    sb = sets.select(F.col("id").alias("id_b"), F.col("shingles").alias("__sb"))
+                   .select("id_a", "id_b").distinct().checkpoint())
+    sa = sig.select(F.col("id").alias("id_a"), F.col("shingles").alias("__sa"))
+    sb = sig.select(F.col("id").alias("id_b"), F.col("shingles").alias("__sb"))
     scored = (candidates.join(sa, "id_a").join(sb, "id_b")
                         .select("id_a", "id_b",
                                 (F.size(F.array_intersect("__sa", "__sb"))
                                  / F.size(F.array_union("__sa", "__sb"))).alias("similarity")))
-    return scored.where(F.col("similarity") >= threshold)
+    return scored.where(F.col("similarity") >= threshold).checkpoint()  # callers read pairs in both directions

@@ -6,6 +6,8 @@ inside words, nested and wildcard terms, and half-way means."""
 from __future__ import annotations
 
 import datetime as dt
+import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,24 +105,40 @@ def test_wildcard_and_case_rules(spark):
         assert got == [("a", 1), ("a", 3), ("b", 1), ("b", 3)]
 
 
-def test_chunked_dictionary_gives_the_same_bridge(raw, terms):
+def test_indexed_dictionary_gives_the_same_bridge(raw, terms):
     jobs = staging.stage(raw)
     texts = jobs.select("job_id", F.lower(F.concat_ws(" ", F.coalesce("title", F.lit("")),
                                                       F.coalesce("description", F.lit("")))).alias("search_text"))
     inline = _rows(match_skills(texts, terms), "job_id", "skill_id")
-    broadcast = _rows(match_skills(texts, terms, max_inline_terms=0), "job_id", "skill_id")
-    chunked = _rows(match_skills(texts, terms, max_inline_terms=0, max_broadcast_terms=3), "job_id", "skill_id")
-    assert inline == broadcast == chunked and inline
+    indexed = _rows(match_skills(texts, terms, max_inline_terms=0), "job_id", "skill_id")
+    in_parts = _rows(match_skills(texts, terms, max_inline_terms=0, max_index_bytes=40), "job_id", "skill_id")
+    assert inline == indexed == in_parts and inline
+
+
+def test_index_finds_names_of_every_kind(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("ab %_é😀\\\n", k=rng.randint(0, 60))) for _ in range(80)]
+    names = {"".join(rng.choices("ab_%é😀\\ ", k=rng.randint(3, 6))) for _ in range(300)} | {"___", "%%%", "_" * 50, "zzz"}
+    postings = spark.createDataFrame([(str(k), t) for k, t in enumerate(texts)], "job_id string, search_text string")
+    terms = spark.createDataFrame(list(enumerate(sorted(names))), "skill_id bigint, skill_name string")
+
+    def occurs(name, text):
+        pattern = "".join({"_": ".", "%": ".*"}.get(c, re.escape(c)) for c in name)
+        return re.search(pattern, text, re.S) is not None
+
+    expected = [(str(k), i) for k, t in enumerate(texts) for i, name in enumerate(sorted(names)) if occurs(name, t)]
+    for inline in (0, 1000):
+        assert _rows(match_skills(postings, terms, max_inline_terms=inline), "job_id", "skill_id") == sorted(expected)
 
 
 def test_matching_plans_never_shuffle_text_or_use_python(raw, terms):
     jobs = staging.stage(raw)
     texts = jobs.select("job_id", F.lower(F.coalesce("description", F.lit(""))).alias("search_text"))
     for df, join in ((match_skills(texts, terms), "BroadcastHashJoin"),
-                     (match_skills(texts, terms, max_inline_terms=0), "BroadcastNestedLoopJoin")):
+                     (match_skills(texts, terms, max_inline_terms=0), "BroadcastHashJoin")):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert join in plan
-        assert "CartesianProduct" not in plan
+        assert "CartesianProduct" not in plan and "NestedLoop" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
