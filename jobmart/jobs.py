@@ -135,9 +135,7 @@ def ingest_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _inputs(spark, tables_dir)
     wh = _warehouse(spark, i)
     wh.bootstrap()
-    landed = ingest.landed_rows(ingest.captured_postings(i.search_discovery, i.result_pages),
-                                wh.read_raw())
-    return wh.append("raw", "raw_postings", landed)
+    return refresh.land(wh, ingest.captured_postings(i.search_discovery, i.result_pages))
 
 
 def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,7 +161,7 @@ def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _warehouse(spark, i)
     wh.bootstrap()
     earlier = ingest.captured_postings(i.search_discovery, i.result_pages).where(F.col("run_id") <= STOPPED_RUN_ID)
-    wh.append("raw", "raw_postings", ingest.landed_rows(earlier, wh.read_raw()))
+    refresh.land(wh, earlier)
     rows = ingest.restart_landing(i.search_discovery, i.result_pages, wh.read_raw(),
                                   STOPPED_RUN_ID, RESTART_RUN_ID)
     return wh.append("raw", "raw_postings", rows)

@@ -94,6 +94,15 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def batches(self, layer: str, name: str) -> dict[str, DataFrame]:
+        """Each batch of the current version by its name; the seed, if any, is one."""
+        version = self.current_version(layer, name)
+        out = {b: self.spark.read.parquet(f"{version}/{b}") for b in self._children(version)
+               if b.startswith("b-") and self._exists(f"{version}/{b}/_SUCCESS")}
+        if self.raw_seed is not None and (layer, name) == ("raw", "raw_postings"):
+            out["seed"] = self.spark.read.parquet(self.raw_seed)
+        return out
+
     def read_raw(self) -> DataFrame:
         return self.read("raw", "raw_postings", RAW_POSTINGS)
 
