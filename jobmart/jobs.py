@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from jobmart.operators import marts
 from jobmart.operators import quality, similarity
 from jobmart.operators.quality import retype_column
-from jobmart.plans import (analytics, archive, captures, dictionary, history, identity, ingest, models,
-                           refresh, reposts, staging)
+from jobmart.plans import (analytics, archive, bundles, captures, dashboard, dictionary, employers, history, identity,
+                           ingest, models, refresh, relevance, reposts, staging, withdraw)
 from jobmart.plans import mart_history as mart_versions
 from jobmart.session import new_work_dir
 from jobmart.streaming import captures as stream_captures
@@ -124,6 +124,18 @@ def search_cover_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.search_cover_order(sets)
 
 
+def search_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the postings that searches list match their words better than all others do."""
+    i = _inputs(spark, tables_dir)
+    postings, wh = _postings(spark, tables_dir), _warehouse(spark, i)
+    text = F.concat_ws(" ", *(F.coalesce(c, F.lit("")) for c in ("title", "location", "description")))
+    texts = wh.replace("staging", "listed_texts", history.newest_listing_per_posting(postings).select(
+        F.col("job_id").alias("id"), text.alias("text")))
+    listed = wh.replace("staging", "listed", postings.select(
+        "keyword_ord", F.col("job_id").cast("string").alias("id")).distinct())
+    return relevance.search_relevance(wh, listed, texts, i.search_discovery.select("keyword_ord", "keyword"))
+
+
 def approx_distinct_postings_per_run_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.approx_distinct_postings_per_run_date(_postings(spark, tables_dir))
 
@@ -167,6 +179,17 @@ def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.append("raw", "raw_postings", rows)
 
 
+def withdraw_run(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """Lands all captures, then undoes one run (the first unless given)."""
+    i = _inputs(spark, tables_dir)
+    wh = _warehouse(spark, i)
+    captured = wh.replace("staging", "captured", ingest.captured_postings(i.search_discovery, i.result_pages))
+    refresh.land(wh, captured)
+    if run_id is None:
+        run_id = i.search_discovery.agg(F.min("run_id")).first()[0]
+    return withdraw.withdraw_run(wh, captured, i.skill_terms, run_id)
+
+
 # ------------------------------------------------------------ staging
 
 def posting_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,6 +274,15 @@ def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_not_null(_staged(spark, tables_dir), REQUIRED_COLUMNS, "job_id")
 
 
+def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings, employers and pay for every combination of month, place and skill, totals included."""
+    i = _inputs(spark, tables_dir)
+    wh = _warehouse(spark, i)
+    jobs = wh.replace("staging", "stg_jobs", staging.stage_with_extras(i.raw_postings))
+    return wh.replace("analytics", "dashboard_cube", dashboard.dashboard_cube(
+        jobs, staging.job_skills(jobs, i.skill_terms), i.skill_terms))
+
+
 def jobs_per_day_rolling_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.jobs_per_day_rolling(marts.jobs_per_day(_staged(spark, tables_dir)))
 
@@ -291,6 +323,11 @@ def skill_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.skill_cooccurrence(*_bridge(spark, tables_dir, store=True))
 
 
+def skill_bundles(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Three or more skills that are asked for together."""
+    return bundles.skill_bundles(*_bridge(spark, tables_dir, store=True), min_share)
+
+
 def skill_demand_by_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs, bridge, terms = _bridge(spark, tables_dir)
     return analytics.skill_demand_by_search(jobs, bridge, terms, _postings(spark, tables_dir))
@@ -446,6 +483,13 @@ def posting_history_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
                       history.history_versions(history.raw_observations(i.raw_postings)))
 
 
+def listing_version_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which stored version of a posting was current at each of its listings, and whether the listing differed."""
+    i = _inputs(spark, tables_dir)
+    listings = _warehouse(spark, i).replace("staging", "listings", history.typed_listings(_postings(spark, tables_dir)))
+    return history.listings_as_of(listings, i.raw_postings)
+
+
 def staging_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the newest captured version of each posting into staged postings."""
     i = _inputs(spark, tables_dir)
@@ -489,6 +533,20 @@ def employer_repost_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reposts.repost_rate(adverts)
 
 
+def employer_name_typos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employer names that differ by a single typing error."""
+    i = _inputs(spark, tables_dir)
+    return employers.name_typos(staging.stage(i.raw_postings.unionByName(i.agency_feed)))
+
+
+def employers_in_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many different employers posted from one week to another, for all weeks."""
+    i = _inputs(spark, tables_dir)
+    wh = _warehouse(spark, i)
+    employers.file_day_sketches(wh, staging.stage_with_extras(i.raw_postings))
+    return employers.employers_by_weeks(wh)
+
+
 def salary_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, report held-out error beside the baseline, store the model, fill gaps."""
     i = _inputs(spark, tables_dir)

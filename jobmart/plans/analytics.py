@@ -293,11 +293,20 @@ def skill_demand_trend(jobs: DataFrame, bridge: DataFrame, terms: DataFrame) ->
     return shares.withColumn("change", F.when(follows, F.col("share") - F.lag("share").over(w)))
 
 
+def place_of(location: str = "location") -> Column:
+    """The place that a location names, without case, outer spaces and what follows a comma."""
+    return F.regexp_replace(F.lower(F.split(location, ",").getItem(0)), r"(?U)^\s+|\s+$", "")
+
+
+def annual_salary(least: float = 2000) -> Column:
+    """The maximum salary where it is one for a year, not a day rate or zero."""
+    return F.when(F.col("salary_max") >= least, F.col("salary_max"))
+
+
 def salary_by_place_annual(jobs: DataFrame, least: float = 2000) -> DataFrame:
     """Mean annual maximum salary per place, whatever its spelling; day rates and zeros don't count."""
-    place = F.regexp_replace(F.lower(F.split("location", ",").getItem(0)), r"(?U)^\s+|\s+$", "")
-    annual = F.when(F.col("salary_max") >= least, F.col("salary_max"))
-    return jobs.groupBy(place.alias("place")).agg(
+    annual = annual_salary(least)
+    return jobs.groupBy(place_of().alias("place")).agg(
         F.count(annual).alias("n_salaried"), F.bround(F.avg(annual)).cast("int").alias("avg_salary"))
 
 

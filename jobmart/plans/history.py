@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.payload import payload
-from jobmart.operators.dedup import top_one_per_key
+from jobmart.operators.asof import last_before
+from jobmart.operators.dedup import first_in_order, top_one_per_key
 from jobmart.operators.sequences import numbered_starts, with_previous
-from jobmart.plans.ingest import API_SOURCE
+from jobmart.plans.ingest import API_SOURCE, LANDING_ORDER
 from jobmart.plans.staging import payload_rows, typed_fields
 from jobmart.schemas import STAGED_COLUMNS
 
@@ -39,9 +40,15 @@ def raw_observations(raw: DataFrame) -> DataFrame:
 
 def listing_observations(postings: DataFrame) -> DataFrame:
     """Captured listings typed the same way, timed by the page request."""
-    return _compact(postings.select(payload("job_data").alias("p"), "job_data",
-                                    F.col("requested_at").alias("observed_at"))
-                            .select(*typed_fields(), "observed_at", "job_data"))
+    return typed_listings(postings).select("job_id", *COMPARED_FIELDS, "observed_at", "job_data")
+
+
+def typed_listings(postings: DataFrame) -> DataFrame:
+    """``listing_observations`` with their place in the captures and the id there, ``page_job_id``."""
+    place = [*LANDING_ORDER, "page_job_id"]
+    return _compact(postings.withColumnRenamed("job_id", "page_job_id").select(
+        payload("job_data").alias("p"), "job_data", F.col("requested_at").alias("observed_at"), *place)
+        .select(*typed_fields(), "observed_at", "job_data", *place))
 
 
 def _previous(observations: DataFrame) -> DataFrame:
@@ -61,20 +68,43 @@ def change_log(observations: DataFrame) -> DataFrame:
                   .select(F.col("job_id").try_cast("bigint").alias("job_id"), "observed_at", "changed_fields"))
 
 
-def history_versions(observations: DataFrame) -> DataFrame:
-    """Versions of each posting: runs of consecutive equal observations."""
+def _version_starts(observations: DataFrame) -> DataFrame:
+    """The first observation of each version, numbered in ``seq``."""
     any_change = F.lit(False)
     for c in COMPARED_FIELDS:
         any_change = any_change | _differs(c)
     flagged = _previous(observations).withColumn("__new", ~F.col("has_prev") | any_change)
-    starts = numbered_starts(flagged, "job_id", "observed_at", "job_data", "__new")
-    return starts.select(
+    return numbered_starts(flagged, "job_id", "observed_at", "job_data", "__new")
+
+
+def history_versions(observations: DataFrame) -> DataFrame:
+    """Versions of each posting: runs of consecutive equal observations."""
+    return _version_starts(observations).select(
         "job_id", F.col("seq").alias("version_no"),
         F.col("observed_at").alias("valid_from"),
         F.col("next_observed_at").alias("valid_to"),
         "title", "location", "salary_max", "posted_date")
 
 
+def listings_as_of(listings: DataFrame, raw: DataFrame) -> DataFrame:
+    """For each listing, the stored version that was current when the board showed it, and whether they differ.
+
+    ``listings`` are captured postings with their typed fields. The store holds ``raw`` and the
+    first listing of each posting that ``raw`` lacks.
+    """
+    fresh = listings.join(raw.select(F.col("job_id").alias("page_job_id")), "page_job_id", "left_anti")
+    landed = first_in_order(fresh, ["page_job_id"], LANDING_ORDER)
+    columns = ["job_id", *COMPARED_FIELDS, "observed_at", "job_data"]
+    starts = _version_starts(raw_observations(raw).select(*columns).unionByName(landed.select(*columns)))
+    version = F.struct(F.col("seq").alias("version_no"), *COMPARED_FIELDS)
+    found = last_before(listings.drop("job_data"), starts, "job_id", "observed_at", version, F.col("seq"))
+    same = F.lit(True)
+    for c in COMPARED_FIELDS:
+        same = same & F.col(c).eqNullSafe(F.col("current").getField(c))
+    return found.select(*LANDING_ORDER, F.col("page_job_id").alias("job_id"), "current.version_no",
+                        F.when(F.col("current").isNotNull(), ~same).alias("differs"))
+
+
 def newest_listing_per_posting(postings: DataFrame) -> DataFrame:
     """Per jobId the captured listing from the latest request, typed for staging."""
     typed = (postings.select(payload("job_data").alias("p"), "job_data", "requested_at")

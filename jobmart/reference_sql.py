@@ -1,7 +1,7 @@
 """Plain-SQL statements of what several jobs compute, for checking them.
 
 Each constant is a DuckDB query over views named after the input tables
-(``raw_postings``, ``skill_terms``, ``search_discovery``, ``result_pages``)
+(``raw_postings``, ``skill_terms``, ``search_discovery``, ``result_pages``, ``agency_feed``)
 and returns the same columns as the job of the same name in
 :mod:`jobmart.jobs`. They are written for clarity, not speed, and are used
 by the test-suite to compare the Spark jobs with an independent engine.
@@ -505,6 +505,104 @@ reach(src, dst) AS (SELECT src, dst FROM edges UNION SELECT r.src, e.dst FROM re
 c AS (SELECT src AS skill_name, min(dst) AS component FROM reach GROUP BY src)
 SELECT skill_name, component, count(*) OVER (PARTITION BY component)::BIGINT AS component_size FROM c"""
 
+_PLACE = r"lower(regexp_replace(split_part(location, ',', 1), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))"
+
+DASHBOARD_CUBE = f"""
+WITH {_RAW_FIELDS},
+stg AS ({STAGED_POSTINGS}),
+kept AS (SELECT DISTINCT ON (job_id) coalesce(CAST(TRY_CAST(jid AS BIGINT) AS VARCHAR), jid) AS job_id,
+           TRY_CAST(json_extract_string(job_data, '$.employerId') AS BIGINT) AS employer_id
+         FROM raw_fields ORDER BY job_id, ingested_at DESC NULLS FIRST, job_data),
+facts AS (SELECT s.job_id, date_trunc('month', posted_date)::DATE AS month, {_PLACE} AS place, employer_id,
+            CASE WHEN salary_max >= 2000 THEN salary_max END AS salary
+          FROM stg s JOIN kept k ON s.job_id IS NOT DISTINCT FROM k.job_id),
+named AS (SELECT DISTINCT b.job_id, t.skill_name FROM ({JOB_SKILLS}) b JOIN skill_terms t USING (skill_id))
+SELECT grouping(month) = 0 AS by_month, grouping(place) = 0 AS by_place, false AS by_skill, month, place,
+       NULL::VARCHAR AS skill_name, count(*) AS n_jobs, count(DISTINCT employer_id) AS n_employers, avg(salary) AS avg_salary
+FROM facts GROUP BY CUBE (month, place)
+UNION ALL
+SELECT grouping(month) = 0, grouping(place) = 0, true, month, place, skill_name, count(*), count(DISTINCT employer_id),
+       avg(salary)
+FROM facts f JOIN named n ON f.job_id IS NOT DISTINCT FROM n.job_id
+GROUP BY GROUPING SETS ((month, place, skill_name), (month, skill_name), (place, skill_name), (skill_name))"""
+
+WITHDRAW_RUN = f"""
+WITH {_LANDING},
+others AS (
+  SELECT job_id, min_by(run_id, (run_id, keyword_ord, page, pos)) AS new_run_id FROM p
+  WHERE run_id <> (SELECT min(run_id) FROM search_discovery) GROUP BY job_id)
+SELECT job_id, new_run_id FROM firsts LEFT JOIN others USING (job_id)
+WHERE run_id = (SELECT min(run_id) FROM search_discovery)"""
+
+_BOTH_STORES = "FROM (SELECT * FROM raw_postings UNION ALL SELECT * FROM agency_feed)"
+
+EMPLOYER_NAME_TYPOS = f"""
+WITH stg AS ({STAGED_POSTINGS.replace("FROM raw_postings", _BOTH_STORES)}),
+names AS (SELECT lower(regexp_replace(company_name, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')) AS name, count(*) AS n
+          FROM stg GROUP BY 1 HAVING name <> '')
+SELECT a.name, b.name, a.n, b.n FROM names a JOIN names b ON a.name < b.name AND levenshtein(a.name, b.name) = 1"""
+
+_LISTED = f"""
+pages AS (SELECT DISTINCT ON (request_id) request_id, requested_at,
+            CASE WHEN status = 200 THEN body END AS body FROM result_pages),
+els AS (SELECT c.run_id, c.keyword_ord, c.page, g.requested_at, CAST(json_extract(g.body, '$.results') AS JSON[]) AS a
+        FROM ({PAGE_CUTOFF}) c JOIN pages g USING (request_id)),
+listed AS (SELECT run_id, keyword_ord, page, requested_at, CAST(unnest(range(len(a))) AS INTEGER) AS pos, unnest(a) AS el
+           FROM els WHERE a IS NOT NULL)"""
+
+
+def _versioned_fields(json: str) -> str:
+    text = ", ".join(f"json_extract_string({json}, '$.{key}')" for key in
+                     ("jobTitle", "employerName", "locationName", "jobDescription", "jobUrl"))
+    numbers = ", ".join(f"CAST(NULLIF(json_extract_string({json}, '$.{key}'), '') AS DOUBLE)" for key in
+                        ("minimumSalary", "maximumSalary"))
+    return f"md5(CAST(row({text}, {numbers}, strptime(json_extract_string({json}, '$.date'), '%d/%m/%Y')) AS VARCHAR))"
+
+
+LISTING_VERSION_AS_OF = f"""
+WITH {_LISTED},
+l AS (SELECT * EXCLUDE el, CAST(json_extract_string(el, '$.jobId') AS BIGINT) AS job_id, CAST(el AS VARCHAR) AS job_data,
+        {_versioned_fields('el')} AS fields FROM listed),
+obs AS (
+  SELECT CAST(json_extract_string(job_data, '$.jobId') AS BIGINT) AS job_id, ingested_at AS seen_at, job_data,
+    {_versioned_fields('job_data')} AS fields
+  FROM raw_postings WHERE ingested_at IS NOT NULL
+  UNION ALL
+  SELECT * FROM (SELECT DISTINCT ON (job_id) job_id, requested_at, job_data, fields FROM l
+    WHERE job_id NOT IN (SELECT job_id FROM raw_postings) ORDER BY job_id, run_id, keyword_ord, page, pos)),
+marked AS (SELECT *, fields IS DISTINCT FROM lag(fields) OVER (PARTITION BY job_id ORDER BY seen_at, job_data) AS starts FROM obs),
+versions AS (SELECT job_id, seen_at, fields, row_number() OVER (PARTITION BY job_id ORDER BY seen_at, job_data) AS no
+             FROM marked WHERE starts),
+current AS (SELECT run_id, keyword_ord, page, pos, l.job_id, max(no) AS no, max_by(v.fields, no) <> any_value(l.fields) AS differs
+            FROM l LEFT JOIN versions v ON v.job_id = l.job_id AND v.seen_at < l.requested_at GROUP BY ALL)
+SELECT run_id, keyword_ord, page, pos, job_id, no, differs FROM current"""
+
+SEARCH_RELEVANCE = f"""
+WITH {_LISTED},
+docs AS (
+  SELECT DISTINCT ON (id) CAST(json_extract_string(el, '$.jobId') AS BIGINT) AS id, regexp_extract_all(lower(
+      coalesce(json_extract_string(el, '$.jobTitle'), '') || ' ' || coalesce(json_extract_string(el, '$.locationName'), '')
+      || ' ' || coalesce(json_extract_string(el, '$.jobDescription'), '')), '[\\p{{L}}\\p{{N}}]+') AS words
+  FROM listed ORDER BY id, requested_at DESC NULLS LAST, CAST(el AS VARCHAR)),
+wanted AS (SELECT DISTINCT keyword_ord, unnest(regexp_extract_all(lower(keyword), '[\\p{{L}}\\p{{N}}]+')) AS word
+           FROM search_discovery),
+f AS (SELECT id, len(words) AS length, w.word, len(list_filter(words, lambda x: x = w.word)) AS f
+      FROM docs, (SELECT DISTINCT word FROM wanted) w WHERE list_contains(words, w.word)),
+n AS (SELECT word, count(*) AS n FROM f GROUP BY word),
+size AS (SELECT count(*) AS all_docs, avg(len(words)) AS mean FROM docs),
+scored AS (SELECT id, word, ln(1 + (all_docs - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * length / mean)) AS score
+           FROM f JOIN n USING (word), size),
+searches AS (SELECT DISTINCT keyword_ord FROM listed),
+pairs AS (SELECT DISTINCT keyword_ord, CAST(json_extract_string(el, '$.jobId') AS BIGINT) AS id FROM listed),
+totals AS (
+  SELECT s.keyword_ord, d.id, coalesce(sum(score), 0) AS score, count(score) AS found, count(w.word) AS words,
+    (s.keyword_ord, d.id) IN (SELECT (keyword_ord, id) FROM pairs) AS is_listed
+  FROM searches s CROSS JOIN docs d LEFT JOIN wanted w USING (keyword_ord)
+    LEFT JOIN scored c ON c.id = d.id AND c.word = w.word GROUP BY ALL)
+SELECT keyword_ord, count(*) FILTER (is_listed), count(*) FILTER (is_listed AND found = words),
+       avg(score) FILTER (is_listed), avg(score) FILTER (NOT is_listed)
+FROM totals GROUP BY keyword_ord"""
+
 # Name of each job with a statement here, mapped to its SQL.
 BY_JOB = {
     "build_staging_jobs": STAGED_POSTINGS,
@@ -557,4 +655,9 @@ BY_JOB = {
     "staging_upsert": STAGING_UPSERT,
     "employer_identity_groups": EMPLOYER_IDENTITY_GROUPS,
     "skill_graph_components": SKILL_GRAPH_COMPONENTS,
+    "dashboard_cube": DASHBOARD_CUBE,
+    "withdraw_run": WITHDRAW_RUN,
+    "employer_name_typos": EMPLOYER_NAME_TYPOS,
+    "listing_version_as_of": LISTING_VERSION_AS_OF,
+    "search_relevance": SEARCH_RELEVANCE,
 }

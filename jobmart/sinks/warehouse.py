@@ -19,7 +19,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,22 +86,31 @@ class Warehouse:
         if seed is not None:
             parts.append(self.spark.read.parquet(seed))
         if version is not None:
-            reader = self.spark.read.option("recursiveFileLookup", "true")
-            if schema is not None:
-                reader = reader.schema(schema)
-            parts.append(reader.parquet(version))
+            parts.append(self.read_own(layer, name, schema))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
 
+    def seed(self, layer: str, name: str) -> DataFrame | None:
+        """The read-only rows of a table that lie outside the warehouse, if any."""
+        raw = (layer, name) == ("raw", "raw_postings")
+        return self.spark.read.parquet(self.raw_seed) if raw and self.raw_seed is not None else None
+
+    def read_own(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """The rows of a table's current version, without its seed."""
+        reader = self.spark.read.option("recursiveFileLookup", "true")
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.current_version(layer, name))
+
     def batches(self, layer: str, name: str) -> dict[str, DataFrame]:
         """Each batch of the current version by its name; the seed, if any, is one."""
         version = self.current_version(layer, name)
         out = {b: self.spark.read.parquet(f"{version}/{b}") for b in self._children(version)
                if b.startswith("b-") and self._exists(f"{version}/{b}/_SUCCESS")}
-        if self.raw_seed is not None and (layer, name) == ("raw", "raw_postings"):
-            out["seed"] = self.spark.read.parquet(self.raw_seed)
+        if (seed := self.seed(layer, name)) is not None:
+            out["seed"] = seed
         return out
 
     def read_raw(self) -> DataFrame:
@@ -119,9 +129,24 @@ class Warehouse:
         version = f"{self.table_dir(layer, name)}/{version or self.next_version()}"
         batch = self._new_batch(version)
         df.write.mode("errorifexists").parquet(batch)
-        self._touch(f"{version}/{COMMIT_MARKER}")
+        self._commit(version)
         return self.spark.read.option("recursiveFileLookup", "true").parquet(version)
 
+    def _commit(self, version: str) -> None:
+        self._touch(f"{version}/{COMMIT_MARKER}")
+
+    @contextmanager
+    def together(self) -> Iterator[Warehouse]:
+        """A view of the warehouse whose new versions are all committed at the end, or none if a step fails.
+
+        Committing takes a moment for each table; one that stops in between leaves some committed.
+        """
+        view, written = Warehouse(self.spark, self.root, raw_seed=self.raw_seed), []
+        view._commit = written.append
+        yield view
+        for version in written:
+            self._commit(version)
+
     def append(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         """Add ``df`` to the table as a new batch; returns the batch read back."""
         version = self.current_version(layer, name)

@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 from jobmart.session import build_session
 
-TABLES = ("raw_postings", "skill_terms", "search_discovery", "result_pages")
+TABLES = ("raw_postings", "skill_terms", "search_discovery", "result_pages", "agency_feed")
 
 
 def data_dir(name: str) -> str:
