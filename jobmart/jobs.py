@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from jobmart.operators import marts
 from jobmart.operators import quality, similarity
 from jobmart.operators.quality import retype_column
-from jobmart.plans import (analytics, archive, bundles, captures, dashboard, dictionary, employers, history, identity,
-                           ingest, models, refresh, relevance, reposts, staging, withdraw)
+from jobmart.plans import (analytics, archive, breaks, bundles, captures, dashboard, dictionary, employers, history,
+                           identity, ingest, models, pay, refresh, relevance, reposts, staging, vacancies, withdraw)
 from jobmart.plans import mart_history as mart_versions
 from jobmart.session import new_work_dir
 from jobmart.streaming import captures as stream_captures
@@ -547,6 +547,24 @@ def employers_in_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return employers.employers_by_weeks(wh)
 
 
+def merge_agency_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vacancies of the raw store and the agency feed; one advertised again under a new id counts once."""
+    i = _inputs(spark, tables_dir)
+    kept = staging.stage_with_extras(i.raw_postings.unionByName(i.agency_feed))
+    return vacancies.merged_vacancies(_warehouse(spark, i), kept)
+
+
+def posting_rate_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the daily number of postings shifted in each place."""
+    return breaks.posting_rate_breaks(_staged(spark, tables_dir))
+
+
+def skill_pay_premium(spark: SparkSession, tables_dir: str, min_jobs: int = 20) -> DataFrame:
+    """What each skill adds to yearly pay, place and other skills being equal."""
+    return pay.skill_pay_premium(_warehouse(spark, _inputs(spark, tables_dir)),
+                                 *_bridge(spark, tables_dir, store=True), min_jobs)
+
+
 def salary_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, report held-out error beside the baseline, store the model, fill gaps."""
     i = _inputs(spark, tables_dir)

@@ -103,3 +103,30 @@ def similar_texts(docs: DataFrame, *, within: str | None = None, k: int = 5, min
                                 (F.size(F.array_intersect("__sa", "__sb"))
                                  / F.size(F.array_union("__sa", "__sb"))).alias("similarity")))
     return scored.where(F.col("similarity") >= threshold).checkpoint()  # callers read pairs in both directions
+
+
+def all_similar_texts(docs: DataFrame, *, within: str, k: int = 5, min_words: int = 50, threshold: float = 0.75) -> DataFrame:
+    """(id_a, id_b, similarity) for id_a < id_b with Jaccard >= threshold: every such pair, not most of them.
+
+    Ids are structs, and only texts whose ids agree in the field ``within`` are compared. Each text's
+    shingles are put in order from rare to frequent. Two texts that are similar enough must share one
+    among the first few, so only texts that do so are compared; common passages are never among these.
+    """
+    shared_root(docs.sparkSession)
+    sets = (shingle_hashes(docs, k=k, min_words=min_words).groupBy("id")
+            .agg(F.collect_set("h").alias("shingles")).checkpoint())
+    rows = sets.select("id", F.col("id").getField(within).alias("block"), F.explode("shingles").alias("h"))
+    holders = rows.groupBy("block", "h").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    ordered = (rows.join(holders, ["block", "h"], "left").groupBy("id", "block")
+                   .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "h"))).alias("ordered")))
+    size = F.size("ordered")
+    first = ordered.select("id", "block", size.alias("size"), F.explode(F.slice(
+        "ordered", 1, size - F.ceil(size * threshold - 1e-9).cast("int") + 1)).alias("s")).where("s.n > 1")
+    side = lambda x: first.select("block", F.col("s.h").alias("h"), F.col("id").alias(f"id_{x}"), F.col("size").alias(f"size_{x}"))
+    near = (F.col("id_a") < F.col("id_b")) & (F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b") - 1e-9)
+    candidates = side("a").join(side("b"), ["block", "h"]).where(near).select("id_a", "id_b").distinct()
+    of = lambda x: sets.select(F.col("id").alias(f"id_{x}"), F.col("shingles").alias(f"shingles_{x}"))
+    shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    similarity = shared / (F.size("shingles_a") + F.size("shingles_b") - shared)
+    return (candidates.join(of("a"), "id_a").join(of("b"), "id_b")
+                      .select("id_a", "id_b", similarity.alias("similarity")).where(F.col("similarity") >= threshold))
