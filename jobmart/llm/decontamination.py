@@ -184,10 +184,12 @@ def _leaks_of(rows: DataFrame, items: Items, item_type: StructField, similarity:
     return rows.mapInArrow(compare, StructType([rows.schema["id"], item_type, StructField("similarity", DoubleType())]))
 
 
-def clean_documents(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; rows without an id stay."""
-    leaks = find_leaks(docs, benchmark, id_col=id_col).select(id_col).distinct()
-    return docs.join(leaks, id_col, "left_anti").select(docs.columns)
+def clean_documents(docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text holds a benchmark item, whatever their id."""
+    key = F.md5(text_col)
+    leaks = find_leaks(docs.select(key.alias("key"), text_col), benchmark, id_col="key", text_col=text_col)
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    return rows.join(leaks.select("key").distinct(), "key", "left_anti").select("row.*")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

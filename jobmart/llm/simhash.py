@@ -191,14 +191,14 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 def one_of_each(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near duplicates, that of the smallest id.
 
-    Rows that repeat an id are one document, of which one row stays. Rows without an
-    id cannot be told apart; they all stay.
+    Rows equal in id and text are one document, of which one row stays; different texts under one id
+    are judged apart. Documents without an id are judged too, and come last.
     """
-    found = near_duplicates(docs, id_col=id_col, text_col=text_col)
-    copies = found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    kept = docs.join(copies, id_col, "left_anti").select(docs.columns)
-    return (kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col])
-                .unionByName(kept.where(F.col(id_col).isNull())))
+    key = F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), F.md5(text_col).alias("text"))
+    keyed = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), key.alias("key"))
+    found = near_duplicates(keyed, id_col="key")
+    kept = found.where(F.col("key") == F.col("component_id")).select("key").distinct()
+    return keyed.drop("text").join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def test_exact_and_edited_copies_are_found(spark):
     found = decontamination.find_leaks(df, benchmark).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == expected | {(None, 0)}
     kept = {r["doc_id"] for r in decontamination.clean_documents(df, benchmark).collect()}
-    assert kept == {d for d, _ in docs} - {d for d, _ in expected}
+    assert kept == {d for d, _ in docs} - {d for d, _ in expected} - {None}
     assert decontamination.find_leaks(df, benchmark.limit(0)).count() == 0
 
 

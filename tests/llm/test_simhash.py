@@ -67,5 +67,6 @@ def test_one_document_of_each_group_stays(odd, spark):
     kept = simhash.one_of_each(odd)
     assert kept.columns == odd.columns
     ids = [r["doc_id"] for r in kept.collect()]
-    assert sorted(i for i in ids if i is not None) == [1, 4, 7, 8, 9, 10, 11, 12] and ids.count(None) == 1 + 1
+    assert sorted(i for i in ids if i is not None) == [1, 4, 7, 8, 9, 10, 11, 12]
+    assert ids.count(None) == 1  # the other one without an id has no words, like document 4
     assert simhash.one_of_each(odd.limit(0)).count() == 0
