@@ -33,8 +33,10 @@ def leave_out_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Puts placeholders for personal data; ``n_chars`` follows the new text."""
+    """Puts placeholders for personal data; ``n_chars``, if there, follows the new text."""
     masked = personal_data.without_personal_data(docs)
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
