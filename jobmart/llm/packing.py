@@ -14,6 +14,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -37,7 +38,7 @@ PIECE = ("start", "length", "doc_tokens")
 
 
 class WordIds:
-    """Token ids of words, as little-endian unsigned 32-bit numbers.
+    """Token ids of words, as little-endian unsigned numbers of 16 bits, or 32 for a larger vocabulary.
 
     The tokenizer never joins characters over white space, so the ids of a text are
     those of its words in turn.
@@ -49,6 +50,7 @@ class WordIds:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
         vocabulary = self.tokenizer.get_vocab()
+        self.type = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a run of letters
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
@@ -68,14 +70,14 @@ class WordIds:
                 others.append(word)
         plain = [w for w in plain if w not in self.known]
         if plain:  # runs of letters are tokenized together, and told apart by the ids that end them
-            ids = np.array(self._ids([b" ".join(plain)])[0], "<u4")
-            stops = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+            ids = np.array(self._ids([b" ".join(plain)])[0], self.type)
+            stops = (self.type.itemsize * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
             data = ids.tobytes()
             for word, start, stop in zip(plain, [0, *stops], stops):
                 self.known[word] = data[start:stop]
         others += [b".", b","]
         for word, ids in zip(others, self._ids(others)):
-            self.known[word] = np.array(ids, "<u4").tobytes()
+            self.known[word] = np.array(ids, self.type).tobytes()
         for word in marked:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
 
@@ -93,19 +95,21 @@ class WordIds:
 def pieces(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", text_col: str = "text",
            sequence: int = SEQUENCE) -> DataFrame:
     """(id, ids, start, length, doc_tokens): each document's ids, with an end id, cut into full
-    sequences and a rest. ``ids`` holds little-endian unsigned 32-bit numbers."""
+    sequences and a rest. ``ids`` holds little-endian unsigned numbers of 16 bits, or of 32 if the
+    vocabulary needs them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = kept_in_worker(f"ids {tokenizer}", lambda: WordIds(tokenizer))
+        width = words.type.itemsize
         for whole in batches:
             for batch in (whole.slice(k, 500) for k in range(0, len(whole), 500)):
                 rows, parts, which = [], [], []
                 for k, ids in enumerate(words.encode(batch.column(1).to_pylist())):
-                    ids += END_ID.to_bytes(4, "little")
-                    n = len(ids) // 4
+                    ids += END_ID.to_bytes(width, "little")
+                    n = len(ids) // width
                     for start in range(0, n, sequence):
-                        part = ids[4 * start:4 * (start + sequence)]
-                        rows.append((start, len(part) // 4, n))
+                        part = ids[width * start:width * (start + sequence)]
+                        rows.append((start, len(part) // width, n))
                         parts.append(part)
                         which.append(k)
                 yield pa.RecordBatch.from_arrays(
@@ -187,9 +191,15 @@ def pack(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id", text_col: s
     return cut.join(places, "piece").drop("piece").withColumnRenamed("id", id_col)
 
 
+@F.pandas_udf(LongType())
+def wide_crc32(ids: pd.Series, lengths: pd.Series) -> pd.Series:
+    """Checksum of a piece's ids as 32-bit numbers."""
+    return pd.Series([crc32(np.frombuffer(i, f"<u{len(i) // n}").astype("<u4").tobytes()) for i, n in zip(ids, lengths)])
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where all documents lie in sequences of 2048 tokens, with a checksum of each piece's ids."""
     packed = pack(read_table(spark, tables_dir, "documents"),
                   os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+    return packed.select("doc_id", "start", "length", wide_crc32("ids", "length").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")

@@ -27,8 +27,9 @@ def check(rows, texts, sequence=2048):
         at = 0
         for r in sorted(by_doc[doc], key=lambda r: r["start"]):
             assert r["start"] == at and r["doc_tokens"] == len(ids)
-            part = ids[at:at + r["length"]].tobytes()
-            assert r["ids_crc32"] == zlib.crc32(part) if "ids_crc32" in r else r["ids"] == part
+            part = ids[at:at + r["length"]]
+            assert (r["ids_crc32"] == zlib.crc32(part.tobytes()) if "ids_crc32" in r
+                    else r["ids"] == part.astype("<u2").tobytes())
             at += r["length"]
         assert at == len(ids)
     for parts in by_sequence.values():
@@ -61,9 +62,9 @@ def test_sequences_can_be_built_from_the_pieces(spark):
     found = defaultdict(bytes)
     for r in packing.pack(df, PATH, sequence=32).orderBy("sequence_id", "offset").collect():
         found[r["sequence_id"]] += r["ids"]
-    ids = np.concatenate([np.frombuffer(sequence, "<u4") for sequence in found.values()])
+    ids = np.concatenate([np.frombuffer(sequence, "<u2") for sequence in found.values()])
     encode = Tokenizer.from_file(PATH).encode
-    assert all(len(sequence) <= 4 * 32 for sequence in found.values())
+    assert all(len(sequence) <= 2 * 32 for sequence in found.values())
     assert sorted(ids) == sorted(i for t in texts for i in [*encode(t or "", add_special_tokens=False).ids, 1])
 
 
