@@ -20,19 +20,19 @@ from jobmart.schemas import RAW_POSTINGS
 
 # Made-up postings for the test, in arrival order.
 POSTINGS = [
-    '{"jobId":1,"jobTitle":"Data Engineer","employerName":"Acme","locationName":"London","minimumSalary":40000,"maximumSalary":50000,"jobDescription":"Python and SQL","date":"01/03/2024","expirationDate":"13/04/2024","jobUrl":"https://example.com/jobs/1"}',
-    '{"jobId":1,"jobTitle":"Senior Data Engineer","employerName":"Acme","locationName":"London","minimumSalary":50000,"maximumSalary":60000,"jobDescription":"Python, python and PostgreSQL","date":"01/03/2024"}',
-    '{"jobId":2,"jobTitle":"JavaScript Developer","locationName":"London","minimumSalary":"","maximumSalary":"60001","jobDescription":"Excellent digital team","date":"01/03/2024"}',
-    '{"jobId":3,"jobTitle":"Analyst, Power","locationName":"Leeds","minimumSalary":25000.5,"maximumSalary":30001,"jobDescription":"BI reports in R and Go","date":"2/3/2024"}',
-    '{"jobId":4,"jobTitle":null,"locationName":"Leeds","minimumSalary":25001.5,"maximumSalary":30002,"jobDescription":"Scalable ETL","date":"29/02/2024"}',
-    '{"jobId":5,"jobTitle":"SQL Apprentice","locationName":"Remote","minimumSalary":null,"maximumSalary":"","date":null}',
+    '{"jobId":1,"jobTitle":"Baker","employerName":"Acme","locationName":"London","minimumSalary":40000,"maximumSalary":50000,"jobDescription":"Baking and grill work","date":"01/03/2024","expirationDate":"13/04/2024","jobUrl":"https://example.com/jobs/1"}',
+    '{"jobId":1,"jobTitle":"Senior Baker","employerName":"Acme","locationName":"London","minimumSalary":50000,"maximumSalary":60000,"jobDescription":"Baking, baking and ChargriLL","date":"01/03/2024"}',
+    '{"jobId":2,"jobTitle":"Sandwich Maker","locationName":"London","minimumSalary":"","maximumSalary":"60001","jobDescription":"Pleasant seaside canteen","date":"01/03/2024"}',
+    '{"jobId":3,"jobTitle":"Cook, Cold","locationName":"Leeds","minimumSalary":25000.5,"maximumSalary":30001,"jobDescription":"Store duties in a bar","date":"2/3/2024"}',
+    '{"jobId":4,"jobTitle":null,"locationName":"Leeds","minimumSalary":25001.5,"maximumSalary":30002,"jobDescription":"Breadth of STEWS","date":"29/02/2024"}',
+    '{"jobId":5,"jobTitle":"GRILL Apprentice","locationName":"Remote","minimumSalary":null,"maximumSalary":"","date":null}',
     '{"jobId":6,"maximumSalary":20000,"extra":{"kept":true}}',
-    '{"jobId":"10","jobTitle":"Data modelling lead","locationName":"london","maximumSalary":0,"jobDescription":"Machine-learning, PowerBI","date":"02/03/2024"}',
+    '{"jobId":"10","jobTitle":"Flavour testing lead","locationName":"london","maximumSalary":0,"jobDescription":"Wine-tasting, ColdStore","date":"02/03/2024"}',
 ]
 
-TERMS = [(1, "python"), (2, "sql"), (3, "r"), (4, "scala"), (5, "java"), (6, "javascript"), (8, "go"),
-         (11, "excel"), (12, "power bi"), (16, "postgresql"), (42, "git"), (51, "etl"),
-         (54, "data modeling"), (58, "machine learning")]
+# Short terms, one within another, within a word, from title to description, and spelt differently.
+TERMS = list(enumerate(["baking", "grill", "a", "bread", "sand", "sandwich", "in", "ant", "cold store", "chargrill",
+                        "tee", "stew", "flavor testing", "wine tasting"], 1))
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +56,7 @@ def test_latest_version_wins_and_fields_are_typed(raw):
     jobs = staging.stage(raw)
     assert jobs.count() == 7
     one = jobs.where("job_id = '1'").first()
-    assert one.title == "Senior Data Engineer" and one.salary_max == 60000.0
+    assert one.title == "Senior Baker" and one.salary_max == 60000.0
     two = jobs.where("job_id = '2'").first()
     assert two.salary_min is None and two.salary_max == 60001.0
     assert jobs.where("job_id = '3'").first().posted_date == dt.date(2024, 3, 2)
@@ -65,7 +65,7 @@ def test_latest_version_wins_and_fields_are_typed(raw):
 
 def test_first_version_wins(raw):
     one = staging.stage(raw, keep="first").where("job_id = '1'").first()
-    assert one.title == "Data Engineer" and one.salary_max == 50000.0
+    assert one.title == "Baker" and one.salary_max == 50000.0
 
 
 def test_substring_matching_keeps_every_trap(raw, terms):
@@ -73,8 +73,8 @@ def test_substring_matching_keeps_every_trap(raw, terms):
     bridge = staging.job_skills(jobs, terms)
     names = bridge.join(terms, "skill_id").select("job_id", "skill_name")
     assert _rows(names, "job_id", "skill_name") == [
-        ("1", "postgresql"), ("1", "python"), ("1", "sql"), ("2", "excel"), ("2", "git"), ("2", "java"),
-        ("2", "javascript"), ("3", "power bi"), ("4", "etl"), ("4", "scala"), ("5", "sql")]
+        ("1", "baking"), ("1", "chargrill"), ("1", "grill"), ("2", "ant"), ("2", "sand"), ("2", "sandwich"),
+        ("2", "tee"), ("3", "cold store"), ("4", "bread"), ("4", "stew"), ("5", "grill")]
 
 
 def test_marts(raw, terms):
@@ -82,8 +82,8 @@ def test_marts(raw, terms):
     bridge = staging.job_skills(jobs, terms)
     demand = marts.order_skill_demand(marts.skill_demand(bridge, terms))
     assert [tuple(r) for r in demand.collect()] == [
-        ("sql", 2), ("etl", 1), ("excel", 1), ("git", 1), ("java", 1), ("javascript", 1),
-        ("postgresql", 1), ("power bi", 1), ("python", 1), ("scala", 1)]
+        ("grill", 2), ("ant", 1), ("baking", 1), ("bread", 1), ("chargrill", 1), ("cold store", 1), ("sand", 1),
+        ("sandwich", 1), ("stew", 1), ("tee", 1)]
     salary = marts.order_salary_by_location(marts.salary_by_location(jobs))
     assert [tuple(r) for r in salary.collect()] == [
         ("Remote", None), ("London", 60000), ("Leeds", 30002), (None, 20000), ("london", 0)]
