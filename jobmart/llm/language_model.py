@@ -1,16 +1,16 @@
-"""Log-probabilities of texts by a small causal self-attention model, beside word frequencies.
+"""Log-probabilities of texts by a small causal self-attention model.
 
 A text is read as its words, A-Z in lower case, each after one space, and cut into
 subwords by a public tokenizer. The model predicts each subword from up to ``2 * BLOCK``
 before it. Texts are cut into windows that overlap by a block: the first block is context
 only, so every subword is scored once, in batches under a causal mask.
 
-The most frequent subwords have outputs of their own. The others share one, and their
-chance within it comes from their counts. A word's chance is a weighted mean of that of
-its subwords, that of its own frequency, and its share of the words before it in the text.
-Counts, of words and of subwords, cover all training documents, and so does the training
-of the weights in numpy: each task trains on its part, and the mean of the tasks' weights
-starts the next round.
+Every subword of the vocabulary has a chance. The most frequent ones are outputs of their
+own; the others form groups, each twice as large as the one before. A group is an output
+too, and a second softmax tells its members apart. Attention adds to what the subword just
+before says, which is counted over all words of the training documents. The weights are
+trained in numpy on every training document once, in rounds of growing size: each task
+learns from its part, and the mean of the tasks' weights starts the next round.
 """
 
 from __future__ import annotations
@@ -24,12 +24,12 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, LongType, StructField, StructType
 
 from jobmart.llm.common import kept_in_worker, saved, text_bytes
 from jobmart.sources.tables import read_table
@@ -37,18 +37,21 @@ from jobmart.sources.tables import read_table
 #: Split pattern of the tokenizer's vocabulary, without its rule for runs of spaces: words follow one space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 END = 50256
-#: Subwords that the model tells apart as context and as output, and the width of its layers.
-SEEN, NAMED, WIDTH, HIDDEN = 1024, 128, 24, 32
+#: Subwords that the model tells apart as context, those with an output of their own, and the width of its layers.
+SEEN, NAMED, WIDTH, HIDDEN = 1024, 384, 24, 32
 BLOCK = 16
-#: Training documents that one task learns from, at least, and rounds over all of them.
-PART, ROUNDS = 2000, 2
-#: Words whose counts every task holds; the others are joined.
+#: Training documents that one task learns from, at least, and the growth of the number of tasks between rounds.
+PART, GROWTH = 1000, 8
+#: Texts and windows that are worked on at once.
+TEXTS, STEP = 200, 64
+#: Words whose counts every task holds, at most; the others are joined.
 FREQUENT = 1 << 16
 START = SEEN + 1
 #: Stands for the end of a text among its words.
 END_WORD = b" "
-#: Weight of a word's own frequency beside its spelling, and of its share of the text so far beside both.
-BY_WORD, REPEATED = 0.9, 0.2
+#: Where groups of subwords start, by rank, and the number of outputs: named subwords, then groups.
+GROUPS = [NAMED << k for k in range(END.bit_length()) if NAMED << k <= END]
+OUTPUTS = NAMED + len(GROUPS)
 
 
 def subwords(path: str) -> tiktoken.Encoding:
@@ -92,40 +95,48 @@ class Reader:
 
 
 def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(inputs, targets, text) of all blocks: ``2 * BLOCK`` inputs for ``BLOCK`` targets, -1 after the end."""
+    """(inputs, targets, text) of all blocks: ``2 * BLOCK`` inputs for ``BLOCK`` targets, -1 after the end.
+
+    Texts are given, and targets returned, as ranks of subwords by frequency.
+    """
     blocks = np.array([-(-len(t) // BLOCK) for t in texts], np.int64)
     begin = BLOCK * (np.cumsum(blocks + 1) - blocks)
     line = np.full(BLOCK * int((blocks + 1).sum()), -1, np.int64)
     for start, text in zip(begin.tolist(), texts):
         line[start:start + len(text)] = text
     first = np.concatenate([b + BLOCK * np.arange(n) for b, n in zip(begin, blocks)])
-    inputs = np.r_[START, np.where(line < 0, START, line)[:-1]]
+    inputs = np.r_[START, np.where(line < 0, START, np.minimum(line, SEEN))[:-1]]
     return (inputs[first[:, None] + np.arange(-BLOCK, BLOCK)], line[first[:, None] + np.arange(BLOCK)],
             np.repeat(np.arange(len(texts)), blocks))
 
 
 SHAPES = {"embed": (SEEN + 2, WIDTH), "place": (2 * BLOCK, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
-          "value": (WIDTH, HIDDEN), "own": (WIDTH, HIDDEN), "out": (HIDDEN, NAMED), "bias": (NAMED,)}
+          "value": (WIDTH, HIDDEN), "own": (WIDTH, HIDDEN), "out": (HIDDEN, OUTPUTS)}
+SIZE = sum(math.prod(s) for s in SHAPES.values())
 #: 0 where a place would see a later one.
 EARLIER = (np.arange(2 * BLOCK) <= BLOCK + np.arange(BLOCK)[:, None]).astype(np.float32)
 #: Bound of the exponents, so that sums of their powers are finite.
 STEEPEST = 40
+np.empty(1 << 24, np.int8)  # freed at once, so that the allocator keeps the memory of smaller arrays for the next ones
 
 
 def new_weights() -> np.ndarray:
     rng = np.random.default_rng(1)
-    spread = {"embed": 0.3, "place": 0.3, "bias": 0.0}
+    spread = {"embed": 0.3, "place": 0.3, "out": 0.0}
     return np.concatenate([rng.normal(0, spread.get(name, s[0] ** -0.5), s).ravel()
                            for name, s in SHAPES.items()]).astype(np.float32)
 
 
 def named(weights: np.ndarray) -> dict[str, np.ndarray]:
-    ends = np.cumsum([int(np.prod(s)) for s in SHAPES.values()])
+    ends = np.cumsum([math.prod(s) for s in SHAPES.values()])
     return {name: part.reshape(s) for (name, s), part in zip(SHAPES.items(), np.split(weights, ends[:-1]))}
 
 
-def forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple:
-    """(exponents of the outputs' chances, what ``gradient`` needs besides)."""
+def forward(w: dict[str, np.ndarray], before: np.ndarray, inputs: np.ndarray) -> tuple:
+    """(exponents of the outputs' chances for each target, hidden layer, what ``gradient`` needs besides).
+
+    ``before`` holds the outputs' log-chances after each input.
+    """
     x = w["embed"].take(inputs, axis=0, mode="clip")  # all are in range; other modes are slower
     x += w["place"]
     own = x[:, BLOCK:]
@@ -139,25 +150,28 @@ def forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple:
     h += a @ v
     np.maximum(h, 0, out=h)
     logits = h.reshape(-1, HIDDEN) @ w["out"]
-    logits += w["bias"]
+    logits += before.take(inputs[:, BLOCK:].ravel(), axis=0, mode="clip")
     np.clip(logits, -STEEPEST, STEEPEST, out=logits)
-    return logits.reshape(*h.shape[:2], NAMED), (x, own, q, k, v, a, h)
-
-
-def gradient(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
-    """Mean loss over the targets that are not -1, and its gradient."""
-    logits, (x, own, q, k, v, a, h) = forward(w, inputs)
-    p = np.exp(logits)
-    total = p.sum(axis=2, keepdims=True)
-    real = targets >= 0
-    at = (*np.nonzero(real), targets[real])
-    loss = float((np.log(total[..., 0])[real] - logits[at]).mean())
-    d = p / total
-    d[at] -= 1
-    d *= (real / max(1, real.sum()))[..., None].astype(np.float32)
+    return logits, h.reshape(-1, HIDDEN), (x, own, q, k, v, a)
+
+
+def gradient(w: dict[str, np.ndarray], before: np.ndarray, inputs: np.ndarray,
+             outputs: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Mean loss over the wanted outputs that are not -1, its gradient, and the hidden layer."""
+    logits, hidden, (x, own, q, k, v, a) = forward(w, before, inputs)
+    real = np.flatnonzero(outputs.ravel() >= 0)
+    at = real, outputs.ravel()[real]
+    chosen = logits[at]
+    d = np.exp(logits, out=logits)
+    total = d @ np.ones(OUTPUTS, d.dtype)
+    loss = float((np.log(total[real]) - chosen).mean())
+    share = np.zeros(len(d), d.dtype)
+    share[real] = 1 / len(real)
+    d *= (share / total)[:, None]
+    d[at] -= share[real]
     flat = lambda m: m.reshape(-1, m.shape[-1])
-    g = {"out": flat(h).T @ flat(d), "bias": flat(d).sum(axis=0)}
-    dh = (d @ w["out"].T) * (h > 0)
+    g = {"out": hidden.T @ d}
+    dh = ((d @ w["out"].T) * (hidden > 0)).reshape(*outputs.shape, HIDDEN)
     g["own"] = flat(own).T @ flat(dh)
     dv = a.transpose(0, 2, 1) @ dh
     da = dh @ v.transpose(0, 2, 1)
@@ -167,73 +181,126 @@ def gradient(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray)
     dx = dk @ w["key"].T + dv @ w["value"].T
     dx[:, BLOCK:] += dh @ w["own"].T + dq @ w["query"].T
     g["place"] = dx.sum(axis=0)
-    g["embed"] = np.zeros(SHAPES["embed"], np.float32)
-    np.add.at(g["embed"], inputs.ravel(), flat(dx))
-    return loss, np.concatenate([g[name].ravel() for name in SHAPES])
-
-
-def train(weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray, rate: float, seed: int) -> np.ndarray:
-    """``weights`` after one pass over the windows in random order, by the Adam method."""
-    weights, first, second = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
-    order = np.random.default_rng(seed).permutation(len(inputs))
-    for step, at in enumerate(range(0, len(order), 128), 1):
-        part = order[at:at + 128]
-        _, g = gradient(named(weights), inputs[part], targets[part])
-        first, second = 0.9 * first + 0.1 * g, 0.99 * second + 0.01 * g * g
-        weights -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
-    return weights.astype(np.float32)
+    g["embed"] = np.zeros(SHAPES["embed"], dx.dtype)
+    order = np.argsort(inputs, axis=None)
+    ordered = inputs.ravel()[order]
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    g["embed"][ordered[starts]] = np.add.reduceat(flat(dx)[order], starts, axis=0)
+    return loss, np.concatenate([g[name].ravel() for name in SHAPES]), hidden
 
 
 class Model:
-    """Trained weights, and subwords in the order of their counts."""
+    """Weights of the attention and of the groups' members, and the counts they start from.
+
+    ``counts`` are those of all subwords.
+    """
 
     def __init__(self, counts: dict[int, int]):
-        order = sorted(counts, key=lambda i: (-counts[i], i))
-        self.rank = np.full(END + 1, SEEN, np.int64)
-        self.rank[order[:SEEN]] = np.arange(min(SEEN, len(order)))
-        shared = np.array([counts.get(i, 0) for i in range(END + 1)]) + 0.5
-        shared[order[:NAMED - 1]] = 0
-        self.within = np.log(np.where(shared > 0, shared / shared.sum(), 1))
-        self.weights = new_weights()
-
-    def prepared(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        inputs, targets, text = windows([self.rank[t] for t in texts])
-        return inputs, np.minimum(targets, NAMED - 1), text
+        sizes = np.array([counts.get(i, 0) for i in range(END + 1)]) + 0.5
+        order = np.argsort(-sizes, kind="stable")
+        self.rank = np.empty(END + 1, np.int64)
+        self.rank[order] = np.arange(END + 1)
+        self.output = np.r_[np.arange(NAMED), NAMED - 1 + np.searchsorted(GROUPS, np.arange(NAMED, END + 1), "right")]
+        self.frequency = sizes[order] / sizes.sum()
+        self.share = np.log(self.frequency).astype(np.float32)
+        self.weights = np.r_[new_weights(), np.zeros(HIDDEN * (END + 1 - NAMED), np.float32)]
+        self.follow(np.zeros((SEEN + 2, OUTPUTS + 1)))
+
+    def neighbours(self, words: list[np.ndarray], times: np.ndarray) -> np.ndarray:
+        """How often each output follows each subword within words; ``START`` is before, the last column after them."""
+        lengths = np.array([len(w) for w in words], np.int64)
+        ranks = self.rank[np.concatenate(words)]
+        last = np.cumsum(lengths) - 1
+        before, after = np.r_[START, np.minimum(ranks, SEEN)[:-1]], self.output[ranks]
+        before[last - lengths + 1] = START
+        cells = np.r_[before * (OUTPUTS + 1) + after, np.minimum(ranks[last], SEEN) * (OUTPUTS + 1) + OUTPUTS]
+        found = np.bincount(cells, np.r_[np.repeat(times, lengths), times], (SEEN + 2) * (OUTPUTS + 1))
+        return found.reshape(SEEN + 2, OUTPUTS + 1)
+
+    def follow(self, neighbours: np.ndarray) -> None:
+        """Set the outputs' chances after each subword. After a word, any other may start."""
+        inner, ends = neighbours[:, :-1].copy(), neighbours[:, -1:]
+        inner += ends * inner[START] / max(1, inner[START].sum())
+        anywhere = np.bincount(self.output, self.frequency, OUTPUTS)
+        self.before = np.log((inner + 2 * anywhere) / (inner.sum(axis=1, keepdims=True) + 2)).astype(np.float32)
+
+    def members(self, ranks: np.ndarray, hidden: np.ndarray) -> Iterator[tuple]:
+        """(places, weights, chances, wanted members) of each group that ``ranks`` has members of."""
+        outputs, rest = self.output[ranks], self.weights[SIZE:].reshape(-1, HIDDEN)
+        for k in np.unique(outputs[outputs >= NAMED]) - NAMED:
+            start, end = GROUPS[k], [*GROUPS, END + 1][k + 1]
+            places, weights = np.flatnonzero(outputs == k + NAMED), rest[start - NAMED:end - NAMED]
+            for at in range(0, len(places), 1024):
+                part = places[at:at + 1024]
+                logits = hidden[part] @ weights.T + self.share[start:end]
+                chances = np.exp(logits - logits.max(axis=1, keepdims=True))
+                chances /= chances.sum(axis=1, keepdims=True)
+                yield part, weights, chances, ranks[part] - start
+
+    def learn(self, texts: Iterator[list[np.ndarray]], n_texts: float, rate: float) -> None:
+        """Go through the texts once; ``rate`` falls while some ``n_texts`` of them pass.
+
+        Attention learns by the Adam method. Groups learn from what it finds, each at its own pace.
+        """
+        first, second = np.zeros(SIZE, np.float32), np.zeros(SIZE, np.float32)
+        self.weights = self.weights.copy()
+        attention, paces = self.weights[:SIZE], {}
+        rng, step, seen = np.random.default_rng(1), 0, 0
+        for some in texts:
+            inputs, targets, _ = windows([self.rank[t] for t in some])
+            outputs = np.where(targets < 0, -1, self.output[targets])
+            now = rate * max(0.05, 1 - seen / n_texts)
+            for part in np.array_split(rng.permutation(len(inputs)), -(-len(inputs) // STEP)):
+                step += 1
+                _, g, hidden = gradient(named(attention), self.before, inputs[part], outputs[part])
+                first += 0.1 * (g - first)
+                second += 0.01 * (g * g - second)
+                attention -= now * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
+                for places, weights, chances, wanted in self.members(np.maximum(targets[part].ravel(), 0), hidden):
+                    chances[np.arange(len(wanted)), wanted] -= 1
+                    g = chances.T @ hidden[places]
+                    pace = paces.setdefault(len(weights), np.full(weights.shape, 1e-4, np.float32))
+                    pace += g * g
+                    weights -= 25 * now * g / np.sqrt(pace)
+            seen += len(some)
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of each subword of the texts, in turn."""
-        inputs, targets, _ = self.prepared(texts)
-        w, found = named(self.weights), np.empty(targets.shape, np.float32)
-        goals, ones = np.maximum(targets, 0), np.ones(NAMED, np.float32)
-        for at in range(0, len(inputs), 64):  # small enough for the processor's cache
-            logits, _ = forward(w, inputs[at:at + 64])
-            flat, goal = logits.reshape(-1, NAMED), goals[at:at + 64].ravel()
-            chosen = flat.ravel().take(goal + NAMED * np.arange(len(flat)))
-            found[at:at + 64] = (chosen - np.log(np.exp(flat, out=flat) @ ones)).reshape(-1, BLOCK)
-        return found[targets >= 0] + self.within[np.concatenate(texts)]
-
-
-def mixed(spelled, frequency, repeated):
-    """Chance of words by their spelling, their frequency and their share of the text so far; arrays or columns."""
-    return (1 - REPEATED) * ((1 - BY_WORD) * spelled + BY_WORD * frequency) + REPEATED * repeated
-
-
-def repeated_share(words: np.ndarray, text: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """For each word its share of the words before it in its text.
-
-    Words are numbers; ``text`` and ``place`` tell each word's text and its place there.
-    """
-    group = text * (int(words.max(initial=0)) + 1) + words
-    order = np.argsort(group, kind="stable")
-    first = np.flatnonzero(np.diff(group[order], prepend=-1))
-    before = np.empty(len(words))
-    before[order] = np.arange(len(words)) - np.repeat(first, np.diff(first, append=len(words)))
-    return before / np.maximum(place, 1)
-
-
-def training_parts(training: DataFrame, n_docs: int) -> DataFrame:
-    """The texts of all ``n_docs`` training documents, dealt into one partition for each task."""
-    return training.select("text").repartition(max(1, n_docs // PART))
+        inputs, targets, _ = windows([self.rank[t] for t in texts])
+        w, ones = named(self.weights[:SIZE]), np.ones(OUTPUTS, np.float32)
+        ranks, found = np.maximum(targets, 0).ravel(), np.empty(targets.size, np.float32)
+        goals, rest, hiddens = self.output[ranks], [], []
+        for at in range(0, len(inputs), STEP):  # small enough for the processor's cache
+            logits, hidden, _ = forward(w, self.before, inputs[at:at + STEP])
+            here = slice(at * BLOCK, at * BLOCK + len(logits))
+            chosen = logits.ravel().take(goals[here] + OUTPUTS * np.arange(len(logits)))
+            found[here] = chosen - np.log(np.exp(logits, out=logits) @ ones)
+            grouped = np.flatnonzero(goals[here] >= NAMED)
+            rest.append(grouped + at * BLOCK)
+            hiddens.append(hidden[grouped])
+        rest = np.concatenate(rest)
+        for places, _, chances, wanted in self.members(ranks[rest], np.concatenate(hiddens)):
+            found[rest[places]] += np.log(np.maximum(chances[np.arange(len(wanted)), wanted], 1e-30))
+        return found[targets.ravel() >= 0]
+
+
+def rounds(n_parts: int) -> list[range]:
+    """The parts that each round learns from: every part once."""
+    ends = [0]
+    while ends[-1] < n_parts:
+        ends.append(min(n_parts, ends[-1] + GROWTH ** (len(ends) - 1)))
+    return [range(*pair) for pair in zip(ends, ends[1:])]
+
+
+def rare_count(words: DataFrame) -> int:
+    """The least count that at most ``FREQUENT`` words exceed."""
+    sizes = words.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n"))
+    total = 0
+    for n, n_words in sizes.limit(FREQUENT + 1).collect():  # every count has a word at least
+        total += n_words
+        if total > FREQUENT:
+            return n
+    return 0
 
 
 def score_documents(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -256,36 +323,55 @@ def score_documents(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id",
             yield pa.RecordBatch.from_arrays(
                 [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
-    def count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(END + 1, np.int64)
-        for batch in batches:
-            found = reader().words(batch.column(0).to_pylist())
-            times = np.repeat(batch.column(1).to_numpy(), [len(ids) // 2 for ids in found])
-            np.add.at(counts, np.frombuffer(b"".join(found), np.uint16), times)
-        ids = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], ["subword", "n"])
+    def counted(count):
+        """What ``count`` finds in the subwords of all words, an array of numbers, summed up by place."""
+        def of_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = 0
+            for batch in batches:
+                if len(batch):
+                    ids = [np.frombuffer(i, np.uint16) for i in reader().words(batch.column(0).to_pylist())]
+                    total = total + count(ids, batch.column(1).to_numpy()).ravel()
+            places = np.flatnonzero(total)
+            if len(places):
+                yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(total[places].astype(np.int64))],
+                                                 ["place", "n"])
+
+        found = words.mapInArrow(of_part, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+        return found["place"].to_numpy(), found["n"].to_numpy()
 
     words = saved(training.select("text").mapInArrow(count_words, "word binary, n long")
                           .groupBy("word").agg(F.sum("n").alias("n")))
     n_docs = training.count()
     n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n_all, distinct = n_words + n_docs, distinct + (n_docs > 0)  # the end is a token too
-    frequent = {bytes(r["word"]): r["n"] for r in words.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()}
-    ids = words.mapInArrow(count_subwords, "subword long, n long").groupBy("subword").agg(F.sum("n").alias("n"))
-    model = Model({r["subword"]: r["n"] for r in ids.collect()} | {END: n_docs})
-
-    parts = saved(training_parts(training, n_docs))
-    for round_ in range(ROUNDS if n_docs else 0):
-        def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            texts = [reader().text(text.lower().split()) for batch in batches for text in batch["text"]]
-            if texts:
-                inputs, targets, _ = model.prepared(texts)
-                weights = train(model.weights, inputs, targets, 0.01 / (1 + 2 * round_), round_)
-                yield pd.DataFrame({"place": np.arange(len(weights)), "weight": weights.astype(float)})
-
-        means = parts.mapInPandas(learn, "place long, weight double").groupBy("place").agg(F.avg("weight")).collect()
-        if means:
-            model.weights = np.array([weight for _, weight in sorted(map(tuple, means))], np.float32)
+    frequent = {bytes(r["word"]): r["n"] for r in words.where(F.col("n") > rare_count(words)).collect()}
+
+    places, n = counted(lambda ids, times: np.bincount(np.concatenate(ids), np.repeat(times, [len(i) for i in ids]),
+                                                       END + 1))
+    model = Model(dict(zip(places.tolist(), n.tolist())) | {END: n_docs})
+    neighbours = model.neighbours([np.array([END])], np.array([n_docs]))
+    places, n = counted(model.neighbours)
+    neighbours.ravel()[places] += n
+    model.follow(neighbours)
+
+    part_size = max(PART, 10 * math.sqrt(n_docs))  # both the parts and their number grow with the input
+    n_parts = math.ceil(n_docs / part_size) if n_docs else 0
+    parts = saved(training.select("text").repartition(max(1, n_parts)))
+    for round_, chosen in enumerate(rounds(n_parts)):
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if TaskContext.get().partitionId() in chosen:
+                start = model.weights
+                model.learn(([reader().text(text.lower().split()) for text in batch.column(0)[k:k + TEXTS].to_pylist()]
+                             for batch in batches for k in range(0, len(batch), TEXTS)),
+                            part_size, 0.015 / (1 + round_))
+                change = model.weights - start
+                places = np.flatnonzero(change)
+                yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(change[places].astype(float))],
+                                                 ["place", "change"])
+
+        changes = (parts.mapInArrow(learn, "place long, change double")
+                        .groupBy("place").agg(F.sum("change").alias("change")).toArrow())
+        model.weights[changes["place"].to_numpy()] += changes["change"].to_numpy() / len(chosen)
 
     floor = n_all + 0.5 * (distinct + 1)
     chance = {word: float(np.log10((n + 0.5) / floor)) for word, n in frequent.items()}
@@ -293,7 +379,7 @@ def score_documents(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id",
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in (whole.slice(k, 200) for k in range(0, len(whole), 200)):
+            for batch in (whole.slice(k, TEXTS) for k in range(0, len(whole), TEXTS)):
                 texts = [[*text.lower().split(), END_WORD] for text in batch.column(1).to_pylist()]
                 sizes = np.array([len(words) for words in texts])
                 begin = np.cumsum(sizes) - sizes
@@ -305,44 +391,30 @@ def score_documents(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id",
                 lengths = length[word]
                 at = np.cumsum(lengths) - lengths
                 line = ids[np.repeat(first[word] - at, lengths) + np.arange(lengths.sum())]
-                spelled = np.add.reduceat(model.score(np.split(line, at[begin[1:]])).astype(float), at)
+                scores = np.add.reduceat(model.score(np.split(line, at[begin[1:]])).astype(float), at[begin])
                 known = np.array([chance.get(w, 0.0) for w in distinct_words])[word]
-                repeated = repeated_share(word, np.repeat(np.arange(len(texts)), sizes),
-                                          np.arange(len(word)) - np.repeat(begin, sizes))
-                scores = np.log10(mixed(np.exp(spelled), 10 ** known, repeated))
                 rare = known == 0  # their frequencies are joined
-                words = pa.StructArray.from_arrays(
-                    [coded.dictionary.take(pa.array(word[rare])), pa.array(spelled[rare]), pa.array(repeated[rare])],
-                    ["word", "spelled", "repeated"])
                 ends = np.r_[0, np.cumsum(np.add.reduceat(rare.astype(np.int32), begin))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(2), pa.array(sizes),
-                     pa.array(np.add.reduceat(known, begin)), pa.array(np.add.reduceat(np.where(rare, 0, scores), begin)),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words)],
+                    [batch.column(0), batch.column(2), pa.array(sizes), pa.array(np.add.reduceat(known, begin)),
+                     pa.array(scores / math.log(10)),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), coded.dictionary.take(pa.array(word[rare])))],
                     ["id", "held_out", "n_tokens", "common", "score", "rare"])
 
     scored = saved(rows.mapInArrow(score, StructType([
         rows.schema["id"], StructField("held_out", BooleanType()), StructField("n_tokens", LongType()),
         StructField("common", DoubleType()), StructField("score", DoubleType()),
-        StructField("rare", ArrayType(StructType([words.schema["word"], StructField("spelled", DoubleType()),
-                                                  StructField("repeated", DoubleType())])))])))
+        StructField("rare", ArrayType(BinaryType()))])))
     scored = scored.withColumn("row", F.monotonically_increasing_id())
     found = F.coalesce("n", F.lit(0))
-    frequency = (found + 0.5) / F.lit(float(floor))
-    chance_of = mixed(F.exp("spelled"), F.when(found > 0, frequency).otherwise(0), F.col("repeated"))
-    # exp() of a long word's spelling would be 0
-    only_spelled = (F.col("spelled") + math.log((1 - REPEATED) * (1 - BY_WORD))) / math.log(10)
-    rare = (scored.select("row", F.inline("rare")).join(words, "word", "left").groupBy("row").agg(
-        F.sum(F.log10(frequency)).alias("rare_base"),
-        F.sum(F.when((found > 0) | (F.col("repeated") > 0), F.log10(chance_of))
-               .otherwise(only_spelled)).alias("rare_score"),
+    rare = (scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("row").agg(
+        F.sum(F.log10((found + 0.5) / F.lit(float(floor)))).alias("rare_base"),
         F.count_if(found == 0).alias("unknown")))
     return scored.join(rare, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens",
         (F.col("n_tokens") - F.coalesce("unknown", F.lit(0)) - (0 if n_docs else 1)).alias("n_known"),
         F.lit(n_all).cast("long").alias("train_tokens"),
-        (F.col("common") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))
+        (F.col("common") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

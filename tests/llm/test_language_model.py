@@ -16,13 +16,14 @@ from jobmart.sources.tables import read_table
 
 def test_gradient_against_differences():
     rng = np.random.default_rng(2)
-    inputs, targets, _ = lm.windows([rng.integers(0, lm.NAMED, n) for n in (3, 40)])
-    weights = lm.new_weights().astype(float)
-    loss, gradient = lm.gradient(lm.named(weights), inputs, targets)
+    inputs, targets, _ = lm.windows([rng.integers(0, lm.OUTPUTS, n) for n in (3, 40)])
+    before = rng.normal(size=(lm.SEEN + 2, lm.OUTPUTS))
+    weights = lm.new_weights() + rng.normal(0, 0.1, lm.SIZE)
+    loss, gradient, _ = lm.gradient(lm.named(weights), before, inputs, targets)
     for place in [*rng.choice(np.flatnonzero(gradient), 40), len(weights) - 1]:
         moved = weights.copy()
         moved[place] += 1e-5
-        assert math.isclose((lm.gradient(lm.named(moved), inputs, targets)[0] - loss) / 1e-5, gradient[place],
+        assert math.isclose((lm.gradient(lm.named(moved), before, inputs, targets)[0] - loss) / 1e-5, gradient[place],
                             rel_tol=1e-2, abs_tol=1e-5)
 
 
@@ -33,17 +34,49 @@ def test_each_subword_is_scored_once_from_those_before():
         scored = targets[text == k].ravel()
         assert scored[scored >= 0].tolist() == expected.tolist()
     assert (inputs[:, lm.BLOCK + 1:][targets[:, :-1] >= 0] == targets[:, :-1][targets[:, :-1] >= 0]).all()
-    w = lm.named(lm.new_weights())
+    w = lm.named(np.random.default_rng(1).normal(0, 0.3, lm.SIZE))
     changed = inputs.copy()
     changed[:, lm.BLOCK + 5:] = 7
-    assert np.allclose(lm.forward(w, inputs)[0][:, :5], lm.forward(w, changed)[0][:, :5], atol=1e-5)
+    outputs = lambda i: lm.forward(w, np.zeros((lm.SEEN + 2, lm.OUTPUTS)), i)[0].reshape(len(i), lm.BLOCK, -1)
+    assert np.allclose(outputs(inputs)[:, :5], outputs(changed)[:, :5])
+    assert not np.allclose(outputs(inputs)[:, 5:], outputs(changed)[:, 5:])
 
 
-def test_share_of_a_word_in_the_text_so_far():
-    share = lambda *columns: lm.repeated_share(*(np.array(c, np.int64) for c in columns)).tolist()
-    assert share([0, 1, 0, 0, 2], [0] * 5, range(5)) == [0, 0, 1 / 2, 2 / 3, 0]
-    assert share([0, 1, 0, 1, 1], [0, 0, 1, 1, 1], [0, 1, 0, 1, 2]) == [0, 0, 0, 0, 1 / 2]
-    assert share([], [], []) == []
+def trained_model() -> lm.Model:
+    rng = np.random.default_rng(3)
+    texts = [np.r_[rng.integers(0, 2000, 60), lm.END] for _ in range(40)]
+    model = lm.Model(Counter(np.concatenate(texts).tolist()))
+    model.follow(model.neighbours(texts, np.ones(len(texts), int)))
+    model.learn(iter([texts[:20], texts[20:]]), len(texts), 0.01)
+    return model
+
+
+def test_chances_of_all_subwords_sum_to_one():
+    model = trained_model()
+    scores = model.score([np.array([7, 1999, subword]) for subword in range(lm.END + 1)]).reshape(-1, 3)
+    assert math.isclose(np.exp(scores[:, 2].astype(float)).sum(), 1, rel_tol=1e-3)
+    assert np.ptp(scores[:, :2], axis=0).max() < 1e-4
+
+
+def test_neighbours_within_words():
+    model = lm.Model({5: 9, 6: 8, 7: 7})  # their ranks are 0, 1 and 2
+    found = model.neighbours([np.array([5, 6]), np.array([5]), np.array([7, 5, 6])], np.array([3, 2, 1]))
+    cells = {(int(a), int(b)): int(found[a, b]) for a, b in zip(*np.nonzero(found))}
+    after = lm.OUTPUTS
+    assert cells == {(lm.START, 0): 5, (lm.START, 2): 1, (0, 1): 4, (2, 0): 1, (1, after): 4, (0, after): 2}
+
+
+def test_attention_learns_what_the_subword_before_does_not_tell():
+    """In made-up texts a subword depends on the first one, some places back."""
+    rng = np.random.default_rng(4)
+    texts = [np.array([10 + kind, *([1, 2, 3] + [20 + kind]) * 8]) for kind in rng.integers(0, 2, 400).tolist()]
+    model = lm.Model(Counter(np.concatenate(texts).tolist()))
+    model.follow(model.neighbours(texts, np.ones(len(texts), int)))
+    last = lambda: model.score(texts[:50]).reshape(50, -1)[:, -1].mean()
+    assert last() < math.log(0.6)
+    for _ in range(3):
+        model.learn((texts[k:k + 20] for k in range(0, 400, 20)), 400, 0.01)
+    assert last() > math.log(0.9)
 
 
 def test_words_read_together_have_the_ids_they_have_alone():
@@ -79,22 +112,25 @@ def test_odd_documents(odd, odd_rows, monkeypatch):
     assert lm.score_documents(odd.limit(0), path).count() == 0
 
 
-def test_weights_are_trained_on_every_training_document(spark):
-    n = 2 * lm.PART + 500
-    parts = lm.training_parts(spark.range(n).selectExpr("cast(id as string) as text"), n)
-    assert parts.rdd.getNumPartitions() == 2
-    assert {int(r["text"]) for r in parts.collect()} == set(range(n))
+def test_every_part_is_learned_from_once():
+    for n in (0, 1, 2, 9, 10, 700):
+        found = lm.rounds(n)
+        assert [part for parts in found for part in parts] == list(range(n))
+        assert all(found)
+
+
+def test_words_at_hand_have_the_greatest_counts(spark, monkeypatch):
+    words = spark.createDataFrame([("a", 9), ("b", 5), ("c", 5), ("d", 1)], "word string, n long")
+    for most, expected in ((0, 9), (1, 5), (2, 5), (3, 1), (4, 0)):
+        monkeypatch.setattr(lm, "FREQUENT", most)
+        assert lm.rare_count(words) == expected
+    assert lm.rare_count(words.limit(0)) == 0
 
 
 def test_held_out_documents_of_the_table(spark):
-    """Held-out texts are clearly more likely than by the frequency of their subwords."""
+    """Held-out texts are more likely than by the frequency of their words."""
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     found = lm.document_scores(spark, folder).collect()
-    texts = {r["doc_id"]: r["text"] for r in read_table(spark, folder, "documents").collect()}
-    assert base(found) == plain(list(texts.items()))
-    reader = lm.Reader(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    ids = {r["doc_id"]: reader.text((texts[r["doc_id"]] or "").encode().lower().split()) for r in found}
-    counts = np.bincount(np.concatenate([ids[r["doc_id"]] for r in found if not r["held_out"]]), minlength=lm.END + 1)
-    chance = np.log10((counts + 0.5) / (counts + 0.5).sum())
+    assert base(found) == plain([(r["doc_id"], r["text"]) for r in read_table(spark, folder, "documents").collect()])
     held = [r for r in found if r["held_out"]]
-    assert sum(r["score"] for r in held) > 0.85 * sum(chance[ids[r["doc_id"]]].sum() for r in held)
+    assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
