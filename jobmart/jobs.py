@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from jobmart.operators import marts
 from jobmart.operators import quality, similarity
 from jobmart.operators.quality import retype_column
-from jobmart.plans import (analytics, archive, breaks, bundles, captures, dashboard, dictionary, employers, history,
-                           identity, ingest, models, pay, refresh, relevance, reposts, staging, vacancies, withdraw)
+from jobmart.plans import (analytics, archive, breaks, bundles, captures, dashboard, dictionary, employers, forecast,
+                           history, identity, ingest, match_audit, models, pay, refresh, relevance, reposts, staging, vacancies, withdraw)
 from jobmart.plans import mart_history as mart_versions
 from jobmart.session import new_work_dir
 from jobmart.streaming import captures as stream_captures
@@ -269,6 +269,29 @@ def skill_demand_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.skill_demand_trend(*_bridge(spark, tables_dir, store=True))
 
 
+def skill_match_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each skill's demand comes from inside longer words."""
+    return match_audit.skill_match_audit(_staged(spark, tables_dir), _inputs(spark, tables_dir).skill_terms)
+
+
+def skill_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings per skill in the last four weeks and the coming four; the model and its errors are stored."""
+    i = _inputs(spark, tables_dir)
+    wh = _warehouse(spark, i)
+    jobs = wh.replace("staging", "stg_jobs", staging.stage(i.raw_postings))
+    bridge = wh.replace("staging", "stg_job_skills", staging.job_skills(jobs, i.skill_terms))
+    weeks = forecast.full_weeks(*jobs.agg(F.min("posted_date"), F.max("posted_date")).first())
+    if len(weeks) < 2 * forecast.AHEAD:
+        return spark.createDataFrame([], "week_start date, skill_name string, predicted double, actual bigint")
+    weekly = analytics.skill_demand_weekly(jobs, bridge, i.skill_terms)
+    series = wh.replace("analytics", "skill_weekly_counts", forecast.weekly_series(weekly, weeks))
+    model = wh.replace("models", "skill_demand_forecast", forecast.forecast_model(series, weeks))
+    errors = wh.replace("analytics", "skill_forecast_errors", forecast.forecast_errors(model, weeks)).first()
+    log.info("skill forecast: error in the last %d weeks %.1f, by repeating the last count %.1f",
+             forecast.AHEAD, errors.model_error, errors.repeat_error)
+    return forecast.forecasts(model, weeks)
+
+
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged postings that lack a value in a column that must be filled."""
     return quality.check_not_null(_staged(spark, tables_dir), REQUIRED_COLUMNS, "job_id")
