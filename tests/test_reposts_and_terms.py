@@ -57,6 +57,25 @@ def test_searches_by_what_they_add(spark):
     assert analytics.search_cover_order(analytics.search_sets(postings.limit(0))).count() == 0
 
 
+@pytest.mark.parametrize("compared, combinations", [(1024, 1 << 16), (8, 1 << 16), (8, 10)])
+def test_one_pass_settles_many_picks(spark, monkeypatch, compared, combinations):
+    monkeypatch.setattr(analytics, "COMPARED", compared)
+    monkeypatch.setattr(analytics, "COMBINATIONS", combinations)
+    rng = random.Random(5)
+    listed = {search: {rng.randrange(120) for _ in range(rng.randrange(1, 25))} for search in range(24)}
+    rows = [(search, job) for search, jobs in listed.items() for job in jobs]
+    sets = analytics.search_sets(spark.createDataFrame(rows, "keyword_ord bigint, job_id bigint"))
+    expected, seen = [], set()
+    while any(jobs - seen for jobs in listed.values()):
+        search = max(listed, key=lambda k: (len(listed[k] - seen), -k))
+        expected.append((len(expected) + 1, search, len(listed[search] - seen)))
+        seen |= listed[search]
+    passes, collect = [], type(sets).collect
+    monkeypatch.setattr(type(sets), "collect", lambda df: passes.append(df) or collect(df))
+    assert [tuple(r)[:3] for r in analytics.search_cover_order(sets).collect()] == expected
+    assert compared < 1024 or len(passes) < 6 < len(expected)
+
+
 def dictionary_file(spark, body: str) -> str:
     path = new_work_dir(spark, "terms") + "/terms"
     spark.createDataFrame([("skill_id,skill_name\n" + body,)], "value string").coalesce(1).write.text(path)
