@@ -8,6 +8,8 @@ Spark ML transformers; training and scoring run on the executors.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (CountVectorizer, HashingTF, RegexTokenizer,
@@ -17,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TRAIN_MIN, TRAIN_MAX = 15_000.0, 250_000.0
+#: Training rows in a task, about: trees keep every feature of a row, some 20 KB, and read them in each pass.
+TASK_ROWS = 10_000
 
 
 def posting_features(jobs: DataFrame, bridge: DataFrame, terms: DataFrame) -> DataFrame:
@@ -66,7 +70,8 @@ def salary_model(jobs: DataFrame, bridge: DataFrame, terms: DataFrame, *, seed:
     held = F.col("job_id").endswith("0")
     train = feats.where(in_range & ~held)
     holdout = feats.where(in_range & held)
-    model = _salary_pipeline(seed).fit(train)
+    n_train = train.count()
+    model = _salary_pipeline(seed).fit(train.repartition(max(1, math.ceil(n_train / TASK_ROWS)), "job_id"))
 
     loc_means = train.groupBy("__location").agg(F.avg("salary_max").alias("__loc_mean"))
     overall = train.agg(F.avg("salary_max")).first()[0]
@@ -77,7 +82,7 @@ def salary_model(jobs: DataFrame, bridge: DataFrame, terms: DataFrame, *, seed:
         F.avg(F.abs(baseline - F.col("salary_max"))).alias("baseline_mae"),
         F.count(F.lit(1)).alias("n_holdout"))
     metrics = (metrics.withColumn("ratio", F.col("model_mae") / F.col("baseline_mae"))
-                      .withColumn("n_train", F.lit(train.count())))
+                      .withColumn("n_train", F.lit(n_train)))
     missing = feats.where(F.col("salary_max").isNull())
     predictions = (model.transform(missing)
                         .select("job_id", F.greatest(F.col("prediction"), F.lit(1.0)).alias("predicted_salary")))

@@ -78,3 +78,19 @@ def test_approx_distinct_postings_per_run_date(spark):
     assert got.keys() == exact.keys()
     for d, n in exact.items():
         assert abs(got[d] - n) <= 0.05 * n
+
+
+def test_salary_training_rows_are_dealt_to_tasks_by_their_number(staged, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def fit(pipeline, rows):
+        raise Seen(rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0], rows.count())
+
+    s, bridge, terms = staged
+    monkeypatch.setattr(models, "TASK_ROWS", 50)
+    monkeypatch.setattr(models.Pipeline, "fit", fit)
+    with pytest.raises(Seen) as seen:
+        models.salary_model(s, bridge, terms)
+    most, n = seen.value.args
+    assert n > 500 and most < 100
