@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.session import shared_root
@@ -88,21 +88,33 @@ def similar_texts(docs: DataFrame, *, within: str | None = None, k: int = 5, min
     """
     shared_root(docs.sparkSession)
     # stored, since both the search for candidates and their exact comparison read it
-    sig = signatures(shingle_hashes(docs, k=k, min_words=min_words), bands * rows).checkpoint()
+    sig = _numbered(signatures(shingle_hashes(docs, k=k, min_words=min_words), bands * rows))
     block = [F.col("id").getField(within)] if within else []
-    banded = sig.select("id", F.posexplode(F.array(*[
-        F.xxhash64(F.slice("sig", b * rows + 1, rows), *block) for b in range(bands)])).alias("band", "bucket"))
-    a = banded.select(F.col("id").alias("id_a"), "band", "bucket")
-    b = banded.select(F.col("id").alias("id_b"), "band", "bucket")
-    candidates = (a.join(b, ["band", "bucket"]).where(F.col("id_a") < F.col("id_b"))
-                   .select("id_a", "id_b").distinct().checkpoint())
-    sa = sig.select(F.col("id").alias("id_a"), F.col("shingles").alias("__sa"))
-    sb = sig.select(F.col("id").alias("id_b"), F.col("shingles").alias("__sb"))
-    scored = (candidates.join(sa, "id_a").join(sb, "id_b")
-                        .select("id_a", "id_b",
-                                (F.size(F.array_intersect("__sa", "__sb"))
-                                 / F.size(F.array_union("__sa", "__sb"))).alias("similarity")))
-    return scored.where(F.col("similarity") >= threshold).checkpoint()  # callers read pairs in both directions
+    banded = sig.select("text", F.explode(F.array(*[
+        F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows), *block) for b in range(bands)])).alias("bucket"))
+    a, b = (banded.withColumnRenamed("text", f"text_{side}") for side in "ab")
+    candidates = a.join(b, "bucket").where(F.col("text_a") < F.col("text_b")).select("text_a", "text_b").distinct()
+    return _compared(candidates, sig, threshold).checkpoint()  # callers read pairs in both directions
+
+
+def _numbered(texts: DataFrame) -> DataFrame:
+    """``texts``, stored, with a number ``text`` for each, which is shorter to shuffle than its id."""
+    return texts.withColumn("text", F.monotonically_increasing_id()).checkpoint()
+
+
+def _compared(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """(id_a, id_b, similarity) of the candidates (text_a, text_b) with Jaccard >= threshold.
+
+    The shingle sets of all texts are shuffled once at most, those of candidates once more.
+    """
+    pairs = (candidates.withColumn("text", F.explode(F.array("text_a", "text_b")))
+                       .join(sets.select("text", "id", "shingles"), "text").groupBy("text_a", "text_b")
+                       .agg(F.sort_array(F.collect_list(F.struct("id", "shingles"))).alias("pair")))
+    a, b = F.col("pair")[0], F.col("pair")[1]
+    shared = F.size(F.array_intersect(a["shingles"], b["shingles"]))
+    similarity = shared / (F.size(a["shingles"]) + F.size(b["shingles"]) - shared)
+    return (pairs.select(a["id"].alias("id_a"), b["id"].alias("id_b"), similarity.alias("similarity"))
+                 .where(F.col("similarity") >= threshold))
 
 
 def all_similar_texts(docs: DataFrame, *, within: str, k: int = 5, min_words: int = 50, threshold: float = 0.75) -> DataFrame:
@@ -111,22 +123,20 @@ def all_similar_texts(docs: DataFrame, *, within: str, k: int = 5, min_words: in
     Ids are structs, and only texts whose ids agree in the field ``within`` are compared. Each text's
     shingles are put in order from rare to frequent. Two texts that are similar enough must share one
     among the first few, so only texts that do so are compared; common passages are never among these.
+    Shingles that one text alone has come first and are only counted.
     """
     shared_root(docs.sparkSession)
-    sets = (shingle_hashes(docs, k=k, min_words=min_words).groupBy("id")
-            .agg(F.collect_set("h").alias("shingles")).checkpoint())
-    rows = sets.select("id", F.col("id").getField(within).alias("block"), F.explode("shingles").alias("h"))
-    holders = rows.groupBy("block", "h").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    ordered = (rows.join(holders, ["block", "h"], "left").groupBy("id", "block")
-                   .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "h"))).alias("ordered")))
-    size = F.size("ordered")
-    first = ordered.select("id", "block", size.alias("size"), F.explode(F.slice(
-        "ordered", 1, size - F.ceil(size * threshold - 1e-9).cast("int") + 1)).alias("s")).where("s.n > 1")
-    side = lambda x: first.select("block", F.col("s.h").alias("h"), F.col("id").alias(f"id_{x}"), F.col("size").alias(f"size_{x}"))
-    near = (F.col("id_a") < F.col("id_b")) & (F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b") - 1e-9)
-    candidates = side("a").join(side("b"), ["block", "h"]).where(near).select("id_a", "id_b").distinct()
-    of = lambda x: sets.select(F.col("id").alias(f"id_{x}"), F.col("shingles").alias(f"shingles_{x}"))
-    shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    similarity = shared / (F.size("shingles_a") + F.size("shingles_b") - shared)
-    return (candidates.join(of("a"), "id_a").join(of("b"), "id_b")
-                      .select("id_a", "id_b", similarity.alias("similarity")).where(F.col("similarity") >= threshold))
+    sets = _numbered(shingle_hashes(docs, k=k, min_words=min_words).groupBy("id")
+                     .agg(F.collect_set("h").alias("shingles")))
+    rows = (sets.select("text", F.size("shingles").alias("size"), F.col("id").getField(within).alias("block"),
+                        F.explode("shingles").alias("h"))
+                .select("text", "size", F.xxhash64("block", "h").alias("h")))
+    held = rows.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("h"))).where(F.col("n") > 1)
+    ordered = held.groupBy("text", "size").agg(F.sort_array(F.collect_list(F.struct("n", "h"))).alias("held"))
+    n_first = F.size("held") - F.ceil(F.col("size") * threshold - 1e-9).cast("int") + 1
+    first = ordered.select("text", "size", F.explode(F.slice("held", F.lit(1), F.greatest(n_first, F.lit(0)))).alias("s"))
+    side = lambda x: first.select(F.col("s.h").alias("h"), F.col("text").alias(f"text_{x}"), F.col("size").alias(f"size_{x}"))
+    near = ((F.col("text_a") < F.col("text_b"))
+            & (F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b") - 1e-9))
+    candidates = side("a").join(side("b"), "h").where(near).select("text_a", "text_b").distinct()
+    return _compared(candidates, sets, threshold)
