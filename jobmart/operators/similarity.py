@@ -1,9 +1,7 @@
 """Near-duplicate text detection with MinHash and banded LSH.
 
-Documents become sets of hashed word shingles; each document's MinHash
-signature and shingle set come from one partial-then-final aggregation over
-its exploded shingles (all in generated code, one row per document and map
-task crosses the shuffle). Documents that agree on every value of at least
+Documents become sets of hashed word shingles with a MinHash signature, each
+within its own row. Documents that agree on every value of at least
 one band become candidate pairs through an equi-join on (band, band hash);
 candidates are then scored with the exact Jaccard index of their
 shingle-hash sets. The banding (``bands`` x ``rows``) sets the candidate
@@ -31,29 +29,24 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), WORD_SPLIT), "")
 
 
-def shingle_hashes(docs: DataFrame, *, k: int = 5, min_words: int = 50) -> DataFrame:
-    """(id, h): one row per run of ``k`` consecutive words (64-bit hash).
+def shingle_sets(docs: DataFrame, *, k: int = 5, min_words: int = 50) -> DataFrame:
+    """(id, shingles): the different runs of ``k`` consecutive words of each text, as 64-bit hashes.
 
-    The runs come from zipping the word list with its shifted copies and
-    exploding, so no per-element lambda is evaluated.
+    Each text is worked on in its own row, so nothing is sorted or shuffled.
     """
-    w = docs.select("id", words(F.col("text")).alias("__w")).where(F.size("__w") >= min_words)
-    shifted = [F.slice("__w", j + 1, F.size("__w")).alias(f"w{j}") for j in range(k)]
-    zipped = w.select("id", F.explode(F.arrays_zip(*shifted)).alias("__z"))
-    parts = [F.col("__z").getField(f"w{j}") for j in range(k)]
-    return (zipped.where(parts[-1].isNotNull())
-                  .select("id", F.xxhash64(F.concat_ws(" ", *parts)).alias("h")))
+    w = docs.select("id", words(F.col("text")).alias("__w")).where(F.size("__w") >= max(k, min_words))
+    run = lambda start: F.xxhash64(F.array_join(F.slice("__w", start, k), " "))
+    starts = F.sequence(F.lit(1), F.size("__w") - (k - 1))
+    return w.select("id", F.array_distinct(F.transform(starts, run)).alias("shingles"))
 
 
-def signatures(shingles: DataFrame, n_hashes: int, seed: int = 17) -> DataFrame:
+def signatures(sets: DataFrame, n_hashes: int, seed: int = 17) -> DataFrame:
     """(id, sig, shingles): each document's shingle set and its MinHash signature."""
     rng = random.Random(seed)
     coeffs = [(rng.randrange(1, PRIME), rng.randrange(0, PRIME)) for _ in range(n_hashes)]
-    x = F.col("h").bitwiseAND(F.lit(PRIME))
-    mins = [F.min((x * F.lit(a) + F.lit(b)) % F.lit(PRIME)).alias(f"__m{j}")
-            for j, (a, b) in enumerate(coeffs)]
-    agg = shingles.groupBy("id").agg(*mins, F.collect_set("h").alias("shingles"))
-    return agg.select("id", F.array(*[f"__m{j}" for j in range(n_hashes)]).alias("sig"), "shingles")
+    least = lambda a, b: F.array_min(F.transform(
+        "shingles", lambda h: (h.bitwiseAND(F.lit(PRIME)) * F.lit(a) + F.lit(b)) % F.lit(PRIME)))
+    return sets.select("id", F.array(*[least(a, b) for a, b in coeffs]).alias("sig"), "shingles")
 
 
 def text_key(text: Column, min_words: int = 50) -> Column:
@@ -88,7 +81,7 @@ def similar_texts(docs: DataFrame, *, within: str | None = None, k: int = 5, min
     """
     shared_root(docs.sparkSession)
     # stored, since both the search for candidates and their exact comparison read it
-    sig = _numbered(signatures(shingle_hashes(docs, k=k, min_words=min_words), bands * rows))
+    sig = _numbered(signatures(shingle_sets(docs, k=k, min_words=min_words), bands * rows))
     block = [F.col("id").getField(within)] if within else []
     banded = sig.select("text", F.explode(F.array(*[
         F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows), *block) for b in range(bands)])).alias("bucket"))
@@ -126,8 +119,7 @@ def all_similar_texts(docs: DataFrame, *, within: str, k: int = 5, min_words: in
     Shingles that one text alone has come first and are only counted.
     """
     shared_root(docs.sparkSession)
-    sets = _numbered(shingle_hashes(docs, k=k, min_words=min_words).groupBy("id")
-                     .agg(F.collect_set("h").alias("shingles")))
+    sets = _numbered(shingle_sets(docs, k=k, min_words=min_words))
     rows = (sets.select("text", F.size("shingles").alias("size"), F.col("id").getField(within).alias("block"),
                         F.explode("shingles").alias("h"))
                 .select("text", "size", F.xxhash64("block", "h").alias("h")))

@@ -7,9 +7,10 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from jobmart.operators.graph import connected_components, pagerank
-from jobmart.operators.similarity import near_duplicate_pairs
+from jobmart.operators.similarity import near_duplicate_pairs, shingle_sets, signatures
 
 
 def _union_find(nodes, edges):
@@ -99,3 +100,12 @@ def test_near_duplicates_against_brute_force(spark):
         assert exact[pair] >= 0.75 and abs(sim - exact[pair]) <= 0.05
     high = [p for p, s in exact.items() if s >= 0.9]
     assert high and sum(p in got for p in high) >= 0.95 * len(high)
+
+
+def test_shingle_sets_are_made_within_each_row(spark):
+    docs = spark.createDataFrame([(1, "A b, c a B c a"), (2, "a b"), (3, None)], "id bigint, text string")
+    made = signatures(shingle_sets(docs, k=3, min_words=1), 4)
+    assert "Exchange" not in made._jdf.queryExecution().executedPlan().toString()
+    expected = spark.range(1).select(F.array(*[F.xxhash64(F.lit(run)) for run in ("a b c", "b c a", "c a b")])).first()[0]
+    [row] = made.collect()
+    assert row.id == 1 and sorted(row.shingles) == sorted(expected) and len(row.sig) == 4
