@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from jobmart.llm import language_model as lm
 from jobmart.sources.tables import read_table
@@ -87,6 +88,23 @@ def test_words_read_together_have_the_ids_they_have_alone():
         assert [np.frombuffer(ids, np.uint16).tolist() for ids in found] == [alone(" " + w) for w in words]
 
 
+def test_work_at_once_is_bounded(monkeypatch):
+    """Neither many distinct words nor long texts pile up in a task."""
+    monkeypatch.setattr(lm, "KEPT", 10)
+    monkeypatch.setattr(lm, "PORTION", 100)
+    texts = [b" ".join(b"w%d" % (k * n % 50) for k in range(n)) for n in (0, 3, 40, 7, 7, 7, 7, 60, 0, 1)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], ["text"])
+    counts = Counter()
+    for found in lm.count_words(iter([batch, batch])):
+        assert len(found) <= 10 + 50
+        counts.update(dict(zip(found["word"].to_pylist(), found["n"].to_pylist())))
+    assert counts == Counter(w for text in texts * 2 for w in text.split())
+    slices = [part["text"].to_pylist() for part in lm.portions(batch, 0)]
+    assert [text for part in slices for text in part] == texts
+    assert all(sum(map(len, part[:-1])) <= 100 for part in slices)
+    assert not list(lm.portions(batch.slice(0, 0), 0))
+
+
 def plain(rows):
     words = {k: [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")] + [None]
              for k, (_, t) in enumerate(rows)}
