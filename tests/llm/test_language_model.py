@@ -43,6 +43,18 @@ def test_each_subword_is_scored_once_from_those_before():
     assert not np.allclose(outputs(inputs)[:, 5:], outputs(changed)[:, 5:])
 
 
+def test_a_target_needs_few_chances():
+    """Those of the first softmax and of one class, not those of all frequent subwords."""
+    model = lm.Model({k: 1000 - k for k in range(1000)})
+    inputs, targets, _ = lm.windows([np.arange(400)])
+    weights, outputs = lm.named(model.weights[:lm.SIZE]), model.output[np.maximum(targets, 0)].ravel()
+    logits, hidden, _ = lm.forward(weights, model.before, inputs)
+    assert logits.shape == (targets.size, 64)
+    places, _, members, _ = lm.within_classes(weights, model.before, inputs, outputs, hidden)
+    assert members.shape == (len(places), 32)
+    assert sorted(outputs[places]) == list(range(lm.FIRST, lm.OUTPUTS))
+
+
 def trained_model() -> lm.Model:
     rng = np.random.default_rng(3)
     texts = [np.r_[rng.integers(0, 2000, 60), lm.END] for _ in range(40)]
